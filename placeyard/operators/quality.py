@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from placeyard.schemas import FLAG_COLUMNS, LENGTH_LIMITS
 
-_VALID = ~F.isnan("rating") & F.col("rating").isNotNull()
+
+def _valid():
+    """A rating that is neither null nor NaN."""
+    return F.col("rating").isNotNull() & ~F.isnan("rating")
 
 
 def mean_rating(etab: DataFrame) -> DataFrame:
     """One row: mean rating of places whose rating is neither null nor NaN, and their number."""
-    valid = F.when(_VALID, F.col("rating"))
+    valid = F.when(_valid(), F.col("rating"))
     return etab.agg(F.avg(valid).alias("avg_rating"), F.count(valid).alias("n_valid"))
 
 
@@ -25,7 +28,7 @@ def impute_ratings(etab: DataFrame) -> DataFrame:
     """
     mean = mean_rating(etab).first()["avg_rating"]
     fill = F.lit(mean).cast("double")
-    return etab.withColumn("rating", F.when(_VALID, F.col("rating")).otherwise(fill))
+    return etab.withColumn("rating", F.when(_valid(), F.col("rating")).otherwise(fill))
 
 
 def default_options(options: DataFrame) -> DataFrame:

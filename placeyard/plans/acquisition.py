@@ -291,3 +291,85 @@ def acquire_and_match(spark: SparkSession, root: str, day: dt.date | None = None
         scratch_path(spark, "raw-zone"),
         day or dt.date.today(),
     )
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------
+
+# Python's Unicode white space, spelled out (RE2's \s is ASCII only).
+_WS = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+
+def _norm_sql(expr: str) -> str:
+    kept = f"regexp_replace(lower({expr}), '[^\\p{{L}}\\p{{N}}_{_WS}]', '', 'g')"
+    return f"coalesce(regexp_replace({kept}, '^[{_WS}]+|[{_WS}]+$', '', 'g'), '')"
+
+
+def _digits_sql(expr: str) -> str:
+    return f"coalesce(regexp_replace({expr}, '\\P{{Nd}}', '', 'g'), '')"
+
+
+# Matching form of every distinct listing name and document display name.
+NORMALIZED_NAMES_SQL = f"""
+SELECT name, {_norm_sql('name')} AS norm
+FROM (SELECT nom AS name FROM dir_listings UNION SELECT displayName.text FROM place_docs)
+"""
+
+# Digits of every distinct listing and document phone.
+PHONE_DIGITS_SQL = f"""
+SELECT phone, {_digits_sql('phone')} AS digits
+FROM (SELECT unnest(tel) AS phone FROM dir_listings UNION SELECT internationalPhoneNumber FROM place_docs)
+"""
+
+# File-name slug of every distinct listing name: accents stripped, other non-ASCII removed.
+SLUGS_SQL = """
+SELECT nom, regexp_replace(regexp_replace(strip_accents(nom), '[^\\x{00}-\\x{7f}]', '', 'g'),
+                           '[^a-zA-Z0-9_-]', '_', 'g') AS slug
+FROM (SELECT DISTINCT nom FROM dir_listings WHERE nom IS NOT NULL)
+"""
+
+# First candidate of each listing's latest search, and the latest document of that place.
+LOOKUP_CANDIDATES_SQL = """
+WITH l AS (SELECT DISTINCT nom, adresse FROM dir_listings),
+h AS (SELECT query, place_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY query ORDER BY searched_at DESC, rank ASC) AS rn
+        FROM search_hits) WHERE rn = 1),
+d AS (SELECT name, displayName.text AS doc_name, internationalPhoneNumber AS doc_phone FROM (
+        SELECT *, row_number() OVER (PARTITION BY name ORDER BY crawl_date DESC, landed_at DESC) AS rn
+        FROM place_docs WHERE name IS NOT NULL) WHERE rn = 1)
+SELECT l.nom, l.adresse, h.place_id, d.doc_name, d.doc_phone
+FROM l JOIN h ON h.query = l.nom || ' ' || l.adresse JOIN d ON d.name = 'places/' || h.place_id
+"""
+
+# Each candidate pair decided by phone digits, then by contained normalised names.
+VALIDATED_MATCHES_SQL = f"""
+WITH lc AS ({LOOKUP_CANDIDATES_SQL}),
+ph AS (
+  SELECT t.nom, t.adresse,
+         bool_or({_digits_sql('t.p')} = {_digits_sql('lc.doc_phone')} AND length({_digits_sql('t.p')}) > 0) AS hit
+  FROM (SELECT nom, adresse, unnest(tel) AS p FROM dir_listings) t JOIN lc USING (nom, adresse)
+  GROUP BY t.nom, t.adresse)
+SELECT lc.nom, lc.adresse, lc.place_id,
+       CASE WHEN coalesce(ph.hit, false) THEN 'phone'
+            WHEN length({_norm_sql('lc.nom')}) > 0 AND length({_norm_sql('lc.doc_name')}) > 0
+                 AND (contains({_norm_sql('lc.doc_name')}, {_norm_sql('lc.nom')})
+                      OR contains({_norm_sql('lc.nom')}, {_norm_sql('lc.doc_name')})) THEN 'name'
+            ELSE 'none' END AS matched_by
+FROM lc LEFT JOIN ph USING (nom, adresse)
+"""
+
+# Landed listings per day by match outcome.
+MATCH_QUALITY_SQL = f"""
+SELECT d.crawl_date, coalesce(v.matched_by, 'no_candidate') AS outcome, count(*) AS n
+FROM (SELECT DISTINCT crawl_date, nom, adresse FROM dir_listings) d
+LEFT JOIN ({VALIDATED_MATCHES_SQL}) v USING (nom, adresse)
+GROUP BY ALL
+"""
+
+# Listings landed on a day without a document under the same key that day.
+PENDING_LOOKUPS_SQL = """
+SELECT file_id, crawl_date, nom, adresse FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id, crawl_date ORDER BY landed_at DESC, nom DESC, adresse DESC) AS rn
+  FROM dir_listings l
+  WHERE NOT EXISTS (SELECT 1 FROM place_docs d WHERE d.name IS NOT NULL
+                    AND d.file_id = l.file_id AND d.crawl_date = l.crawl_date)) WHERE rn = 1
+"""

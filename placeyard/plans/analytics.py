@@ -155,3 +155,48 @@ def run_daily_loads(store, docs: DataFrame, listings: DataFrame, secret: str, to
             )
         )
     return reports
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------
+
+_PRICE = "CASE WHEN regexp_full_match(trim({0}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim({0}) AS DOUBLE) END"
+
+# Crawls that changed a place's rating, phone, address or name.
+CHANGE_HISTORY_SQL = """
+WITH daily AS (
+  SELECT * FROM (
+    SELECT name, crawl_date, rating, internationalPhoneNumber AS phone, formattedAddress AS address,
+           displayName.text AS dn,
+           row_number() OVER (PARTITION BY name, crawl_date ORDER BY file_id DESC, landed_at DESC) AS rn
+    FROM place_docs WHERE name IS NOT NULL) WHERE rn = 1),
+l AS (
+  SELECT *, lag(crawl_date) OVER w AS prev_crawl_date, lag(rating) OVER w AS prev_rating,
+         lag(phone) OVER w AS prev_phone, lag(address) OVER w AS prev_address, lag(dn) OVER w AS prev_dn
+  FROM daily WINDOW w AS (PARTITION BY name ORDER BY crawl_date))
+SELECT * FROM (
+  SELECT name, crawl_date, prev_crawl_date,
+         concat_ws(',', CASE WHEN address IS DISTINCT FROM prev_address THEN 'address' END,
+                        CASE WHEN dn IS DISTINCT FROM prev_dn THEN 'name' END,
+                        CASE WHEN phone IS DISTINCT FROM prev_phone THEN 'phone' END,
+                        CASE WHEN rating IS DISTINCT FROM prev_rating THEN 'rating' END) AS changed,
+         prev_rating, rating
+  FROM l WHERE prev_crawl_date IS NOT NULL) WHERE changed <> ''
+"""
+
+# Place table of day-by-day insert-only loads: the earliest crawl day of each place wins.
+DAILY_PLACES_SQL = f"""
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY crawl_date ASC, file_id DESC, landed_at DESC, {loading.PLACE_TIE_BREAK}) AS rn
+    FROM place_docs WHERE name IS NOT NULL) WHERE rn = 1),
+l AS (
+  SELECT file_id, crawl_date, description FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_id, crawl_date
+                                 ORDER BY landed_at DESC, description DESC NULLS LAST) AS rn
+    FROM dir_listings) WHERE rn = 1)
+SELECT row_number() OVER (ORDER BY f.crawl_date, f.name) AS id_etab, f.name AS google_place_id,
+       f.displayName.text AS nom, f.formattedAddress AS adresse, l.description, f.rating,
+       {_PRICE.format('f.priceRange.startPrice.units')} AS start_price,
+       {_PRICE.format('f.priceRange.endPrice.units')} AS end_price
+FROM f LEFT JOIN l USING (file_id, crawl_date)
+"""

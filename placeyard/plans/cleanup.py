@@ -107,3 +107,34 @@ def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
     created = store.ensure_tables()
     assert "etab" not in created and store.read("etab").count() == etab_rows
     return store.describe()
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------
+
+# Mean of the valid place ratings and their number.
+MEAN_RATING_SQL = f"""
+SELECT avg(rating) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) AS avg_rating,
+       count(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) AS n_valid
+FROM ({loading.LATEST_PLACES_SQL})
+"""
+
+# Place ratings with null and NaN replaced by the mean valid rating.
+IMPUTED_RATINGS_SQL = f"""
+SELECT google_place_id,
+       CASE WHEN rating IS NULL OR isnan(rating) THEN (SELECT avg_rating FROM ({MEAN_RATING_SQL}))
+            ELSE rating END AS rating
+FROM ({loading.LATEST_PLACES_SQL})
+"""
+
+# Options rows with null flags set to false.
+DEFAULT_OPTIONS_SQL = f"""
+SELECT google_place_id,
+       coalesce(allowsDogs, false) AS allowsDogs, coalesce(delivery, false) AS delivery,
+       coalesce(goodForChildren, false) AS goodForChildren, coalesce(goodForGroups, false) AS goodForGroups,
+       coalesce(goodForWatchingSports, false) AS goodForWatchingSports,
+       coalesce(outdoorSeating, false) AS outdoorSeating, coalesce(reservable, false) AS reservable,
+       coalesce(restroom, false) AS restroom, coalesce(servesVegetarianFood, false) AS servesVegetarianFood,
+       coalesce(servesBrunch, false) AS servesBrunch, coalesce(servesBreakfast, false) AS servesBreakfast,
+       coalesce(servesDinner, false) AS servesDinner, coalesce(servesLunch, false) AS servesLunch
+FROM ({loading.LATEST_OPTIONS_SQL})
+"""

@@ -291,12 +291,16 @@ def cast_numeric_fields(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------
 
+# Rows equal in every ordering column are told apart by their values, greatest first (nulls
+# last), as the Spark side does.
+PLACE_TIE_BREAK = """displayName.text DESC NULLS LAST, internationalPhoneNumber DESC NULLS LAST, formattedAddress DESC NULLS LAST, websiteUri DESC NULLS LAST, location.latitude DESC NULLS LAST, location.longitude DESC NULLS LAST, rating DESC NULLS LAST, priceLevel DESC NULLS LAST, CASE WHEN regexp_full_match(trim(priceRange.startPrice.units), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(priceRange.startPrice.units) AS DOUBLE) END DESC NULLS LAST, CASE WHEN regexp_full_match(trim(priceRange.endPrice.units), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(priceRange.endPrice.units) AS DOUBLE) END DESC NULLS LAST, editorialSummary.text DESC NULLS LAST"""
+
 # The latest crawl of each external id and the latest listing description of its file key.
-LATEST_PLACES_SQL = """
+LATEST_PLACES_SQL = f"""
 WITH survivor AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY name
-              ORDER BY crawl_date DESC, file_id DESC, landed_at DESC) AS rn
+              ORDER BY crawl_date DESC, file_id DESC, landed_at DESC, {PLACE_TIE_BREAK}) AS rn
     FROM place_docs WHERE name IS NOT NULL) WHERE rn = 1),
 listing AS (
   SELECT file_id, description FROM (
@@ -323,7 +327,12 @@ WITH ids AS (SELECT name, row_number() OVER (ORDER BY name) AS id_etab
 flagged AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY name
-              ORDER BY crawl_date DESC, file_id DESC, landed_at DESC) AS rn
+              ORDER BY crawl_date DESC, file_id DESC, landed_at DESC, allowsDogs DESC NULLS LAST,
+                       delivery DESC NULLS LAST, goodForChildren DESC NULLS LAST, goodForGroups DESC NULLS LAST,
+                       goodForWatchingSports DESC NULLS LAST, outdoorSeating DESC NULLS LAST,
+                       reservable DESC NULLS LAST, restroom DESC NULLS LAST, servesVegetarianFood DESC NULLS LAST,
+                       servesBrunch DESC NULLS LAST, servesBreakfast DESC NULLS LAST,
+                       servesDinner DESC NULLS LAST, servesLunch DESC NULLS LAST) AS rn
     FROM place_docs
     WHERE name IS NOT NULL AND coalesce(allowsDogs, delivery, goodForChildren, goodForGroups,
           goodForWatchingSports, outdoorSeating, reservable, restroom, servesVegetarianFood,

@@ -114,3 +114,66 @@ def skip_landed_today(spark: SparkSession, root: str, day: dt.date = dt.date(202
         .distinct()
     )
     return incoming.join(landed, "file_id", "left_anti").select("file_id", "nom", "adresse", "landed_at")
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------
+
+_SOURCED_SQL = """
+SELECT 'API_google' AS source, file_id, crawl_date, landed_at FROM place_docs
+UNION ALL SELECT 'page_jaune', file_id, crawl_date, landed_at FROM dir_listings
+"""
+
+# Declared fields of every landed document, with nested element counts.
+SCANNED_DOCUMENTS_SQL = """
+SELECT file_id, crawl_date, name, displayName.text AS displayName_text, rating,
+       CAST(len(reviews) AS INT) AS n_reviews, CAST(len(regularOpeningHours.periods) AS INT) AS n_periods
+FROM place_docs
+"""
+
+# Every landed listing.
+SCANNED_LISTINGS_SQL = "SELECT file_id, crawl_date, nom, adresse, tel, description FROM dir_listings"
+
+# Path of every landed row and the parts recovered from it (equal to the row's own).
+FILE_KEYS_SQL = f"""
+SELECT 'raw/' || source || '/' || strftime(crawl_date, '%Y-%m-%d') || '/' || file_id || '.json' AS path,
+       source, crawl_date, file_id
+FROM ({_SOURCED_SQL})
+"""
+
+# One row per landed (source, day, file key).
+FILE_MANIFEST_SQL = f"""
+SELECT source, crawl_date, file_id, count(*) AS n_rows, max(landed_at) AS last_landed
+FROM ({_SOURCED_SQL}) GROUP BY source, crawl_date, file_id
+"""
+
+# Late landings per source and day.
+LATE_LANDINGS_SQL = f"""
+SELECT source, crawl_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE CAST(landed_at AS DATE) > crawl_date) AS n_late,
+       CAST(coalesce(max(CASE WHEN CAST(landed_at AS DATE) > crawl_date
+                             THEN date_diff('day', crawl_date, CAST(landed_at AS DATE)) END), 0) AS INT)
+         AS max_delay_days
+FROM ({_SOURCED_SQL}) GROUP BY source, crawl_date
+"""
+
+# Documents that cannot be loaded, with the reason.
+REJECTED_DOCUMENTS_SQL = """
+SELECT file_id, crawl_date, landed_at,
+       CASE WHEN displayName IS NULL THEN 'unreadable' ELSE 'no_id' END AS reason
+FROM place_docs WHERE name IS NULL
+"""
+
+# Afternoon listings of 2025-06-15 whose key was not landed that morning.
+SKIPPED_LANDED_SQL = """
+SELECT file_id, nom, adresse, landed_at FROM dir_listings
+WHERE crawl_date = DATE '2025-06-15' AND landed_at > TIMESTAMP '2025-06-15 12:00:00'
+  AND file_id NOT IN (SELECT file_id FROM dir_listings
+                      WHERE crawl_date = DATE '2025-06-15' AND landed_at <= TIMESTAMP '2025-06-15 12:00:00')
+"""
+
+# What the landed listing folder holds: one record per key and day.
+LANDED_LISTINGS_SQL = """
+SELECT file_id, crawl_date, nom, adresse, tel, description FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id, crawl_date ORDER BY landed_at DESC, nom DESC, adresse DESC NULLS LAST, tel DESC NULLS LAST, description DESC NULLS LAST) AS rn
+  FROM dir_listings) WHERE rn = 1
+"""

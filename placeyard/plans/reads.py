@@ -85,3 +85,77 @@ def review_language_mix(spark: SparkSession, root: str, secret: str | None = Non
     return reviews.groupBy("original_languageCode").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("mean_rating")
     )
+
+
+def place_detail(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
+    """All stored columns of the requested places with their options struct."""
+    places = loading.load_places(spark, root)
+    options = resolve_place_id(loading.build_options(inputs.read_documents(spark, root)), places.select("google_place_id", "id_etab"))
+    return reads.detail(places, options.drop("google_place_id"), ids)
+
+
+def nest_places(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Each stored place with its options, reviews and periods nested.
+
+    A place's review and period lists hold that one place's children, which are bounded by
+    its distinct reviews and weekly periods, not by the number of crawls.
+    """
+    docs = inputs.read_documents(spark, root)
+    places = loading.load_places(spark, root)
+    ids = places.select("google_place_id", "id_etab")
+    options = resolve_place_id(loading.build_options(docs), ids).drop("google_place_id")
+    reviews = resolve_place_id(
+        loading.build_reviews(docs, review_key_secret(spark, secret), inputs.read_tombstones(spark, root)), ids
+    )
+    periods = resolve_place_id(loading.build_periods(docs), ids)
+    return reads.nest(places, options, reviews, periods).select(
+        "id_etab", "google_place_id", "nom", "adresse", "rating", "options", "reviews", "periods"
+    )
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------
+
+_PLACE_IDS_SQL = """
+SELECT name, row_number() OVER (ORDER BY name) AS id_etab
+FROM (SELECT DISTINCT name FROM place_docs WHERE name IS NOT NULL)
+"""
+
+# First page of the place list.
+LIST_PLACES_SQL = f"SELECT id_etab, nom, adresse, rating FROM ({loading.LOAD_PLACES_SQL}) ORDER BY id_etab LIMIT 100"
+
+# Stored periods of every place, by place id.
+PLACE_HOURS_SQL = f"""
+SELECT ids.id_etab, p.open_day, p.open_hour, p.open_minute, p.close_day, p.close_hour, p.close_minute
+FROM ({loading.DISTINCT_PERIODS_SQL}) p JOIN ({_PLACE_IDS_SQL}) ids ON ids.name = p.google_place_id
+"""
+
+# Minute-of-week intervals of every stored period (no close: whole week; close not after open: wraps).
+_INTERVALS_SQL = f"""
+WITH p AS ({loading.DISTINCT_PERIODS_SQL}),
+iv AS (
+  SELECT google_place_id, open_day * 1440 + open_hour * 60 + open_minute AS o,
+         close_day * 1440 + close_hour * 60 + close_minute AS c,
+         (close_day IS NULL OR close_hour IS NULL OR close_minute IS NULL) AS nc
+  FROM p WHERE open_day IS NOT NULL AND open_hour IS NOT NULL AND open_minute IS NOT NULL)
+SELECT google_place_id, 0 AS s, 10080 AS e FROM iv WHERE nc
+UNION ALL SELECT google_place_id, o, c FROM iv WHERE NOT nc AND c > o
+UNION ALL SELECT google_place_id, o, 10080 FROM iv WHERE NOT nc AND c <= o
+UNION ALL SELECT google_place_id, 0, c FROM iv WHERE NOT nc AND c <= o
+"""
+
+# Places open on Wednesday (day 3) at 20:00, minute of week 5520.
+PLACES_OPEN_AT_SQL = f"""
+SELECT DISTINCT ids.id_etab, iv.google_place_id
+FROM ({_INTERVALS_SQL}) iv JOIN ({_PLACE_IDS_SQL}) ids ON ids.name = iv.google_place_id
+WHERE iv.s <= 5520 AND 5520 < iv.e
+"""
+
+# Open minutes per week by brute force: every covered minute listed, then counted once.
+WEEKLY_OPEN_MINUTES_SQL = f"""
+WITH minutes AS (
+  SELECT DISTINCT google_place_id, unnest(range(s, e)) AS m FROM ({_INTERVALS_SQL}) WHERE e > s),
+days AS (SELECT google_place_id, count(DISTINCT open_day) AS d FROM ({loading.DISTINCT_PERIODS_SQL}) GROUP BY 1)
+SELECT m.google_place_id, CAST(count(*) AS INT) AS open_minutes, CAST(any_value(days.d) AS INT) AS days_open
+FROM minutes m JOIN days USING (google_place_id)
+GROUP BY m.google_place_id
+"""

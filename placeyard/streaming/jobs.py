@@ -11,6 +11,7 @@ from placeyard.operators import budget, privacy
 from placeyard.operators.dedup import latest_per_key
 from placeyard.operators.flatten import place_columns, with_name
 from placeyard.plans.config import review_key_secret
+from placeyard.plans.loading import PLACE_TIE_BREAK
 from placeyard.session import scratch_path
 from placeyard.sources import inputs
 from placeyard.streaming.common import file_stream, read_batches, run_available, write_batch
@@ -152,7 +153,8 @@ def stream_daily_landing_counts(spark: SparkSession, root: str, sink: str | None
     """Documents landed per crawl day within ``grace_days`` of it; later landings are dropped."""
     base = sink or scratch_path(spark, "stream-landings")
     counted, checkpoint = f"{base}/counted", f"{base}/_checkpoint"
-    docs = file_stream(spark, inputs.table_path(root, "place_docs"), schemas.LANDING_FIELDS.add("name", T.StringType()))
+    fields = T.StructType(schemas.LANDING_FIELDS.fields + [T.StructField("name", T.StringType())])
+    docs = file_stream(spark, inputs.table_path(root, "place_docs"), fields)
     in_time = F.col("landed_at") < F.date_add("crawl_date", grace_days + 1).cast("timestamp_ntz")
     on_time = docs.where(in_time).select("crawl_date", "name")
 
@@ -188,3 +190,37 @@ def stream_request_counts(spark: SparkSession, root: str, sink: str | None = Non
 
     run_available(file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST), process, checkpoint)
     return read_batches(spark, log, _HOURLY).groupBy("budget_key", "hour", "kind").agg(F.count(F.lit(1)).alias("n"))
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------
+
+_PRICE = "CASE WHEN regexp_full_match(trim({0}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim({0}) AS DOUBLE) END"
+
+# Insert-only place table when documents load in landing order: the first landed document wins.
+FIRST_LANDED_PLACES_SQL = f"""
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY landed_at ASC, file_id DESC, crawl_date DESC, {PLACE_TIE_BREAK}) AS rn
+    FROM place_docs WHERE name IS NOT NULL) WHERE rn = 1),
+d AS (
+  SELECT * FROM (
+    SELECT f.name, l.description,
+           row_number() OVER (PARTITION BY f.name ORDER BY l.landed_at DESC, l.description DESC NULLS LAST) AS rn
+    FROM f JOIN dir_listings l ON l.file_id = f.file_id AND l.landed_at <= f.landed_at) WHERE rn = 1)
+SELECT f.name AS google_place_id, f.displayName.text AS nom, f.formattedAddress AS adresse, d.description,
+       f.rating, {_PRICE.format('f.priceRange.startPrice.units')} AS start_price,
+       {_PRICE.format('f.priceRange.endPrice.units')} AS end_price
+FROM f LEFT JOIN d USING (name)
+"""
+
+# Documents per crawl day landed within seven days of it.
+TIMELY_LANDINGS_SQL = """
+SELECT crawl_date, count(*) AS n_docs, count(DISTINCT name) AS n_places FROM place_docs
+WHERE landed_at < CAST(crawl_date + INTERVAL 8 DAY AS TIMESTAMP) GROUP BY crawl_date
+"""
+
+# Unique requests per key, hour and kind.
+HOURLY_REQUESTS_SQL = """
+SELECT budget_key, date_trunc('hour', ts) AS hour, kind, count(*) AS n
+FROM (SELECT DISTINCT ON (request_id) * FROM api_requests) GROUP BY ALL
+"""
