@@ -33,8 +33,12 @@ def unique_requests(requests: DataFrame) -> DataFrame:
 
 
 def period_starts(requests: DataFrame, window_days: int, key: str = "budget_key", ts: str = "ts") -> DataFrame:
-    """(key, period_start) of every budget period."""
-    narrow = requests.select(key, ts).distinct().checkpoint(eager=True)
+    """(key, period_start) of every budget period.
+
+    The narrow (key, ts) projection is cached for the rounds. Each round's starts are
+    checkpointed, which cuts the lineage so later rounds do not re-plan earlier ones.
+    """
+    narrow = requests.select(key, ts).distinct().persist()
     current = narrow.groupBy(key).agg(F.min(ts).alias("period_start")).checkpoint(eager=True)
     found = [current]
     while True:
@@ -49,6 +53,7 @@ def period_starts(requests: DataFrame, window_days: int, key: str = "budget_key"
             break
         found.append(following)
         current = following
+    narrow.unpersist()
     return reduce(DataFrame.unionByName, found)
 
 

@@ -22,8 +22,15 @@ def run_cleanup(store: TableStore) -> None:
     store.replace({"etab": quality.impute_ratings(etab), "options": quality.default_options(store.read("options"))})
 
 
-def loaded_store(spark: SparkSession, root: str, label: str, stop_after: str | None = None, secret=None) -> TableStore:
-    """A fresh store holding a first load of the landed inputs."""
+def loaded_store(
+    spark: SparkSession,
+    root: str,
+    label: str,
+    stop_after: str | None = None,
+    secret=None,
+    children: tuple[str, ...] = ("options", "reviews", "opening_period"),
+) -> TableStore:
+    """A fresh store holding a first load of the landed inputs (places and ``children``)."""
     store = loading.new_store(spark, label)
     loading.run_load(
         store,
@@ -32,6 +39,7 @@ def loaded_store(spark: SparkSession, root: str, label: str, stop_after: str | N
         review_key_secret(spark, secret),
         tombstones=inputs.read_tombstones(spark, root),
         stop_after=stop_after,
+        children=children,
     )
     store.ensure_tables()
     return store
@@ -56,7 +64,7 @@ def default_options(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_missing_values(spark: SparkSession, root: str) -> DataFrame:
     """Run the clean-up job on a freshly loaded store and return the place ratings after it."""
-    store = loaded_store(spark, root, "cleanup", stop_after="options")
+    store = loaded_store(spark, root, "cleanup", children=("options",))
     run_cleanup(store)
     return store.read("etab").select("google_place_id", "rating")
 

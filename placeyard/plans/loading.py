@@ -121,11 +121,13 @@ def run_load(
     secret: str,
     tombstones: DataFrame | None = None,
     stop_after: str | None = None,
+    children: tuple[str, ...] = ("options", "reviews", "opening_period"),
 ) -> dict[str, int]:
     """Load one batch of landed documents and listings into ``store``; return the counts.
 
     ``tombstones`` defaults to the store's tombstone table. ``stop_after`` ('places' or
-    'options') ends the run early, as a crash between table writes would.
+    'options') ends the run early, as a crash between table writes would. ``children`` names
+    the child tables to load after the places (all three by default).
     """
     store.ensure_tables()
     if tombstones is None:
@@ -146,38 +148,49 @@ def run_load(
             return report
         id_map = store.read_keys("etab", ["google_place_id", "id_etab"])
 
-        options = resolve_place_id(build_options(docs), id_map)
-        new_options = rows_not_stored(options, store.read_keys("options", ["id_etab"]), ["id_etab"])
-        new_options = new_options.checkpoint(eager=True)
-        report["options_inserted"] = new_options.count()
-        if report["options_inserted"]:
-            store.append("options", new_options)
+        if "options" in children:
+            options = resolve_place_id(build_options(docs), id_map)
+            new_options = rows_not_stored(options, store.read_keys("options", ["id_etab"]), ["id_etab"])
+            new_options = new_options.checkpoint(eager=True)
+            report["options_inserted"] = new_options.count()
+            if report["options_inserted"]:
+                store.append("options", new_options)
         if stop_after == "options":
             return report
-
-        reviews = resolve_place_id(build_reviews(docs, secret, tombstones), id_map)
-        stored_reviews = store.read_keys("reviews", ["id_review", *schemas.REVIEW_KEY_COLUMNS])
-        new_reviews = rows_not_stored(reviews, stored_reviews, schemas.REVIEW_KEY_COLUMNS)
-        numbered, report["reviews_inserted"] = assign_ids(
-            new_reviews, "id_review", max_id(stored_reviews, "id_review"), schemas.REVIEW_KEY_COLUMNS
-        )
-        if report["reviews_inserted"]:
-            store.append("reviews", numbered)
-
-        periods = resolve_place_id(build_periods(docs), id_map)
-        stored_periods = store.read_keys("opening_period", ["id_period", *schemas.PERIOD_KEY_COLUMNS])
-        new_periods = rows_not_stored(periods, stored_periods, schemas.PERIOD_KEY_COLUMNS)
-        numbered, report["periods_inserted"] = assign_ids(
-            new_periods, "id_period", max_id(stored_periods, "id_period"), schemas.PERIOD_KEY_COLUMNS
-        )
-        if report["periods_inserted"]:
-            store.append("opening_period", numbered)
+        if "reviews" in children:
+            _load_reviews(store, docs, secret, tombstones, id_map, report)
+        if "opening_period" in children:
+            _load_periods(store, docs, id_map, report)
 
     report["places_stored"] = store.read_keys("etab", ["id_etab"]).count()
     report["tombstones"] = tombstones.select("key").where(F.col("key").isNotNull()).distinct().count()
     return report
 
 
+def _load_reviews(store: TableStore, docs: DataFrame, secret: str, tombstones: DataFrame, id_map: DataFrame, report: dict) -> None:
+    """Append the reviews not stored yet, with fresh ids; count them in ``report``."""
+    reviews = resolve_place_id(build_reviews(docs, secret, tombstones), id_map)
+    stored_reviews = store.read_keys("reviews", ["id_review", *schemas.REVIEW_KEY_COLUMNS])
+    new_reviews = rows_not_stored(reviews, stored_reviews, schemas.REVIEW_KEY_COLUMNS)
+    numbered, report["reviews_inserted"] = assign_ids(
+        new_reviews, "id_review", max_id(stored_reviews, "id_review"), schemas.REVIEW_KEY_COLUMNS
+    )
+    if report["reviews_inserted"]:
+        store.append("reviews", numbered)
+
+
+def _load_periods(store: TableStore, docs: DataFrame, id_map: DataFrame, report: dict) -> None:
+    """Append the periods not stored yet, with fresh ids; count them in ``report``."""
+    periods = resolve_place_id(build_periods(docs), id_map)
+    stored_periods = store.read_keys("opening_period", ["id_period", *schemas.PERIOD_KEY_COLUMNS])
+    new_periods = rows_not_stored(periods, stored_periods, schemas.PERIOD_KEY_COLUMNS)
+    numbered, report["periods_inserted"] = assign_ids(
+        new_periods, "id_period", max_id(stored_periods, "id_period"), schemas.PERIOD_KEY_COLUMNS
+    )
+    if report["periods_inserted"]:
+        store.append("opening_period", numbered)
+
+
 def report_frame(spark: SparkSession, report: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(m, int(report[m])) for m in REPORT_METRICS], "metric string, n bigint")
 
