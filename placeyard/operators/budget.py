@@ -27,31 +27,42 @@ from pyspark.sql import functions as F
 _LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+# Row count up to which a one-row-per-key table is broadcast; above it Spark sort-merges.
+BROADCAST_ROWS = 1_000_000
+
+
 def unique_requests(requests: DataFrame) -> DataFrame:
     """Each logged request once (repeated lines share their request id)."""
     return requests.dropDuplicates(["request_id"])
 
 
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def period_starts(requests: DataFrame, window_days: int, key: str = "budget_key", ts: str = "ts") -> DataFrame:
     """(key, period_start) of every budget period.
 
-    The narrow (key, ts) projection is cached for the rounds. Each round's starts are
-    checkpointed, which cuts the lineage so later rounds do not re-plan earlier ones.
+    The narrow (key, ts) projection is cached for the rounds. Each round's starts (one row
+    per key still advancing) are checkpointed, which cuts the lineage; a round never has
+    more rows than the one before, so the first round's row count bounds every broadcast.
     """
-    narrow = requests.select(key, ts).distinct().persist()
+    narrow = requests.select(key, ts).persist()
     current = narrow.groupBy(key).agg(F.min(ts).alias("period_start")).checkpoint(eager=True)
+    n_current = current.count()
     found = [current]
-    while True:
+    step = F.expr(f"INTERVAL {int(window_days)} DAYS")
+    while n_current:
         following = (
-            narrow.join(current, key)
-            .where(F.col(ts) > F.col("period_start") + F.expr(f"INTERVAL {int(window_days)} DAYS"))
+            narrow.join(_small(current, n_current), key)
+            .where(F.col(ts) > F.col("period_start") + step)
             .groupBy(key)
             .agg(F.min(ts).alias("period_start"))
             .checkpoint(eager=True)
         )
-        if following.isEmpty():
-            break
-        found.append(following)
+        n_current = following.count()
+        if n_current:
+            found.append(following)
         current = following
     narrow.unpersist()
     return reduce(DataFrame.unionByName, found)
@@ -68,12 +79,16 @@ def period_days(starts: DataFrame, last_day: DataFrame, key: str = "budget_key")
 
 
 def admit(requests: DataFrame, cap: int = 4000, window_days: int = 30, key: str = "budget_key", ts: str = "ts") -> DataFrame:
-    """Every unique request with its period start and whether it was admitted."""
+    """Every unique request with its period start and whether it was admitted.
+
+    A request is admitted when its (ts, request_id) is at most its period's cutoff, the
+    ``cap``-th smallest of the period; cutoffs are one row per period.
+    """
     spark = requests.sparkSession
     current = int(spark.conf.get(_LIMIT_CONF, "1000"))
     if current < cap:
         spark.conf.set(_LIMIT_CONF, str(cap))
-    unique = unique_requests(requests)
+    unique = unique_requests(requests).checkpoint(eager=True)
     starts = period_starts(unique, window_days, key, ts)
     last_day = unique.groupBy(key).agg(F.to_date(F.max(ts)).alias("last_day"))
     days = period_days(starts, last_day, key)
@@ -84,9 +99,12 @@ def admit(requests: DataFrame, cap: int = 4000, window_days: int = 30, key: str
         .drop("day", "next_start")
     )
     order = Window.partitionBy(key, "period_start").orderBy(ts, "request_id")
-    admitted = (
+    cutoffs = (
         placed.withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= cap)
-        .select("request_id", F.lit(True).alias("admitted"))
+        .groupBy(key, "period_start")
+        .agg(F.max(F.struct(ts, "request_id")).alias("_cutoff"))
     )
-    return placed.join(admitted, "request_id", "left").withColumn("admitted", F.coalesce("admitted", F.lit(False)))
+    return placed.join(cutoffs, [key, "period_start"]).withColumn(
+        "admitted", F.struct(ts, "request_id") <= F.col("_cutoff")
+    ).drop("_cutoff")

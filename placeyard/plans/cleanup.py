@@ -29,8 +29,12 @@ def loaded_store(
     stop_after: str | None = None,
     secret=None,
     children: tuple[str, ...] = ("options", "reviews", "opening_period"),
+    ensure: bool = True,
 ) -> TableStore:
-    """A fresh store holding a first load of the landed inputs (places and ``children``)."""
+    """A fresh store holding a first load of the landed inputs (places and ``children``).
+
+    With ``ensure`` the tables the load did not write are created empty.
+    """
     store = loading.new_store(spark, label)
     loading.run_load(
         store,
@@ -41,7 +45,8 @@ def loaded_store(
         stop_after=stop_after,
         children=children,
     )
-    store.ensure_tables()
+    if ensure:
+        store.ensure_tables()
     return store
 
 
@@ -110,10 +115,11 @@ def cascade_delete_places(spark: SparkSession, root: str) -> DataFrame:
 
 def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create the missing stored tables of a store that already holds places; describe all five."""
-    store = loaded_store(spark, root, "ensure", stop_after="places")
+    store = loaded_store(spark, root, "ensure", stop_after="places", ensure=False)
     etab_rows = store.read("etab").count()
     created = store.ensure_tables()
-    assert "etab" not in created and store.read("etab").count() == etab_rows
+    if "etab" in created or store.read("etab").count() != etab_rows:
+        raise RuntimeError("creating missing tables changed an existing table")
     return store.describe()
 
 

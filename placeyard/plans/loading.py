@@ -107,6 +107,11 @@ def build_periods(docs: DataFrame) -> DataFrame:
 # -- the job ---------------------------------------------------------------------------------------
 
 
+def _stored_max(store: TableStore, table: str, id_col: str) -> int:
+    """Greatest stored id of a table; 0 without running a job when the table is absent."""
+    return max_id(store.read(table), id_col) if store.exists(table) else 0
+
+
 def _document_counts(docs: DataFrame) -> tuple[int, int]:
     row = docs.agg(
         F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("name").isNull(), 1)).alias("rejected")
@@ -129,28 +134,27 @@ def run_load(
     'options') ends the run early, as a crash between table writes would. ``children`` names
     the child tables to load after the places (all three by default).
     """
-    store.ensure_tables()
     if tombstones is None:
-        tombstones = store.read("tombstone")
+        tombstones = store.read_or_empty("tombstone")
     report = dict.fromkeys(REPORT_METRICS, 0)
     n_read, n_rejected = _document_counts(docs)
     report["documents_read"], report["rejected"] = n_read, n_rejected
 
     if n_read > n_rejected:
-        stored_places = store.read_keys("etab", ["google_place_id", "id_etab"])
+        stored_places = store.read_or_empty("etab").select("google_place_id", "id_etab")
         new_places = rows_not_stored(build_places(docs, listings), stored_places, ["google_place_id"])
         numbered, report["places_inserted"] = assign_ids(
-            new_places, "id_etab", max_id(stored_places, "id_etab"), ["google_place_id"]
+            new_places, "id_etab", _stored_max(store, "etab", "id_etab"), ["google_place_id"]
         )
         if report["places_inserted"]:
             store.append("etab", numbered)
         if stop_after == "places":
             return report
-        id_map = store.read_keys("etab", ["google_place_id", "id_etab"])
+        id_map = store.read_or_empty("etab").select("google_place_id", "id_etab")
 
         if "options" in children:
             options = resolve_place_id(build_options(docs), id_map)
-            new_options = rows_not_stored(options, store.read_keys("options", ["id_etab"]), ["id_etab"])
+            new_options = rows_not_stored(options, store.read_or_empty("options").select("id_etab"), ["id_etab"])
             new_options = new_options.checkpoint(eager=True)
             report["options_inserted"] = new_options.count()
             if report["options_inserted"]:
@@ -162,7 +166,7 @@ def run_load(
         if "opening_period" in children:
             _load_periods(store, docs, id_map, report)
 
-    report["places_stored"] = store.read_keys("etab", ["id_etab"]).count()
+    report["places_stored"] = store.read_or_empty("etab").select("id_etab").count()
     report["tombstones"] = tombstones.select("key").where(F.col("key").isNotNull()).distinct().count()
     return report
 
@@ -170,10 +174,10 @@ def run_load(
 def _load_reviews(store: TableStore, docs: DataFrame, secret: str, tombstones: DataFrame, id_map: DataFrame, report: dict) -> None:
     """Append the reviews not stored yet, with fresh ids; count them in ``report``."""
     reviews = resolve_place_id(build_reviews(docs, secret, tombstones), id_map)
-    stored_reviews = store.read_keys("reviews", ["id_review", *schemas.REVIEW_KEY_COLUMNS])
+    stored_reviews = store.read_or_empty("reviews").select("id_review", *schemas.REVIEW_KEY_COLUMNS)
     new_reviews = rows_not_stored(reviews, stored_reviews, schemas.REVIEW_KEY_COLUMNS)
     numbered, report["reviews_inserted"] = assign_ids(
-        new_reviews, "id_review", max_id(stored_reviews, "id_review"), schemas.REVIEW_KEY_COLUMNS
+        new_reviews, "id_review", _stored_max(store, "reviews", "id_review"), schemas.REVIEW_KEY_COLUMNS
     )
     if report["reviews_inserted"]:
         store.append("reviews", numbered)
@@ -182,10 +186,10 @@ def _load_reviews(store: TableStore, docs: DataFrame, secret: str, tombstones: D
 def _load_periods(store: TableStore, docs: DataFrame, id_map: DataFrame, report: dict) -> None:
     """Append the periods not stored yet, with fresh ids; count them in ``report``."""
     periods = resolve_place_id(build_periods(docs), id_map)
-    stored_periods = store.read_keys("opening_period", ["id_period", *schemas.PERIOD_KEY_COLUMNS])
+    stored_periods = store.read_or_empty("opening_period").select("id_period", *schemas.PERIOD_KEY_COLUMNS)
     new_periods = rows_not_stored(periods, stored_periods, schemas.PERIOD_KEY_COLUMNS)
     numbered, report["periods_inserted"] = assign_ids(
-        new_periods, "id_period", max_id(stored_periods, "id_period"), schemas.PERIOD_KEY_COLUMNS
+        new_periods, "id_period", _stored_max(store, "opening_period", "id_period"), schemas.PERIOD_KEY_COLUMNS
     )
     if report["periods_inserted"]:
         store.append("opening_period", numbered)

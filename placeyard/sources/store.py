@@ -1,10 +1,12 @@
 """The curated table store: five Parquet tables under one root folder.
 
-Loads are insert-only and append to a table's current folder. Updates (clean-up, erasure,
-deletes) never rewrite a folder in place: the next state of each changed table is written to
-a new folder, and one commit record then switches every changed table at once. A reader
-therefore sees either all of an update or none of it. The commit log is a small JSON dataset
-with one row per (commit, table, folder); only its per-table latest entry is ever collected.
+Loads are insert-only and append to a table's current folder; a table that was never
+replaced lives in ``<root>/<table>/base``, so loading needs no bookkeeping beyond Spark's own
+file commit. Updates (clean-up, erasure, deletes) never rewrite a folder in place: the next
+state of each changed table is written to a new folder, and one commit record then switches
+every changed table at once. A reader therefore sees either all of an update or none of it.
+The commit log is a small JSON dataset with one row per (commit, table, folder); only its
+per-table latest entry is ever collected.
 
 Old folders stay on storage after an update. Erased reviews therefore remain in earlier
 versions until an operator removes those folders (see the README).
@@ -67,11 +69,18 @@ class TableStore:
         self._last_commit = max([r["commit"] for r in rows], default=-1)
 
     def current(self) -> dict[str, str]:
-        """Table name -> folder of its current version."""
+        """Table name -> folder of its current version, for tables switched by a commit."""
         if self._current is None:
             self._load_log()
         return dict(self._current or {})
 
+    def base_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/base"
+
+    def folder(self, name: str) -> str:
+        """Folder of a table's current version (its base folder until first replaced)."""
+        return self.current().get(name) or self.base_folder(name)
+
     def _commit(self, folders: dict[str, str]) -> None:
         self.current()
         commit = self._last_commit + 1
@@ -86,14 +95,21 @@ class TableStore:
 
     # -- reads -----------------------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return name in self.current()
+        if name in self.current():
+            return True
+        try:
+            self.spark.read.schema(self.schemas[name]).parquet(self.base_folder(name))
+        except AnalysisException as exc:
+            if _is_missing_path(exc):
+                return False
+            raise
+        return True
 
     def read(self, name: str) -> DataFrame:
         """The whole stored table; raises if it was never created."""
-        folder = self.current().get(name)
-        if folder is None:
+        if not self.exists(name):
             raise KeyError(f"table {name!r} does not exist in store {self.root}")
-        return self.spark.read.schema(self.schemas[name]).parquet(folder)
+        return self.spark.read.schema(self.schemas[name]).parquet(self.folder(name))
 
     def read_keys(self, name: str, keys: list[str]) -> DataFrame:
         """Only the key columns of a stored table; the scan reads no other column."""
@@ -111,23 +127,18 @@ class TableStore:
     # -- writes ----------------------------------------------------------------------------
     def ensure_tables(self, names: list[str] | None = None) -> list[str]:
         """Create every missing table empty with its declared schema; return the created ones."""
-        created = {}
+        created = []
         for name in names or list(self.schemas):
             if self.exists(name):
                 continue
-            folder = self._new_folder(name)
-            self.spark.createDataFrame([], self.schemas[name]).write.mode("errorifexists").parquet(folder)
-            created[name] = folder
-        if created:
-            self._commit(created)
-        return list(created)
+            self.spark.createDataFrame([], self.schemas[name]).write.mode("append").parquet(self.base_folder(name))
+            created.append(name)
+        return created
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table's current folder, creating the table first if needed."""
-        if not self.exists(name):
-            self.ensure_tables([name])
+        """Append rows to a table's current folder (a new table starts in its base folder)."""
         columns = [f.name for f in self.schemas[name].fields]
-        rows.select(*columns).write.mode("append").parquet(self.current()[name])
+        rows.select(*columns).write.mode("append").parquet(self.folder(name))
 
     def replace(self, next_states: dict[str, DataFrame]) -> None:
         """Write the next state of several tables, then switch all of them in one commit."""

@@ -64,4 +64,5 @@ def test_empty_input_writes_nothing(spark, sf0001):
     store = loading.new_store(spark, "test-empty")
     report = loading.run_load(store, docs, inputs.read_listings(spark, sf0001), "k", tombstones=docs.sparkSession.createDataFrame([], schemas.TOMBSTONE))
     assert all(v == 0 for v in report.values())
-    assert store.read("etab").count() == 0
+    assert not store.exists("etab")
+    assert store.read_or_empty("etab").count() == 0
