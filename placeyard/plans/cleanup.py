@@ -31,17 +31,18 @@ def loaded_store(
     children: tuple[str, ...] = ("options", "reviews", "opening_period"),
     ensure: bool = True,
 ) -> TableStore:
-    """A fresh store holding a first load of the landed inputs (places and ``children``).
+    """A fresh store holding the stored erasure keys and a first load of the landed inputs.
 
-    With ``ensure`` the tables the load did not write are created empty.
+    The load reads its tombstones from the store, as every later load does. With ``ensure``
+    the tables the load did not write are created empty.
     """
     store = loading.new_store(spark, label)
+    store.append("tombstone", inputs.read_tombstones(spark, root))
     loading.run_load(
         store,
         inputs.read_documents(spark, root),
         inputs.read_listings(spark, root),
         review_key_secret(spark, secret),
-        tombstones=inputs.read_tombstones(spark, root),
         stop_after=stop_after,
         children=children,
     )
@@ -77,7 +78,6 @@ def fill_missing_values(spark: SparkSession, root: str) -> DataFrame:
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Audit a freshly loaded store for broken keys, orphans and over-long values."""
     store = loaded_store(spark, root, "audit")
-    store.append("tombstone", inputs.read_tombstones(spark, root))
     return quality.check_constraints({name: store.read(name) for name in schemas.STORED_TABLES})
 
 

@@ -88,7 +88,6 @@ def run_erasures(store: TableStore, requests: DataFrame, secret: str) -> DataFra
 def process_erasures(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Erase requested reviews from a freshly loaded store; answer each request."""
     store = loaded_store(spark, root, "erasure", secret=secret, children=("reviews",))
-    store.replace({"tombstone": inputs.read_tombstones(spark, root)})
     outcomes = run_erasures(store, inputs.read_erase_requests(spark, root), review_key_secret(spark, secret))
     ids = store.read("etab").select("id_etab", "google_place_id")
     return outcomes.join(ids, "id_etab", "left").select("request_id", "status", "google_place_id")
