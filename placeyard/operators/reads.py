@@ -116,28 +116,3 @@ def detail(etab: DataFrame, options: DataFrame, ids: DataFrame | None = None) ->
 
     packed = options.select("id_etab", F.struct(*FLAG_COLUMNS).alias("options"))
     return requested(etab, ids).join(packed, "id_etab", "left")
-
-
-def nest(etab: DataFrame, options: DataFrame, reviews: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each place with its options struct and sorted arrays of reviews and periods.
-
-    Children are aggregated per place before the joins, so every join is one-to-one on the
-    place id; a place without children gets empty arrays.
-    """
-    from placeyard.schemas import FLAG_COLUMNS
-
-    review_fields = ["publishTime", "author", "original_languageCode", "original_text", "rating", "relativePublishTimeDescription"]
-    review_lists = reviews.groupBy("id_etab").agg(F.sort_array(F.collect_list(F.struct(*review_fields))).alias("reviews"))
-    period_lists = periods.groupBy("id_etab").agg(
-        F.sort_array(F.collect_list(F.struct(*PERIOD_TIME_COLUMNS))).alias("periods")
-    )
-    packed = options.select("id_etab", F.struct(*FLAG_COLUMNS).alias("options"))
-    empty_reviews = F.array().cast(review_lists.schema["reviews"].dataType)
-    empty_periods = F.array().cast(period_lists.schema["periods"].dataType)
-    return (
-        etab.join(packed, "id_etab", "left")
-        .join(review_lists, "id_etab", "left")
-        .join(period_lists, "id_etab", "left")
-        .withColumn("reviews", F.coalesce("reviews", empty_reviews))
-        .withColumn("periods", F.coalesce("periods", empty_periods))
-    )

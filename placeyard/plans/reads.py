@@ -94,25 +94,6 @@ def place_detail(spark: SparkSession, root: str, ids: DataFrame | None = None) -
     return reads.detail(places, options.drop("google_place_id"), ids)
 
 
-def nest_places(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
-    """Each stored place with its options, reviews and periods nested.
-
-    A place's review and period lists hold that one place's children, which are bounded by
-    its distinct reviews and weekly periods, not by the number of crawls.
-    """
-    docs = inputs.read_documents(spark, root)
-    places = loading.load_places(spark, root)
-    ids = places.select("google_place_id", "id_etab")
-    options = resolve_place_id(loading.build_options(docs), ids).drop("google_place_id")
-    reviews = resolve_place_id(
-        loading.build_reviews(docs, review_key_secret(spark, secret), inputs.read_tombstones(spark, root)), ids
-    )
-    periods = resolve_place_id(loading.build_periods(docs), ids)
-    return reads.nest(places, options, reviews, periods).select(
-        "id_etab", "google_place_id", "nom", "adresse", "rating", "options", "reviews", "periods"
-    )
-
-
 # -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------
 
 _PLACE_IDS_SQL = """

@@ -105,8 +105,10 @@ def land_json(rows: DataFrame, source_root: str, order: list[str]) -> DataFrame:
     batch = latest_per_key(rows, ["file_id", "crawl_date"], order)
     pending = batch.join(landed_keys(spark, source_root), ["crawl_date", "file_id"], "left_anti")
     pending = pending.checkpoint(eager=True)
+    # No shuffle by day: a busy day would land in one task. Each task writes one file per day
+    # it holds instead.
     (
-        pending.repartition("crawl_date")
+        pending.sortWithinPartitions("crawl_date")
         .write.mode("append")
         .partitionBy("crawl_date")
         .option("encoding", "UTF-8")
