@@ -11,6 +11,8 @@ Order of work, parents first so that a re-run completes a partial load:
    copy per (place, key, publish time); stored ones skipped;
 5. periods: the distinct weekly periods of each place; stored ones skipped.
 
+Steps 3 to 5 need only the stored place ids, so they run as concurrent Spark jobs.
+
 Every delta is checkpointed before it is counted and appended: a Parquet append refreshes the
 stored table the anti join reads, so without the checkpoint the delta would be recomputed
 against the grown table and come back empty. Each stage reads only the document columns it
@@ -19,6 +21,8 @@ needs, so the raw scan is pruned per stage instead of cached whole.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,25 +156,36 @@ def run_load(
             return report
         id_map = store.read_or_empty("etab").select("google_place_id", "id_etab")
 
-        if "options" in children:
-            options = resolve_place_id(build_options(docs), id_map)
-            new_options = rows_not_stored(options, store.read_or_empty("options").select("id_etab"), ["id_etab"])
-            new_options = new_options.checkpoint(eager=True)
-            report["options_inserted"] = new_options.count()
-            if report["options_inserted"]:
-                store.append("options", new_options)
         if stop_after == "options":
+            _load_options(store, docs, id_map, report)
             return report
-        if "reviews" in children:
-            _load_reviews(store, docs, secret, tombstones, id_map, report)
-        if "opening_period" in children:
-            _load_periods(store, docs, id_map, report)
+        stages = {
+            "options": lambda: _load_options(store, docs, id_map, report),
+            "reviews": lambda: _load_reviews(store, docs, secret, tombstones, id_map, report),
+            "opening_period": lambda: _load_periods(store, docs, id_map, report),
+        }
+        wanted = [stages[name] for name in ("options", "reviews", "opening_period") if name in children]
+        # The child tables depend only on the stored place ids, so their jobs run side by
+        # side; each stage writes a different table and a different report entry.
+        with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+            for done in [pool.submit(stage) for stage in wanted]:
+                done.result()
 
     report["places_stored"] = store.read_or_empty("etab").select("id_etab").count()
     report["tombstones"] = tombstones.select("key").where(F.col("key").isNotNull()).distinct().count()
     return report
 
 
+def _load_options(store: TableStore, docs: DataFrame, id_map: DataFrame, report: dict) -> None:
+    """Append the flag rows of places without one; count them in ``report``."""
+    options = resolve_place_id(build_options(docs), id_map)
+    new_options = rows_not_stored(options, store.read_or_empty("options").select("id_etab"), ["id_etab"])
+    new_options = new_options.checkpoint(eager=True)
+    report["options_inserted"] = new_options.count()
+    if report["options_inserted"]:
+        store.append("options", new_options)
+
+
 def _load_reviews(store: TableStore, docs: DataFrame, secret: str, tombstones: DataFrame, id_map: DataFrame, report: dict) -> None:
     """Append the reviews not stored yet, with fresh ids; count them in ``report``."""
     reviews = resolve_place_id(build_reviews(docs, secret, tombstones), id_map)
