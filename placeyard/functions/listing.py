@@ -27,6 +27,11 @@ def clean_phones(c: Column) -> Column:
     return F.when(F.size(kept) > 0, kept)
 
 
+def complete_listings(listings):
+    """Listings that carry both a name and an address; empty strings count as present."""
+    return listings.dropna(subset=["nom", "adresse"])
+
+
 def file_key(nom: Column, adresse: Column, activity: Column) -> Column:
     """``<name slug>_-_<address slug>-_-<activity>``; the activity is not slugged."""
     return F.concat(slugify(nom), F.lit("_-_"), slugify(adresse), F.lit("-_-"), activity)

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeyard import schemas
-from placeyard.functions.listing import clean_address, clean_name, clean_phones, dated_path, file_key
+from placeyard.functions.listing import (
+    clean_address,
+    clean_name,
+    clean_phones,
+    complete_listings,
+    dated_path,
+    file_key,
+)
 from placeyard.functions.text import digits_only, normalize_names, slugify, strip_white_space
 from placeyard.operators import html, matching
 from placeyard.operators.dedup import latest_per_key
@@ -24,7 +31,8 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
-    return html.cards(latest_pages(pages))
+    """Usable listing cards of the latest fetch of every page."""
+    return complete_listings(html.cards(latest_pages(pages)))
 
 
 def page_counts(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeyard.functions.text import canon, review_key
-from placeyard.operators import privacy
+from placeyard.operators import embedding, privacy
 from placeyard.operators.flatten import review_elements
 from placeyard.plans import loading
 from placeyard.plans.cleanup import loaded_store
@@ -93,6 +93,26 @@ def process_erasures(spark: SparkSession, root: str, secret: str | None = None)
     return outcomes.join(ids, "id_etab", "left").select("request_id", "status", "google_place_id")
 
 
+def refresh_embeddings(store: TableStore, place_ids: DataFrame) -> DataFrame:
+    """Recompute and store the vectors of the given places from their current reviews."""
+    fresh = embedding.place_vectors(store.read("reviews"), place_ids).checkpoint(eager=True)
+    kept = store.read_or_empty("place_embedding").join(place_ids.select("id_etab"), "id_etab", "left_anti")
+    store.replace({"place_embedding": kept.unionByName(fresh)})
+    return fresh
+
+
+def refresh_place_embeddings(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Erase the requested reviews from a freshly loaded store, then recompute the vector of
+    every place that lost a review."""
+    store = loaded_store(spark, root, "embeddings", secret=secret, children=("reviews",))
+    store.schemas["place_embedding"] = embedding.EMBEDDING
+    outcomes = run_erasures(store, inputs.read_erase_requests(spark, root), review_key_secret(spark, secret))
+    affected = outcomes.where(F.col("status") == "done").select("id_etab").distinct()
+    fresh = refresh_embeddings(store, affected)
+    ids = store.read("etab").select("id_etab", "google_place_id")
+    return fresh.join(ids, "id_etab").select("google_place_id", "n_reviews", "embedding")
+
+
 def raw_erasure_exposure(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Erased reviews whose clear author and text still sit in the landed documents."""
     elements = loading.keyed_reviews(inputs.read_documents(spark, root), review_key_secret(spark, secret))
