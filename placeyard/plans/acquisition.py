@@ -279,8 +279,13 @@ def acquire(
     )
     raw_zone.land_json(landed_listings, f"{raw_root}/{schemas.SOURCE_LISTINGS}", ["landed_at", "nom"])
     matched_docs = result.where(F.col("place_id").isNotNull()).select("file_id", "place_id")
+    # Only documents of matched places are carried through the de-duplication.
+    wanted = matched_docs.select(F.concat(F.lit(matching.PLACE_PREFIX), F.col("place_id")).alias("name"))
     doc_rows = latest_per_key(
-        docs.where(F.col("name").isNotNull()), ["name"], ["crawl_date", "landed_at"], [c for c in docs.columns if c != "name"]
+        docs.join(wanted.distinct(), "name", "left_semi"),
+        ["name"],
+        ["crawl_date", "landed_at"],
+        [c for c in docs.columns if c != "name"],
     )
     landed_docs = matched_docs.join(
         doc_rows.drop("file_id", "crawl_date", "landed_at"),
