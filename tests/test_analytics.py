@@ -27,11 +27,36 @@ def test_distinct_review_estimates_within_five_percent(spark, odd):
         assert abs(got[name] - len(keys)) <= max(1, 0.05 * len(keys))
 
 
-def test_rating_quartiles_rank_error(spark, odd):
-    got = analytics.approx_rating_quantiles_by_area(spark, odd).collect()
-    assert got
-    for r in got:
-        assert r.q1 <= r.q2 <= r.q3
+def _area(address):
+    import re
+
+    m = re.search(r"(?<![0-9])([0-9]{5})(?![0-9])", address or "")
+    if not m:
+        return None
+    code = m.group(1)
+    return code[:3] if code[:2] in ("97", "98") else code[:2]
+
+
+def test_rating_quartiles_rank_error(spark, sf001):
+    from brute import stored_reviews
+
+    docs = read(sf001, "place_docs")
+    docs = docs[docs.name.notna()].sort_values(["crawl_date", "file_id", "landed_at"])
+    area_of = {r.name: _area(r.formattedAddress) for r in docs.groupby("name").tail(1).itertuples(index=False)}
+    ratings = {}
+    for (place, _, _), e in stored_reviews(sf001, DEVELOPMENT_SECRET).items():
+        if e["rating"] is not None:
+            ratings.setdefault(area_of[place], []).append(e["rating"])
+    got = {r.area: r for r in analytics.approx_rating_quantiles_by_area(spark, sf001).collect()}
+    assert set(got) == set(ratings)
+    for area, values in ratings.items():
+        values.sort()
+        n = len(values)
+        for q, value in [(0.25, got[area].q1), (0.5, got[area].q2), (0.75, got[area].q3)]:
+            below = sum(1 for v in values if v < value)
+            at_most = sum(1 for v in values if v <= value)
+            target = q * n
+            assert below - 0.01 * n <= target + 1 and at_most + 0.01 * n >= target, (area, q, value)
 
 
 def test_components_match_union_find(spark):
