@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 SECRET_CONF = "spark.placeyard.reviewKeySecret"
 SECRET_ENV = "PLACEYARD_REVIEW_KEY_SECRET"
-# Key secret of the development data set; production runs set SECRET_CONF instead.
+# Key secret of the invented development data set (not a real credential); production runs
+# set SECRET_CONF or SECRET_ENV instead.
 DEVELOPMENT_SECRET = "local-test-secret"
 
 

@@ -6,7 +6,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from placeyard.session import build_session  # noqa: E402
+
+def build_session(*args, **kwargs):
+    from placeyard.session import build_session as build
+
+    return build(*args, **kwargs)
 
 
 def data_dir(sf: str) -> str:

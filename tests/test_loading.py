@@ -42,6 +42,7 @@ def test_resumed_load_completes_without_repeats(spark, sf0001):
 
     docs, listings = inputs.read_documents(spark, sf0001), inputs.read_listings(spark, sf0001)
     tomb = inputs.read_tombstones(spark, sf0001)
+    # "s3cret" is a made-up key secret for the test.
     whole = loading.new_store(spark, "test-whole")
     loading.run_load(whole, docs, listings, "s3cret", tombstones=tomb)
     for stop in ["places", "options"]:

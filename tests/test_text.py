@@ -53,6 +53,7 @@ def test_canonical_text(spark):
 
 
 def test_review_key_vectors(spark):
+    # Known vectors under a made-up test-only secret; names and texts are invented.
     vectors = [
         ("elodie martin", "tres bon diner", "96e2bb3ffd8e1087e200201e78e9f053eed61a9fea0147cc0daff28b707a5f1b"),
         ("test", "test", "1feb1a5d26a0e58938035b82df6424a77186dc8f30f08faddc1d2051a3f0ba3a"),
