@@ -1,12 +1,13 @@
 """Fresh surrogate ids for new rows, leaving stored ids untouched.
 
 A global ``row_number`` runs in one task and ``monotonically_increasing_id`` alone depends on
-how a plan happens to be re-executed. Instead the new rows are sorted by their natural key
-within their partitions (no extra shuffle) and checkpointed to the shared checkpoint folder,
+how a plan happens to be re-executed. Instead the new rows are range-partitioned and sorted
+by their natural key (a distributed sort) and checkpointed to the shared checkpoint folder,
 so every later read sees the same partitions in the same order. Each row's id is then the
 stored maximum, plus the number of rows in earlier partitions, plus its position within its
 partition. The per-partition counts are one row per partition, so the offsets table is
-bounded by the partition count and safe to broadcast. The resulting ids are dense.
+bounded by the partition count and safe to broadcast. The resulting ids are dense, follow
+the natural key's order and do not depend on the number of partitions.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def assign_ids(df: DataFrame, id_col: str, after: int, order: list[str]) -> tupl
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    staged = df.sortWithinPartitions(*order).checkpoint(eager=True)
+    staged = df.orderBy(*order).checkpoint(eager=True)
     tagged = staged.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright("_mid", _POSITION_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()

@@ -103,7 +103,6 @@ def review_stats(places: DataFrame, reviews: DataFrame, key: str = "google_place
     )
 
 
-PERIOD_COLUMNS = PERIOD_TIME_COLUMNS
 
 
 def detail(etab: DataFrame, options: DataFrame, ids: DataFrame | None = None) -> DataFrame:

@@ -1,7 +1,5 @@
 """Sketch accuracy, identity clusters, change history and audits."""
 
-import datetime as dt
-
 from brute import read, review_elements
 from helpers import duck
 
@@ -157,4 +155,3 @@ def test_daily_loads_equal_one_pass(spark, sf0001):
     numbered, _ = loading.assign_ids(places, "id_etab", 0, ["crawl_date", "google_place_id"])
     one_pass = {(r.google_place_id, r.nom, r.description, r.id_etab) for r in numbered.collect()}
     assert looped == one_pass
-    assert dt.date(2000, 1, 1) < days[0]

@@ -6,7 +6,6 @@ import os
 import tempfile
 
 from helpers import rows_of
-from pyspark.sql import functions as F
 
 from placeyard import schemas
 from placeyard.session import scratch_path
@@ -116,4 +115,3 @@ def test_ensure_tables_describes_five_tables(spark, sf0001):
         "tombstone": 2,
     }
     assert sorted(by_table["etab"])[0] == (1, "id_etab")
-    assert F is not None
