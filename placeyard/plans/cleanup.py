@@ -70,7 +70,7 @@ def default_options(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_missing_values(spark: SparkSession, root: str) -> DataFrame:
     """Run the clean-up job on a freshly loaded store and return the place ratings after it."""
-    store = loaded_store(spark, root, "cleanup", children=("options",))
+    store = loaded_store(spark, root, "cleanup", children=("options",), ensure=False)
     run_cleanup(store)
     return store.read("etab").select("google_place_id", "rating")
 

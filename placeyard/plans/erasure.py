@@ -79,15 +79,15 @@ def run_erasures(store: TableStore, requests: DataFrame, secret: str) -> DataFra
     keyed = privacy.request_keys(requests, secret).checkpoint(eager=True)
     reviews = store.read("reviews")
     outcomes = privacy.erasure_outcomes(keyed, reviews, place_col="id_etab").checkpoint(eager=True)
-    tombstones = privacy.upsert_tombstones(store.read("tombstone"), keyed).checkpoint(eager=True)
-    store.replace({"tombstone": tombstones})
+    # Next states go to new folders while the current ones are read, so no copy is needed.
+    store.replace({"tombstone": privacy.upsert_tombstones(store.read_or_empty("tombstone"), keyed)})
     store.replace({"reviews": privacy.erase_reviews(store.read("reviews"), keyed)})
     return outcomes
 
 
 def process_erasures(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Erase requested reviews from a freshly loaded store; answer each request."""
-    store = loaded_store(spark, root, "erasure", secret=secret, children=("reviews",))
+    store = loaded_store(spark, root, "erasure", secret=secret, children=("reviews",), ensure=False)
     outcomes = run_erasures(store, inputs.read_erase_requests(spark, root), review_key_secret(spark, secret))
     ids = store.read("etab").select("id_etab", "google_place_id")
     return outcomes.join(ids, "id_etab", "left").select("request_id", "status", "google_place_id")
@@ -104,7 +104,7 @@ def refresh_embeddings(store: TableStore, place_ids: DataFrame) -> DataFrame:
 def refresh_place_embeddings(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Erase the requested reviews from a freshly loaded store, then recompute the vector of
     every place that lost a review."""
-    store = loaded_store(spark, root, "embeddings", secret=secret, children=("reviews",))
+    store = loaded_store(spark, root, "embeddings", secret=secret, children=("reviews",), ensure=False)
     store.schemas["place_embedding"] = embedding.EMBEDDING
     outcomes = run_erasures(store, inputs.read_erase_requests(spark, root), review_key_secret(spark, secret))
     affected = outcomes.where(F.col("status") == "done").select("id_etab").distinct()
