@@ -22,7 +22,12 @@ def rows_not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> Data
 
 
 def resolve_place_id(rows: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Swap ``google_place_id`` for the stored ``id_etab``; rows without a stored parent drop."""
+    """Swap ``google_place_id`` for the stored ``id_etab``; rows without a stored parent drop.
+
+    The id map has one row per place. A busy place's many child rows make one join key hot;
+    adaptive execution either broadcasts the id map (when its measured size allows) or splits
+    the skewed partition of the child side, so no single task takes the hot place alone.
+    """
     return rows.join(id_map.select("google_place_id", "id_etab"), "google_place_id", "inner")
 
 
