@@ -103,12 +103,13 @@ def land_listings_json(spark: SparkSession, root: str, raw_root: str | None = No
 
 def skip_landed_today(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 6, 15)) -> DataFrame:
     """Listings arriving after noon on ``day`` whose file key was not landed that morning."""
-    cutoff = dt.datetime.combine(day, NOON)
+    # Landing times are wall-clock values; the cutoff is built the same way, with no zone.
+    cutoff = F.to_timestamp_ntz(F.lit(dt.datetime.combine(day, NOON).isoformat(sep=" ")))
     listings = inputs.read_listings(spark, root).where(F.col("crawl_date") == F.lit(day))
-    incoming = listings.where(F.col("landed_at") > F.lit(cutoff))
+    incoming = listings.where(F.col("landed_at") > cutoff)
     landed = (
         _sourced(spark, root)
-        .where((F.col("crawl_date") == F.lit(day)) & (F.col("landed_at") <= F.lit(cutoff)))
+        .where((F.col("crawl_date") == F.lit(day)) & (F.col("landed_at") <= cutoff))
         .where(F.col("source") == schemas.SOURCE_LISTINGS)
         .select("file_id")
         .distinct()

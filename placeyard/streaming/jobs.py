@@ -33,7 +33,15 @@ _PLACE_ROW = T.StructType(
 
 
 def _micros(c):
-    return F.unix_micros(F.col(c).cast("timestamp"))
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session zone."""
+    ts = F.col(c)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    of_day = (
+        F.hour(ts).cast("long") * 3_600_000_000
+        + F.minute(ts).cast("long") * 60_000_000
+        + F.second(ts).cast("long") * 1_000_000
+    )
+    return days * 86_400_000_000 + of_day + F.date_format(ts, "SSSSSS").cast("long")
 
 
 def first_landed(docs: DataFrame, listings: DataFrame) -> DataFrame:
