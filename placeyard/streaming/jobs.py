@@ -94,29 +94,75 @@ _DECISION = T.StructType(
 )
 
 
+_START = T.StructType(
+    [
+        T.StructField("budget_key", T.StringType()),
+        T.StructField("period_start", T.TimestampNTZType()),
+    ]
+)
+_ANCHOR = T.StructType(
+    [
+        T.StructField("budget_key", T.StringType()),
+        T.StructField("anchor", T.TimestampNTZType()),
+    ]
+)
+
+
+def current_starts(starts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Period starts still in force: those no later batch re-decided (anchor at or before them)."""
+    later = anchors.withColumnRenamed("batch_id", "_later")
+    superseded = starts.join(later, "budget_key").where(
+        (F.col("_later") > F.col("batch_id")) & (F.col("anchor") <= F.col("period_start"))
+    )
+    return starts.join(superseded.select("budget_key", "period_start", "batch_id"), ["budget_key", "period_start", "batch_id"], "left_anti")
+
+
 def stream_admit_requests(spark: SparkSession, root: str, sink: str | None = None, cap: int = 4000, window_days: int = 30) -> DataFrame:
     """Apply the request budget to the request log read as a stream.
 
-    Each batch adds its new request ids to a log, then re-decides the keys it touched over
-    their whole history, since a late line can move a period start. The current decision of
-    a key is the one from the latest batch that touched it.
+    Each batch adds its new request ids to a log. A period start earlier than a key's earliest
+    new request cannot change, so the batch re-decides each touched key only from its anchor,
+    the latest start in force before that request (from the key's first request when there
+    is none), and records the new starts and the anchor. A request's decision is the one from
+    the latest batch that re-decided it; late lines are therefore placed by their time.
     """
     base = sink or scratch_path(spark, "stream-budget")
-    log, decisions, checkpoint = f"{base}/log", f"{base}/decisions", f"{base}/_checkpoint"
+    log, decisions = f"{base}/log", f"{base}/decisions"
+    starts_path, anchors_path, checkpoint = f"{base}/starts", f"{base}/anchors", f"{base}/_checkpoint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         seen = read_batches(spark, log, _REQUEST, before=batch_id).select("request_id")
         fresh = budget.unique_requests(batch.select(*[f.name for f in _REQUEST.fields])).join(seen, "request_id", "left_anti")
         write_batch(fresh, log, batch_id)
-        touched = read_batches(spark, log, _REQUEST).where(F.col("batch_id") == batch_id).select("budget_key").distinct()
-        history = read_batches(spark, log, _REQUEST, before=batch_id + 1).drop("batch_id").join(touched, "budget_key", "left_semi")
-        decided = budget.admit(history, cap, window_days).select(*[f.name for f in _DECISION.fields])
+        earliest = (
+            read_batches(spark, log, _REQUEST).where(F.col("batch_id") == batch_id).groupBy("budget_key").agg(F.min("ts").alias("_new"))
+        )
+        in_force = current_starts(
+            read_batches(spark, starts_path, _START, before=batch_id), read_batches(spark, anchors_path, _ANCHOR, before=batch_id)
+        )
+        anchors = (
+            earliest.join(in_force, "budget_key", "left")
+            .groupBy("budget_key")
+            .agg(F.max(F.when(F.col("period_start") < F.col("_new"), F.col("period_start"))).alias("anchor"))
+            .checkpoint(eager=True)
+        )
+        history = (
+            read_batches(spark, log, _REQUEST, before=batch_id + 1)
+            .drop("batch_id")
+            .join(anchors, "budget_key")
+            .where(F.col("anchor").isNull() | (F.col("ts") >= F.col("anchor")))
+            .drop("anchor")
+        )
+        decided = budget.admit(history, cap, window_days).select(*[f.name for f in _DECISION.fields]).checkpoint(eager=True)
         write_batch(decided, decisions, batch_id)
+        write_batch(decided.select("budget_key", "period_start").distinct(), starts_path, batch_id)
+        effective = decided.groupBy("budget_key").agg(F.min("period_start").alias("anchor"))
+        write_batch(effective, anchors_path, batch_id)
 
     run_available(file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST), process, checkpoint)
     decided = read_batches(spark, decisions, _DECISION)
-    latest = decided.groupBy("budget_key").agg(F.max("batch_id").alias("batch_id"))
-    return decided.join(latest, ["budget_key", "batch_id"]).select(*[f.name for f in _DECISION.fields])
+    latest = latest_per_key(decided, ["request_id"], ["batch_id"], [f.name for f in _DECISION.fields if f.name != "request_id"])
+    return latest.select(*[f.name for f in _DECISION.fields])
 
 
 _ERASURE = T.StructType(

@@ -51,6 +51,6 @@ def test_stream_load_is_independent_of_batches(spark, odd):
 
 def test_stream_budget_equals_batch_with_late_lines(spark, odd):
     # Cutting the log by request id leaves late lines in later files than requests they precede.
-    split = _split_copy(odd, "api_requests", "request_id", 3)
+    split = _split_copy(odd, "api_requests", "request_id", 5)
     streamed = rows_of(streaming.stream_admit_requests(spark, split))
     assert streamed == rows_of(budget.admit_requests(spark, odd))
