@@ -131,9 +131,7 @@ def stream_admit_requests(spark: SparkSession, root: str, sink: str | None = Non
     starts_path, anchors_path, checkpoint = f"{base}/starts", f"{base}/anchors", f"{base}/_checkpoint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, log, _REQUEST, before=batch_id).select("request_id")
-        fresh = budget.unique_requests(batch.select(*[f.name for f in _REQUEST.fields])).join(seen, "request_id", "left_anti")
-        write_batch(fresh, log, batch_id)
+        write_batch(batch.select(*[f.name for f in _REQUEST.fields]), log, batch_id)
         earliest = (
             read_batches(spark, log, _REQUEST).where(F.col("batch_id") == batch_id).groupBy("budget_key").agg(F.min("ts").alias("_new"))
         )
@@ -159,7 +157,10 @@ def stream_admit_requests(spark: SparkSession, root: str, sink: str | None = Non
         effective = decided.groupBy("budget_key").agg(F.min("period_start").alias("anchor"))
         write_batch(effective, anchors_path, batch_id)
 
-    run_available(file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST), process, checkpoint)
+    # Repeated log lines are dropped by the stream's own de-duplication state, kept in the
+    # checkpoint; no watermark, since a late line must still count.
+    requests = file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST).dropDuplicates(["request_id"])
+    run_available(requests, process, checkpoint)
     decided = read_batches(spark, decisions, _DECISION)
     latest = latest_per_key(decided, ["request_id"], ["batch_id"], [f.name for f in _DECISION.fields if f.name != "request_id"])
     return latest.select(*[f.name for f in _DECISION.fields])
@@ -237,12 +238,11 @@ def stream_request_counts(spark: SparkSession, root: str, sink: str | None = Non
     log, checkpoint = f"{base}/log", f"{base}/_checkpoint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, log, _HOURLY, before=batch_id).select("request_id")
-        fresh = budget.unique_requests(batch).join(seen, "request_id", "left_anti")
-        hourly = fresh.select("request_id", "budget_key", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"), "kind")
+        hourly = batch.select("request_id", "budget_key", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"), "kind")
         write_batch(hourly, log, batch_id)
 
-    run_available(file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST), process, checkpoint)
+    requests = file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST).dropDuplicates(["request_id"])
+    run_available(requests, process, checkpoint)
     return read_batches(spark, log, _HOURLY).groupBy("budget_key", "hour", "kind").agg(F.count(F.lit(1)).alias("n"))
 
 
