@@ -9,6 +9,7 @@ from the file path.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,11 +30,9 @@ def scan_landed_json(spark: SparkSession, source_root: str, schema: T.StructType
 
     A source folder that does not exist reads as an empty relation; other errors propagate.
     """
-    from pyspark.errors import AnalysisException
-
     try:
         df = spark.read.schema(_fields_without_day(schema)).json(source_root)
-        df = df.withColumn("crawl_date", F.col("crawl_date"))
+        df = df.withColumn("crawl_date", F.col("crawl_date").cast("date"))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
@@ -103,7 +102,10 @@ def land_json(rows: DataFrame, source_root: str, order: list[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     batch = latest_per_key(rows, ["file_id", "crawl_date"], order)
-    pending = batch.join(landed_keys(spark, source_root), ["crawl_date", "file_id"], "left_anti")
+    # Only the day folders this batch lands into are read (crawl_date is a partition column).
+    days = batch.select("crawl_date").distinct()
+    landed = landed_keys(spark, source_root).join(days, "crawl_date", "left_semi")
+    pending = batch.join(landed, ["crawl_date", "file_id"], "left_anti")
     pending = pending.checkpoint(eager=True)
     # No shuffle by day: a busy day would land in one task. Each task writes one file per day
     # it holds instead.
