@@ -92,13 +92,19 @@ def test_file_ids_and_duplicates(spark, odd):
 
 
 def test_clean_listing_fields(spark, odd):
-    got = acquisition.clean_listing_fields(spark, odd).collect()
-    raw = read(odd, "dir_listings")
-    assert len(got) == len(raw)
-    for r in got:
-        assert r.nom is None or r.nom == r.nom.strip()
-        assert r.adresse is None or ("Voir le plan" not in r.adresse and r.adresse == r.adresse.strip())
-        assert r.tel is None or (len(r.tel) > 0 and all(t and t == t.strip() for t in r.tel))
+    def strip(v):
+        return None if v is None else v.strip()
+
+    expected = []
+    for r in read(odd, "dir_listings").itertuples(index=False):
+        phones = None if r.tel is None else [p.strip() for p in r.tel if p is not None and p.strip()]
+        adresse = None if r.adresse is None else r.adresse.split("Voir le plan")[0].strip()
+        expected.append((r.file_id, r.crawl_date, strip(r.nom), adresse, tuple(phones) if phones else None, strip(r.description)))
+    got = [
+        (r.file_id, r.crawl_date, r.nom, r.adresse, tuple(r.tel) if r.tel else None, r.description)
+        for r in acquisition.clean_listing_fields(spark, odd).collect()
+    ]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
 def test_acquire_and_match_lands_every_listing(spark, odd):
