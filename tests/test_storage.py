@@ -115,3 +115,27 @@ def test_ensure_tables_describes_five_tables(spark, sf0001):
         "tombstone": 2,
     }
     assert sorted(by_table["etab"])[0] == (1, "id_etab")
+
+
+def test_load_from_json_zone_equals_load_from_parquet(spark, sf0001):
+    from placeyard.plans import loading
+    from placeyard.sources import inputs
+
+    docs, listings = inputs.read_documents(spark, sf0001), inputs.read_listings(spark, sf0001)
+    zone = scratch_path(spark, "test-zone")
+    raw_zone.land_json(docs, f"{zone}/{schemas.SOURCE_DOCUMENTS}", ["landed_at", "name"])
+    raw_zone.land_json(listings, f"{zone}/{schemas.SOURCE_LISTINGS}", ["landed_at", "nom"])
+    landed_docs = raw_zone.scan_landed_documents(spark, f"{zone}/{schemas.SOURCE_DOCUMENTS}")
+    landed_listings = raw_zone.scan_landed_listings(spark, f"{zone}/{schemas.SOURCE_LISTINGS}")
+    empty = spark.createDataFrame([], schemas.TOMBSTONE)
+    from_json = loading.new_store(spark, "test-from-json")
+    from_parquet = loading.new_store(spark, "test-from-parquet")
+    # The landing keeps one record per key and day; apply the same rule to the Parquet tables.
+    from placeyard.operators.dedup import latest_per_key
+
+    docs_per_day = latest_per_key(docs, ["file_id", "crawl_date"], ["landed_at", "name"]).select(*docs.columns)
+    listings_per_day = latest_per_key(listings, ["file_id", "crawl_date"], ["landed_at", "nom"]).select(*listings.columns)
+    loading.run_load(from_json, landed_docs, landed_listings, "k", tombstones=empty)
+    loading.run_load(from_parquet, docs_per_day, listings_per_day, "k", tombstones=empty)
+    for table in ["etab", "options", "reviews", "opening_period"]:
+        assert rows_of(from_json.read(table)) == rows_of(from_parquet.read(table)), table
