@@ -7,6 +7,7 @@ column pruning reaches the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,11 +20,20 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one landed input table, optionally under a declared schema."""
+    """Read one landed input table, optionally under a declared schema.
+
+    With a declared schema, an absent table reads as empty (nothing was landed yet); any other
+    read error propagates.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    try:
+        return reader.parquet(table_path(root, name))
+    except AnalysisException as exc:
+        if schema is None or "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -139,3 +139,18 @@ def test_load_from_json_zone_equals_load_from_parquet(spark, sf0001):
     loading.run_load(from_parquet, docs_per_day, listings_per_day, "k", tombstones=empty)
     for table in ["etab", "options", "reviews", "opening_period"]:
         assert rows_of(from_json.read(table)) == rows_of(from_parquet.read(table)), table
+
+
+def test_places_load_without_any_listings(spark, sf0001):
+    import shutil
+
+    from placeyard.plans import loading, raw
+
+    folder = tempfile.mkdtemp(prefix="run-nolistings-", dir="/tmp")
+    for name in ["place_docs", "tombstones"]:
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    assert raw.scan_listings(spark, folder).count() == 0
+    places = loading.load_places(spark, folder).collect()
+    assert places and all(r.description is None for r in places)
+    report = {r.metric: r.n for r in loading.incremental_load(spark, folder).collect()}
+    assert report["places_inserted"] == len(places)
