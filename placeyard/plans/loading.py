@@ -142,6 +142,8 @@ def run_load(
         tombstones = store.read_or_empty("tombstone")
     report = dict.fromkeys(REPORT_METRICS, 0)
     n_read, n_rejected = _document_counts(docs)
+    if n_read == 0:
+        return report
     report["documents_read"], report["rejected"] = n_read, n_rejected
 
     if n_read > n_rejected:

@@ -63,7 +63,7 @@ def test_empty_input_writes_nothing(spark, sf0001):
 
     docs = inputs.read_documents(spark, sf0001).limit(0)
     store = loading.new_store(spark, "test-empty")
-    report = loading.run_load(store, docs, inputs.read_listings(spark, sf0001), "k", tombstones=docs.sparkSession.createDataFrame([], schemas.TOMBSTONE))
+    report = loading.run_load(store, docs, inputs.read_listings(spark, sf0001), "k", tombstones=inputs.read_tombstones(spark, sf0001))
     assert all(v == 0 for v in report.values())
     assert not store.exists("etab")
     assert store.read_or_empty("etab").count() == 0
