@@ -87,6 +87,23 @@ def scan_legacy_json(spark: SparkSession, root: str, fields: T.StructType) -> Da
     )
 
 
+def list_legacy_files(spark: SparkSession, root: str) -> DataFrame:
+    """Source, crawl day and file key of every file in the one-document-per-file layout.
+
+    Only file paths are read: the binary-file source skips file contents that are not
+    selected. Each (source, day, key) appears once, with how many files carry it.
+    """
+    paths = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .load(root)
+        .select("path")
+    )
+    keys = source_file_key(paths)
+    return keys.groupBy("source", "crawl_date", "file_id").agg(F.count(F.lit(1)).alias("n_files"))
+
+
 def landed_keys(spark: SparkSession, source_root: str) -> DataFrame:
     """Distinct (crawl_date, file_id) already present under a source folder."""
     landed = scan_landed_json(spark, source_root, schemas.LANDING_FIELDS)

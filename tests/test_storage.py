@@ -79,6 +79,9 @@ def test_one_document_per_file_layout(spark):
     assert got["cut"][1] is None
     keys = raw_zone.source_file_key(spark.createDataFrame([("raw/API_google/2025-02-03/le_json_bar.json",)], "path string"))
     assert keys.first().file_id == "le_json_bar"
+    listed = {tuple(r) for r in raw_zone.list_legacy_files(spark, os.path.join(folder, "raw")).collect()}
+    day = dt.date(2025, 2, 3)
+    assert listed == {("API_google", day, "le_json_bar", 1), ("API_google", day, "cafe", 1), ("API_google", day, "cut", 1)}
 
 
 def test_streams_restart_without_repeats(spark, odd):
