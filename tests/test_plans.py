@@ -64,3 +64,23 @@ def test_no_python_evaluation(spark, sf0001, query):
 def test_budget_keeps_first_requests_with_a_partial_limit(spark, sf0001):
     text = plan_of(budget.admit_requests(spark, sf0001))
     assert "WindowGroupLimit" in text
+
+
+def test_latest_per_key_reduces_a_hot_key_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from placeyard.operators.dedup import latest_per_key
+
+    # One made-up key holds a third of the rows.
+    rows = spark.range(0, 30000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("key"),
+        F.col("id").alias("version"),
+        (F.col("id") * 2).alias("value"),
+    )
+    latest = latest_per_key(rows, ["key"], ["version"])
+    text = plan_of(latest)
+    assert "partial_max" in text
+    assert text.index("partial_max") > text.index("Exchange")
+    hot = latest.where(F.col("key") == "hot").first()
+    assert (hot.version, hot.value) == (29997, 59994)
+    assert latest.count() == 1 + 20000
