@@ -24,7 +24,7 @@ def sequential(rows, cap, window):
     return out
 
 
-def test_fixture_periods(spark):
+def test_periods_restart_after_window_and_cap(spark):
     base = dt.datetime(2025, 1, 1, 9)
     days = [0, 1, 2, 30, 31, 60, 61, 62]
     rows = [(i, "k", base + dt.timedelta(days=d), "search") for i, d in enumerate(days)]

@@ -23,7 +23,7 @@ Page 1 / 3</span>
 <li class="bi"><h3>Outside</h3><a class="bi-address">3 rue Loin</a></li>"""
 
 
-def test_fixture_page(spark):
+def test_sample_page_cards_and_count(spark):
     assert html.page_count(PAGE) == 3
     assert html.page_count("<html>blocked</html>") == 1
     assert html.page_count('<span id="SEL-compteur">12 résultats\nPage</span>') == 1
