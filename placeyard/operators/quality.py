@@ -90,3 +90,18 @@ def cascade_delete(tables: dict[str, DataFrame], place_ids: DataFrame) -> dict[s
         name: tables[name].join(doomed, "id_etab", "left_anti")
         for name in ["etab", "options", "reviews", "opening_period"]
     }
+
+
+def shared_phones(places: DataFrame) -> DataFrame:
+    """One row per place whose phone digits another place also has, with the group size.
+
+    Groups are counted, never collected, so a number shared by many places stays one
+    aggregate row before it is joined back.
+    """
+    from placeyard.functions.text import digits_only
+
+    phones = places.select(
+        "google_place_id", "nom", digits_only(F.col("internationalPhoneNumber")).alias("digits")
+    ).where(F.length("digits") > 0)
+    shared = phones.groupBy("digits").agg(F.count(F.lit(1)).alias("n_places")).where(F.col("n_places") > 1)
+    return phones.join(shared, "digits").select("digits", "google_place_id", "nom", "n_places")

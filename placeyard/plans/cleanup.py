@@ -113,6 +113,16 @@ def cascade_delete_places(spark: SparkSession, root: str) -> DataFrame:
     return run_cascade_delete(store, closed)
 
 
+def shared_phone_places(spark: SparkSession, root: str) -> DataFrame:
+    """Places of the loaded table whose phone has the same digits as another place's.
+
+    A sign of one business stored under several external ids, or of a shared switchboard
+    number.
+    """
+    places = loading.build_places(inputs.read_documents(spark, root), inputs.read_listings(spark, root))
+    return quality.shared_phones(places)
+
+
 def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create the missing stored tables of a store that already holds places; describe all five."""
     store = loaded_store(spark, root, "ensure", stop_after="places", ensure=False)
@@ -140,6 +150,15 @@ SELECT google_place_id,
 FROM ({loading.LATEST_PLACES_SQL})
 """
 
+# Places whose phone digits are shared with another place.
+SHARED_PHONES_SQL = f"""
+WITH p AS (SELECT google_place_id, nom,
+                  coalesce(regexp_replace(internationalPhoneNumber, '\\P{{Nd}}', '', 'g'), '') AS digits
+           FROM ({loading.LATEST_PLACES_SQL}))
+SELECT digits, google_place_id, nom, count(*) OVER (PARTITION BY digits) AS n_places
+FROM p WHERE digits <> '' QUALIFY n_places > 1
+"""
+
 # Options rows with null flags set to false.
 DEFAULT_OPTIONS_SQL = f"""
 SELECT google_place_id,

@@ -56,3 +56,18 @@ def test_stored_place_is_never_refreshed_but_new_reviews_load(spark):
     place = store.read("etab").collect()
     assert len(place) == 1 and place[0].rating == 4.0 and place[0].start_price == 10.0
     assert store.read("reviews").count() == 2
+
+
+def test_shared_phones(spark):
+    rows = [
+        ("places/1", "Chez A", "+33 1 99 00 12 34"),
+        ("places/2", "Chez A bis", "+33 1 99 00 12 34"),
+        ("places/3", "Chez A ter", "+33 (1) 99-00-12-34"),
+        ("places/4", "Seul", "+33 5 00 00 00 00"),
+        ("places/5", "Sans", None),
+        ("places/6", "Vide", "n/a"),
+        ("places/7", "Vide aussi", "n/a"),
+    ]
+    places = spark.createDataFrame(rows, "google_place_id string, nom string, internationalPhoneNumber string")
+    got = sorted((r.google_place_id, r.digits, r.n_places) for r in quality.shared_phones(places).collect())
+    assert got == [("places/1", "33199001234", 3), ("places/2", "33199001234", 3), ("places/3", "33199001234", 3)]
