@@ -62,7 +62,7 @@ def phone_matches(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 def name_match(nom: Column, doc_name: Column) -> Column:
     a, b = normalize_names(nom), normalize_names(doc_name)
-    return (F.length(a) > 0) & (F.length(b) > 0) & (F.instr(b, a).__gt__(0) | F.instr(a, b).__gt__(0))
+    return (F.length(a) > 0) & (F.length(b) > 0) & ((F.instr(b, a) > 0) | (F.instr(a, b) > 0))
 
 
 def matched_by(phone_hit: Column, nom: Column, doc_name: Column, otherwise: str | None) -> Column:

@@ -71,3 +71,27 @@ def test_shared_phones(spark):
     places = spark.createDataFrame(rows, "google_place_id string, nom string, internationalPhoneNumber string")
     got = sorted((r.google_place_id, r.digits, r.n_places) for r in quality.shared_phones(places).collect())
     assert got == [("places/1", "33199001234", 3), ("places/2", "33199001234", 3), ("places/3", "33199001234", 3)]
+
+
+def test_matching_cases(spark):
+    from pyspark.sql import functions as F
+
+    from placeyard.operators import matching
+
+    # Made-up listing and candidate pairs.
+    pairs = [
+        (1, "Alpha", ["00", "+33 1 99 00 12 34"], "Beta", "+33199001234", "phone"),
+        (2, "Alpha", ["01 99 00 12 34"], "Beta", "+33 1 99 00 12 34", None),
+        (3, "Bistrot", None, "Le Bistrot!", None, "name"),
+        (4, "Café Bleu", None, "Cafe Bleu", None, None),
+        (5, "!!!", None, "Beta", None, None),
+        (6, "Alpha", ["n/a"], "Beta", "n/a", None),
+    ]
+    df = spark.createDataFrame(
+        [p[:5] for p in pairs], "id int, nom string, tel array<string>, doc_name string, doc_phone string"
+    )
+    hits = matching.phone_matches(df, ["id"])
+    decided = df.join(hits, "id", "left").select(
+        "id", matching.matched_by(F.col("_phone_hit"), F.col("nom"), F.col("doc_name"), None).alias("m")
+    )
+    assert {r.id: r.m for r in decided.collect()} == {p[0]: p[5] for p in pairs}
