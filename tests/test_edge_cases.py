@@ -95,3 +95,17 @@ def test_matching_cases(spark):
         "id", matching.matched_by(F.col("_phone_hit"), F.col("nom"), F.col("doc_name"), None).alias("m")
     )
     assert {r.id: r.m for r in decided.collect()} == {p[0]: p[5] for p in pairs}
+
+
+def test_place_pages_cover_every_place_once(spark, odd):
+    from placeyard.operators import reads as read_ops
+
+    places = loading.load_places(spark, odd).checkpoint(eager=True)
+    total = places.count()
+    seen = []
+    for skip in range(0, total + 150, 150):
+        page = [r.id_etab for r in read_ops.page(places, skip, 150).collect()]
+        assert page == sorted(page)
+        seen.extend(page)
+    assert len(seen) == total == len(set(seen))
+    assert read_ops.page(places, total, 150).count() == 0
