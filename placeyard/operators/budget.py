@@ -12,9 +12,9 @@ Plan, chosen so that a key holding a large share of all requests never lands in
    time span over the window), not the data volume.
 2. Requests are assigned to periods by an equi-join on (key, day) against the period table
    expanded to the days it covers, so no request is paired with more than two periods.
-3. The first ``cap`` requests of each period are kept by ``row_number() <= cap``, which Spark
-   plans with a partial window group limit before the shuffle: each map task forwards at
-   most ``cap`` rows per period.
+3. Requests are counted by hour. Running counts give the hour in which a period reaches its
+   cap: all requests of earlier hours are admitted, none of later ones, and only the requests
+   of that one hour are ranked.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
-
+from placeyard.session import checkpoint_root
 
 # Row count up to which a one-row-per-key table is broadcast; above it Spark sort-merges.
 BROADCAST_ROWS = 1_000_000
@@ -47,6 +46,7 @@ def period_starts(requests: DataFrame, window_days: int, key: str = "budget_key"
     per key still advancing) are checkpointed, which cuts the lineage; a round never has
     more rows than the one before, so the first round's row count bounds every broadcast.
     """
+    checkpoint_root(requests.sparkSession)
     narrow = requests.select(key, ts).persist()
     current = narrow.groupBy(key).agg(F.min(ts).alias("period_start")).checkpoint(eager=True)
     n_current = current.count()
@@ -81,13 +81,9 @@ def period_days(starts: DataFrame, last_day: DataFrame, key: str = "budget_key")
 def admit(requests: DataFrame, cap: int = 4000, window_days: int = 30, key: str = "budget_key", ts: str = "ts") -> DataFrame:
     """Every unique request with its period start and whether it was admitted.
 
-    A request is admitted when its (ts, request_id) is at most its period's cutoff, the
-    ``cap``-th smallest of the period; cutoffs are one row per period.
+    A request is admitted when fewer than ``cap`` requests of its period have a smaller (ts, request_id).
     """
-    spark = requests.sparkSession
-    current = int(spark.conf.get(_LIMIT_CONF, "1000"))
-    if current < cap:
-        spark.conf.set(_LIMIT_CONF, str(cap))
+    checkpoint_root(requests.sparkSession)
     unique = unique_requests(requests).checkpoint(eager=True)
     starts = period_starts(unique, window_days, key, ts)
     last_day = unique.groupBy(key).agg(F.to_date(F.max(ts)).alias("last_day"))
@@ -98,13 +94,14 @@ def admit(requests: DataFrame, cap: int = 4000, window_days: int = 30, key: str
         .where((F.col(ts) >= F.col("period_start")) & (F.col("next_start").isNull() | (F.col(ts) < F.col("next_start"))))
         .drop("day", "next_start")
     )
-    order = Window.partitionBy(key, "period_start").orderBy(ts, "request_id")
-    cutoffs = (
-        placed.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= cap)
-        .groupBy(key, "period_start")
-        .agg(F.max(F.struct(ts, "request_id")).alias("_cutoff"))
-    )
-    return placed.join(cutoffs, [key, "period_start"]).withColumn(
-        "admitted", F.struct(ts, "request_id") <= F.col("_cutoff")
-    ).drop("_cutoff")
+    placed = placed.withColumn("_hour", F.date_trunc("hour", ts))
+    hour = [key, "period_start", "_hour"]
+    earlier = Window.partitionBy(key, "period_start").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(*hour).agg(F.count("*").alias("_n"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    counted = placed.join(counts, hour)
+    reached = (F.col("_before") < cap) & (F.col("_before") + F.col("_n") > cap)
+    rank = F.row_number().over(Window.partitionBy(*hour).orderBy(ts, "request_id"))
+    ranked = counted.where(reached).withColumn("admitted", F.col("_before") + rank <= cap)
+    clear = counted.where(~reached).withColumn("admitted", F.col("_before") < cap)
+    return clear.unionByName(ranked).drop("_hour", "_n", "_before")

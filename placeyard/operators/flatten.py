@@ -67,8 +67,13 @@ def option_rows(docs: DataFrame) -> DataFrame:
 
 
 def review_elements(docs: DataFrame) -> DataFrame:
-    """One row per review element with its array position; null or empty arrays give none."""
-    exploded = with_name(docs).select(
+    """One row per review element of a named document, with its array position; null or empty arrays give none."""
+    return all_review_elements(with_name(docs))
+
+
+def all_review_elements(docs: DataFrame) -> DataFrame:
+    """The same for every document; without a name the place id is null."""
+    exploded = docs.select(
         F.col("name").alias("google_place_id"), *DOCUMENT_ORDER, F.posexplode("reviews").alias("pos", "r")
     )
     return exploded.select(

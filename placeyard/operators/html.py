@@ -1,197 +1,107 @@
-"""Extraction of listing cards and page counts from saved directory result pages.
+"""Texts of listing cards and page counters in saved directory result pages.
 
-Spark has no HTML parser, so pages are parsed in Arrow batches with ``mapInPandas`` using
-Python's standard ``html.parser`` and a minimal element tree. Only page text flows through
-Python; everything before and after (choosing the latest fetch, file keys, joins) is Spark.
+Spark has no HTML parser, so Python's own reads each page where it is scanned and returns only
+the texts found; picking the latest fetch, cleaning and counting are Spark's work on those.
 
-Card rules: every ``li`` with class ``bi`` inside the first ``section`` with id
-``listResults``. A field is the text of all descendants of its element, entities decoded,
-stripped at both ends. The address is cut before the first map link. Cards without a name
-or address element are skipped; ``position`` is the card's 1-based order in the page.
+A card is an ``li`` of class ``bi`` inside the first ``section`` with id ``listResults``. A
+field is the text of all descendants of the first element that stands for it.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from placeyard.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-MAP_LINK = "Voir le plan"
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_DIGIT_RUN = re.compile(r"\d+")
+_CARD = "position int, nom string, adresse string, tel array<string>, description string"
+PAGE_TEXTS = f"area int, activity string, page int, fetched_at timestamp_ntz, cards array<struct<{_CARD}>>, counter string"
 
 
-class Element:
-    __slots__ = ("tag", "attrs", "children")
+class _PageTexts(HTMLParser):
+    """Collects texts while reading: each open element may hold a card or a list of text pieces to add to."""
 
-    def __init__(self, tag: str, attrs: dict):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list = []
-
-    def classes(self) -> list[str]:
-        return (self.attrs.get("class") or "").split()
-
-    def iter(self) -> Iterator["Element"]:
-        """Descendant elements in document order (self excluded)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Element)]))
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
-
-    def text(self) -> str:
-        """Concatenated text of all descendants, in document order."""
-        parts: list[str] = []
-        self._collect(parts)
-        return "".join(parts)
-
-    def _collect(self, parts: list[str]) -> None:
-        stack: list = [self]
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                parts.append(node)
-            else:
-                stack.extend(reversed(node.children))
-
-    def find(self, predicate) -> "Element | None":
-        return next((e for e in self.iter() if predicate(e)), None)
-
-    def find_all(self, predicate) -> list["Element"]:
-        return [e for e in self.iter() if predicate(e)]
-
-
-class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {})
-        self.stack = [self.root]
-
-    def handle_starttag(self, tag, attrs):
-        node = Element(tag, {k: (v or "") for k, v in attrs})
-        self.stack[-1].children.append(node)
+        self.open: list[tuple[str, set, object]] = []
+        self.cards: list[dict] = []
+        self.counter: list[str] | None = None
+        self.listed = False
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        named = dict(attrs)
+        marks, holds = {tag, *(f".{name}" for name in (named.get("class") or "").split())}, None
+        if tag == "section" and named.get("id") == "listResults" and not self.listed:
+            self.listed, marks = True, marks | {"results"}
+        elif tag == "span" and named.get("id") == "SEL-compteur" and self.counter is None:
+            holds = self.counter = []
+        elif {"li", ".bi"} <= marks and any("results" in outer for _, outer, _ in self.open):
+            holds = {"tel": []}
+            self.cards.append(holds)
+        else:
+            holds = self._field(marks)
         if tag not in _VOID:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self.stack[-1].children.append(Element(tag, {k: (v or "") for k, v in attrs}))
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-
-def parse(html: str) -> Element:
-    builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
-    return builder.root
-
-
-def _has_class(name: str):
-    return lambda e: name in e.classes()
-
-
-def extract_cards(html: str) -> list[tuple]:
-    """(position, nom, adresse, tel, description) of each usable card of a page."""
-    doc = parse(html)
-    section = doc.find(lambda e: e.tag == "section" and e.attrs.get("id") == "listResults")
-    if section is None:
-        return []
-    cards = []
-    for position, card in enumerate(section.find_all(lambda e: e.tag == "li" and "bi" in e.classes()), start=1):
-        name_el = card.find(lambda e: e.tag == "h3")
-        addr_el = card.find(_has_class("bi-address"))
-        if name_el is None or addr_el is None:
-            continue
-        nom = name_el.text().strip()
-        adresse = addr_el.text().strip().split(MAP_LINK)[0].strip()
-        spans, seen = [], set()
-        for box in card.find_all(_has_class("number-contact")):
-            for span in box.find_all(lambda e: e.tag == "span"):
-                if id(span) not in seen:
-                    seen.add(id(span))
-                    spans.append(span)
-        phones = [p for p in (s.text().strip() for s in spans) if p]
-        desc_el = card.find(_has_class("bi-description"))
-        description = desc_el.text().strip() if desc_el is not None else None
-        cards.append((position, nom, adresse, phones or None, description))
-    return cards
-
-
-def page_count(html: str) -> int:
-    """Last integer on the last line of the stripped counter text; 1 when absent."""
-    doc = parse(html)
-    counter = doc.find(lambda e: e.tag == "span" and e.attrs.get("id") == "SEL-compteur")
-    if counter is None:
-        return 1
-    last_line = counter.text().strip().split("\n")[-1]
-    runs = _DIGIT_RUN.findall(last_line)
-    return int(runs[-1]) if runs else 1
-
-
-CARD_SCHEMA = T.StructType(
-    [
-        T.StructField("area", T.IntegerType()),
-        T.StructField("activity", T.StringType()),
-        T.StructField("page", T.IntegerType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("nom", T.StringType()),
-        T.StructField("adresse", T.StringType()),
-        T.StructField("tel", T.ArrayType(T.StringType())),
-        T.StructField("description", T.StringType()),
-    ]
-)
-
-COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("area", T.IntegerType()),
-        T.StructField("activity", T.StringType()),
-        T.StructField("n_pages", T.IntegerType()),
+            self.open.append((tag, marks, holds))
+
+    def _field(self, marks: set) -> list[str] | None:
+        """The text pieces of a card's field that begins here, shared by all cards it is the first such field of."""
+        pieces: list[str] = []
+        in_phones = False
+        for _, outer, card in reversed(self.open):
+            in_phones |= ".number-contact" in outer
+            if isinstance(card, dict):
+                if "span" in marks and in_phones:
+                    card["tel"].append(pieces)
+                for field, mark in (("nom", "h3"), ("adresse", ".bi-address"), ("description", ".bi-description")):
+                    if mark in marks:
+                        card.setdefault(field, pieces)
+        return pieces
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _VOID:
+            self.open.pop()
+
+    def handle_endtag(self, tag: str) -> None:
+        depth = next((i for i in reversed(range(len(self.open))) if self.open[i][0] == tag), None)
+        if depth is not None:
+            del self.open[depth:]
+
+    def handle_data(self, data: str) -> None:
+        for _, _, pieces in self.open:
+            if isinstance(pieces, list):
+                pieces.append(data)
+
+
+def page_texts(html: str | None) -> tuple[list[dict], str | None]:
+    """(cards, counter text) of one page. A page that can't be parsed has no cards and no counter."""
+    page = _PageTexts()
+    try:
+        page.feed(html or "")
+        page.close()
+    except AssertionError:  # what html.parser raises for malformed declarations
+        return [], None
+    text = lambda pieces: None if pieces is None else "".join(pieces)
+    cards = [
+        {"position": i, "tel": [text(phone) for phone in card["tel"]]}
+        | {field: text(card.get(field)) for field in ("nom", "adresse", "description")}
+        for i, card in enumerate(page.cards, start=1)
     ]
-)
-
-
-def _cards_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in CARD_SCHEMA.fields]
-    for batch in batches:
-        rows = []
-        for area, activity, page, html in zip(batch["area"], batch["activity"], batch["page"], batch["html"]):
-            for position, nom, adresse, tel, description in extract_cards(html):
-                rows.append((area, activity, page, position, nom, adresse, tel, description))
-        yield pd.DataFrame(rows, columns=columns)
-
-
-def _counts_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame(
-            {
-                "area": batch["area"],
-                "activity": batch["activity"],
-                "n_pages": [page_count(h) for h in batch["html"]],
-            }
-        )
+    return cards, text(page.counter)
 
 
-def cards(pages: DataFrame) -> DataFrame:
-    """One row per usable listing card of each page (area, activity, page, html)."""
-    return pages.select("area", "activity", "page", "html").mapInPandas(_cards_of_batches, CARD_SCHEMA)
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Each page (area, activity, page, fetched_at, html) with the texts of its cards and counter instead of its html."""
 
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [page_texts(html) for html in batch["html"]]
+            yield batch.drop(columns="html").assign(cards=[cards for cards, _ in found], counter=[text for _, text in found])
 
-def page_counts(pages: DataFrame) -> DataFrame:
-    """The page count read from each page's counter (area, activity, html)."""
-    return pages.select("area", "activity", "html").mapInPandas(_counts_of_batches, COUNT_SCHEMA)
+    return pages.select("area", "activity", "page", "fetched_at", "html").mapInPandas(parse, PAGE_TEXTS)

@@ -29,6 +29,12 @@ def first_candidates(hits: DataFrame) -> DataFrame:
     )
 
 
+def with_first_rank(hits: DataFrame) -> DataFrame:
+    """The first-ranked hit of each query's latest search; a search that lacks rank 1 leaves none."""
+    latest = hits.groupBy("query").agg(F.max("searched_at").alias("searched_at"))
+    return hits.where("rank = 1").join(latest, ["query", "searched_at"], "left_semi")
+
+
 def latest_documents(docs: DataFrame) -> DataFrame:
     """Per external id: name and phone of the latest crawl, then latest landing."""
     slim = docs.where(F.col("name").isNotNull()).select(

@@ -98,7 +98,7 @@ def review_stats(places: DataFrame, reviews: DataFrame, key: str = "google_place
         key,
         F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"),
         "mean_rating",
-        F.coalesce("with_text", F.lit(0)).alias("with_text"),
+        "with_text",
         "latest_publish",
     )
 

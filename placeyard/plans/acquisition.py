@@ -23,22 +23,36 @@ from placeyard.session import scratch_path
 from placeyard.sources import inputs, raw_zone
 
 PAGE_KEY = ["area", "activity", "page"]
+LANDING = ["file_id", "crawl_date", "landed_at"]
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Per (area, activity, page): the latest fetch."""
-    return latest_per_key(pages.select(*PAGE_KEY, "fetched_at", "html"), PAGE_KEY, ["fetched_at"], ["html"])
+    """Per (area, activity, page): the texts of the latest fetch."""
+    return latest_per_key(html.parsed_pages(pages), PAGE_KEY, ["fetched_at"], ["cards", "counter"])
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
     """Usable listing cards of the latest fetch of every page."""
-    return complete_listings(html.cards(latest_pages(pages)))
+    found = latest_pages(pages).select(*PAGE_KEY, F.explode("cards").alias("card")).select(*PAGE_KEY, "card.*")
+    return complete_listings(found).select(
+        *PAGE_KEY,
+        "position",
+        clean_name(F.col("nom")).alias("nom"),
+        clean_address(F.col("adresse")).alias("adresse"),
+        clean_phones(F.col("tel")).alias("tel"),
+        strip_white_space(F.col("description")).alias("description"),
+    )
 
 
 def page_counts(pages: DataFrame) -> DataFrame:
-    """Per (area, activity) having a page 1: the page count of its latest page-1 fetch."""
-    first = latest_pages(pages.where(F.col("page") == 1))
-    return html.page_counts(first)
+    """Per (area, activity) having a page 1: the page count of its latest page-1 fetch.
+
+    The count is the last number on the last line of the counter; 1 without one, or when it is
+    no integer of 32 bits.
+    """
+    last_line = F.element_at(F.split(strip_white_space(F.col("counter")), "\n"), -1)
+    number = F.try_element_at(F.regexp_extract_all(last_line, F.lit("([0-9]+)")), F.lit(-1)).try_cast("int")
+    return latest_pages(pages.where("page = 1")).select("area", "activity", F.coalesce(number, F.lit(1)).alias("n_pages"))
 
 
 def page_plan(scope: DataFrame, counts: DataFrame) -> DataFrame:
@@ -258,7 +272,7 @@ def acquire(
     listings = latest_per_key(
         keyed, ["file_id"], ["area", "page", "position"], ["nom", "adresse", "tel", "description"]
     )
-    found = matching.lookup(listings, hits, docs.select("name", "crawl_date", "landed_at", "displayName", "internationalPhoneNumber"))
+    found = matching.lookup(listings, matching.with_first_rank(hits), docs.select("name", "crawl_date", "landed_at", "displayName", "internationalPhoneNumber"))
     phone_hit = matching.phone_matches(found.select("file_id", "tel", "doc_phone"), ["file_id"])
     decided = found.join(phone_hit, "file_id", "left").withColumn(
         "matched_by", matching.matched_by(F.col("_phone_hit"), F.col("nom"), F.col("doc_name"), None)
@@ -279,7 +293,7 @@ def acquire(
     )
     raw_zone.land_json(landed_listings, f"{raw_root}/{schemas.SOURCE_LISTINGS}", ["landed_at", "nom"])
     matched_docs = result.where(F.col("place_id").isNotNull()).select("file_id", "place_id")
-    # Only documents of matched places are carried through the de-duplication.
+    # Whole documents land, undeclared fields included. Only those of matched places are carried through the de-duplication.
     wanted = matched_docs.select(F.concat(F.lit(matching.PLACE_PREFIX), F.col("place_id")).alias("name"))
     doc_rows = latest_per_key(
         docs.join(wanted.distinct(), "name", "left_semi"),
@@ -290,7 +304,7 @@ def acquire(
     landed_docs = matched_docs.join(
         doc_rows.drop("file_id", "crawl_date", "landed_at"),
         F.concat(F.lit(matching.PLACE_PREFIX), matched_docs["place_id"]) == doc_rows["name"],
-    ).select("file_id", F.lit(day).alias("crawl_date"), stamp.alias("landed_at"), *[f.name for f in schemas.DOCUMENT_FIELDS.fields])
+    ).select("file_id", F.lit(day).alias("crawl_date"), stamp.alias("landed_at"), *[c for c in docs.columns if c not in LANDING])
     raw_zone.land_json(landed_docs, f"{raw_root}/{schemas.SOURCE_DOCUMENTS}", ["landed_at", "name"])
     return result
 
@@ -300,7 +314,7 @@ def acquire_and_match(spark: SparkSession, root: str, day: dt.date | None = None
     return acquire(
         inputs.read_result_pages(spark, root),
         inputs.read_search_hits(spark, root),
-        inputs.read_documents(spark, root),
+        inputs.read_input(spark, root, "place_docs"),
         scratch_path(spark, "raw-zone"),
         day or dt.date.today(),
     )

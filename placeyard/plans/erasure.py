@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from placeyard.functions.text import canon, review_key
 from placeyard.operators import embedding, privacy
-from placeyard.operators.flatten import review_elements
+from placeyard.operators.flatten import all_review_elements
 from placeyard.plans import loading
 from placeyard.plans.cleanup import loaded_store
 from placeyard.plans.config import review_key_secret
+from placeyard.session import scratch_path
 from placeyard.sources import inputs
 from placeyard.sources.store import TableStore
 
@@ -23,7 +24,7 @@ from placeyard.sources.store import TableStore
 def review_keys(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """The pseudonymous key of every distinct (author, text) pair among landed reviews."""
     pairs = (
-        review_elements(inputs.read_documents(spark, root))
+        all_review_elements(inputs.read_documents(spark, root))
         .select(F.col("author_name").alias("author"), F.col("original_text").alias("text"))
         .distinct()
     )
@@ -32,7 +33,7 @@ def review_keys(spark: SparkSession, root: str, secret: str | None = None) -> Da
 
 def canonicalize_text(spark: SparkSession, root: str) -> DataFrame:
     """Canonical form of every distinct review author, review text, and erasure author and text."""
-    reviews = review_elements(inputs.read_documents(spark, root))
+    reviews = all_review_elements(inputs.read_documents(spark, root))
     requests = inputs.read_erase_requests(spark, root)
     values = (
         reviews.select(F.col("author_name").alias("value"))
@@ -61,8 +62,11 @@ def erase_reviews(spark: SparkSession, root: str, secret: str | None = None) ->
 
 
 def upsert_tombstones(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
-    """Tombstones merged with the keys of the erasure requests."""
-    return privacy.upsert_tombstones(inputs.read_tombstones(spark, root), _keyed_requests(spark, root, secret))
+    """Merge the keys of the erasure requests into a stored tombstone table; return the table."""
+    store = TableStore(spark, scratch_path(spark, "tombstones"))
+    merged = privacy.upsert_tombstones(inputs.read_tombstones(spark, root), _keyed_requests(spark, root, secret))
+    store.replace({"tombstone": merged})
+    return store.read("tombstone")
 
 
 def erasure_outcomes(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
@@ -76,7 +80,8 @@ def run_erasures(store: TableStore, requests: DataFrame, secret: str) -> DataFra
     Steps: key the requests; answer them against the reviews stored now; commit the merged
     tombstones; only then commit the review table without the erased keys.
     """
-    keyed = privacy.request_keys(requests, secret).checkpoint(eager=True)
+    # No clear author or text in the checkpoint.
+    keyed = privacy.request_keys(requests, secret).select("request_id", "key", "requested_at").checkpoint(eager=True)
     reviews = store.read("reviews")
     outcomes = privacy.erasure_outcomes(keyed, reviews, place_col="id_etab").checkpoint(eager=True)
     # Next states go to new folders while the current ones are read, so no copy is needed.

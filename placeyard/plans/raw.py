@@ -85,7 +85,7 @@ def quarantine_bad_documents(spark: SparkSession, root: str, quarantine_root: st
     rejected = rejected_documents(inputs.read_documents(spark, root))
     target = quarantine_root or scratch_path(spark, "quarantine")
     rejected.write.mode("append").partitionBy("reason").parquet(target)
-    return spark.read.parquet(target).select("file_id", "crawl_date", "landed_at", "reason")
+    return spark.read.schema(rejected.schema).parquet(target)
 
 
 LISTING_ORDER = ["landed_at", "nom"]
@@ -95,8 +95,8 @@ def land_listings_json(spark: SparkSession, root: str, raw_root: str | None = No
     """Land every listing as JSON by crawl day (twice, to show it is idempotent); read back."""
     target = f"{raw_root or scratch_path(spark, 'raw-zone')}/{schemas.SOURCE_LISTINGS}"
     listings = inputs.read_listings(spark, root)
-    raw_zone.land_json(listings, target, LISTING_ORDER)
-    raw_zone.land_json(listings, target, LISTING_ORDER)
+    raw_zone.land_json(listings, target, LISTING_ORDER, newer_wins=True)
+    raw_zone.land_json(listings, target, LISTING_ORDER, newer_wins=True)
     landed = raw_zone.read_back_landed(spark, target, schemas.LANDED_LISTING, LISTING_ORDER)
     return landed.select("file_id", "crawl_date", "nom", "adresse", "tel", "description")
 

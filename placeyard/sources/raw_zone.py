@@ -21,18 +21,13 @@ from placeyard.operators.dedup import latest_per_key
 _LEGACY_PATH = r"raw/([^/]+)/(\d{4}-\d{2}-\d{2})/([^/]+)$"
 
 
-def _fields_without_day(schema: T.StructType) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != "crawl_date"])
-
-
 def scan_landed_json(spark: SparkSession, source_root: str, schema: T.StructType) -> DataFrame:
     """Read our JSON-lines layout under a declared schema; ``crawl_date`` comes from the folder.
 
     A source folder that does not exist reads as an empty relation; other errors propagate.
     """
     try:
-        df = spark.read.schema(_fields_without_day(schema)).json(source_root)
-        df = df.withColumn("crawl_date", F.col("crawl_date").cast("date"))
+        df = spark.read.schema(schema).json(source_root)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
@@ -110,19 +105,24 @@ def landed_keys(spark: SparkSession, source_root: str) -> DataFrame:
     return landed.select("crawl_date", "file_id").distinct()
 
 
-def land_json(rows: DataFrame, source_root: str, order: list[str]) -> DataFrame:
+def land_json(rows: DataFrame, source_root: str, order: list[str], newer_wins: bool = False) -> DataFrame:
     """Append rows as UTF-8 JSON lines, one folder per crawl day, one record per key and day.
 
-    Within the batch the greatest ``order`` wins per (file_id, crawl_date); keys already landed
-    that day are skipped, so re-running a landing changes nothing and never replaces earlier
-    records. Returns the rows written.
+    Within the batch the greatest ``order`` wins per (file_id, crawl_date). A key already landed
+    that day is skipped, or with ``newer_wins`` only if its landed ``order`` is as great; the
+    older record stays in the folder and ``read_back_landed`` passes over it. Either way
+    re-running a landing changes nothing. Returns the rows written.
     """
     spark = rows.sparkSession
-    batch = latest_per_key(rows, ["file_id", "crawl_date"], order)
+    key = ["file_id", "crawl_date"]
+    batch = latest_per_key(rows, key, order)
     # Only the day folders this batch lands into are read (crawl_date is a partition column).
     days = batch.select("crawl_date").distinct()
-    landed = landed_keys(spark, source_root).join(days, "crawl_date", "left_semi")
-    pending = batch.join(landed, ["crawl_date", "file_id"], "left_anti")
+    landed = scan_landed_json(spark, source_root, T.StructType([rows.schema[c] for c in dict.fromkeys([*key, *order])]))
+    rank = F.struct(*order)
+    best = landed.join(days, "crawl_date", "left_semi").groupBy(*key).agg(F.max(rank).alias("_landed"))
+    fresh = F.col("_landed").isNull() | (F.lit(newer_wins) & (rank > F.col("_landed")))
+    pending = batch.join(best, key, "left").where(fresh).select(*rows.columns)
     pending = pending.checkpoint(eager=True)
     # No shuffle by day: a busy day would land in one task. Each task writes one file per day
     # it holds instead.

@@ -22,12 +22,13 @@ FILES_PER_BATCH_CONF = "spark.placeyard.stream.filesPerBatch"
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file source under a declared schema.
 
-    ``path`` may name a single Parquet file or a dataset folder; a trailing glob lets the file
-    source accept both, and new files landing in the folder are picked up by later batches.
+    ``path`` may name a single Parquet file or a dataset folder; written as a pattern that only
+    it matches, the file source accepts both, and new files landing in the folder are picked up by later batches.
     Batch size is ``files_per_batch``, else the session setting, else one file.
     """
+    name = path.rstrip("/")
     per_batch = files_per_batch or int(spark.conf.get(FILES_PER_BATCH_CONF, "1"))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path.rstrip("/") + "*")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(f"{name[:-1]}[{name[-1]}]")
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -4,21 +4,41 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pandas as pd
 
 from placeyard.functions.text import review_key_text
+from placeyard.operators import html
 
 
 def read(root: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(os.path.join(root, f"{table}.parquet"))
 
 
-def review_elements(root: str, secret: str) -> list[dict]:
+def page_cards(page: str) -> list[tuple]:
+    """(position, nom, adresse, tel, description) of each complete card, cleaned by Python's own string methods."""
+    found = []
+    for card in html.page_texts(page)[0]:
+        if card["nom"] is not None and card["adresse"] is not None:
+            phones = [phone.strip() for phone in card["tel"] if phone.strip()]
+            description = None if card["description"] is None else card["description"].strip()
+            address = card["adresse"].split("Voir le plan")[0].strip()
+            found.append((card["position"], card["nom"].strip(), address, phones or None, description))
+    return found
+
+
+def page_count(page: str) -> int:
+    counter = html.page_texts(page)[1]
+    numbers = re.findall("[0-9]+", (counter or "").strip().split("\n")[-1])
+    return int(numbers[-1]) if numbers else 1
+
+
+def review_elements(root: str, secret: str, named: bool = True) -> list[dict]:
     docs = read(root, "place_docs")
     out = []
     for doc in docs.itertuples(index=False):
-        if doc.name is None or doc.reviews is None:
+        if (named and doc.name is None) or doc.reviews is None:
             continue
         for pos, r in enumerate(doc.reviews):
             if r is None:

@@ -78,6 +78,12 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(1000).selectExpr("(id * 7919) % 1009 as src", "((id + 1) * 7919) % 1009 as dst")
+    labels = components(chain).collect()
+    assert len(labels) == 1001 and len({r.label for r in labels}) == 1
+
+
 def test_identity_clusters_on_odd_rows(spark, odd):
     docs = read(odd, "place_docs")
     docs = docs[docs.name.notna()]

@@ -1,9 +1,8 @@
 """Brute-force checks of the remaining queries without reference SQL."""
 
-from brute import read, review_elements, stored_reviews
+from brute import page_cards, page_count, read, review_elements, stored_reviews
 
 from placeyard.functions.text import canon_text, review_key_text
-from placeyard.operators import html
 from placeyard.plans import acquisition, erasure, loading, reads
 from placeyard.plans.config import DEVELOPMENT_SECRET
 from placeyard.schemas import FLAG_COLUMNS
@@ -16,9 +15,9 @@ def test_crawl_coverage(spark, odd):
     latest = pages.sort_values("fetched_at").groupby(["area", "activity", "page"]).tail(1)
     cards, counts = {}, {}
     for p in latest.itertuples(index=False):
-        cards[(p.area, p.activity)] = cards.get((p.area, p.activity), 0) + len(html.extract_cards(p.html))
+        cards[(p.area, p.activity)] = cards.get((p.area, p.activity), 0) + len(page_cards(p.html))
         if p.page == 1:
-            counts[(p.area, p.activity)] = html.page_count(p.html)
+            counts[(p.area, p.activity)] = page_count(p.html)
     scope = read(odd, "crawl_scope")
     expected = set()
     for a, act in {(s.area, s.activity) for s in scope.itertuples(index=False)}:
@@ -61,7 +60,8 @@ def test_raw_erasure_exposure(spark, odd):
 
 
 def test_canonicalize_text_query(spark, odd):
-    values = {e["author_name"] for e in review_elements(odd, SECRET)} | {e["text"] for e in review_elements(odd, SECRET)}
+    landed = review_elements(odd, SECRET, named=False)
+    values = {e["author_name"] for e in landed} | {e["text"] for e in landed}
     requests = read(odd, "erase_requests")
     values |= set(requests["author"]) | set(requests["text"])
     got = {r.value: r.canon for r in erasure.canonicalize_text(spark, odd).collect()}

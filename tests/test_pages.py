@@ -1,12 +1,12 @@
 """Result-page extraction, crawl planning and landing keys."""
 
+import datetime as dt
 import re
 
-from brute import read
+from brute import page_cards, page_count, read
 from pyspark.sql import functions as F
 
 from placeyard.functions.text import slug_text
-from placeyard.operators import html
 from placeyard.plans import acquisition
 
 # A made-up result page with the markup cases of a real one.
@@ -24,19 +24,25 @@ Page 1 / 3</span>
 
 
 def test_sample_page_cards_and_count(spark):
-    assert html.page_count(PAGE) == 3
-    assert html.page_count("<html>blocked</html>") == 1
-    assert html.page_count('<span id="SEL-compteur">12 résultats\nPage</span>') == 1
-    assert html.extract_cards(PAGE) == [
+    assert page_count(PAGE) == 3
+    assert page_count("<html>blocked</html>") == 1
+    assert page_count('<span id="SEL-compteur">12 résultats\nPage</span>') == 1
+    assert page_cards(PAGE) == [
         (1, "Café Bleu", "1 rue Haute", ["01 99 00 12 34"], "Thé & tartes"),
         (2, "Chez Léa", "2 rue Basse", None, None),
     ]
-    assert html.extract_cards("<html><li class='bi'><h3>x</h3><a class='bi-address'>y</a></li></html>") == []
-    pages = spark.createDataFrame([(75, "restaurant", 1, PAGE)], "area int, activity string, page int, html string")
-    rows = [tuple(r) for r in html.cards(pages).collect()]
+    assert page_cards("<html><li class='bi'><h3>x</h3><a class='bi-address'>y</a></li></html>") == []
+    # Made-up pages: a malformed one and one whose counter is no integer of 32 bits.
+    saved = [(1, PAGE), (2, "<![foo bar"), (3, '<span id="SEL-compteur">99999999999</span>')]
+    pages = spark.createDataFrame(
+        [(75 + i, "restaurant", 1, dt.datetime(2025, 1, 1), page) for i, page in saved],
+        "area int, activity string, page int, fetched_at timestamp_ntz, html string",
+    )
+    assert {(r.area, r.n_pages) for r in acquisition.page_counts(pages).collect()} == {(76, 3), (77, 1), (78, 1)}
+    rows = [tuple(r) for r in acquisition.listing_cards(pages).orderBy("position").collect()]
     assert rows == [
-        (75, "restaurant", 1, 1, "Café Bleu", "1 rue Haute", ["01 99 00 12 34"], "Thé & tartes"),
-        (75, "restaurant", 1, 2, "Chez Léa", "2 rue Basse", None, None),
+        (76, "restaurant", 1, 1, "Café Bleu", "1 rue Haute", ["01 99 00 12 34"], "Thé & tartes"),
+        (76, "restaurant", 1, 2, "Chez Léa", "2 rue Basse", None, None),
     ]
 
 
@@ -48,7 +54,7 @@ def _latest_pages(root):
 def test_extract_listings_over_latest_pages(spark, odd):
     expected = set()
     for p in _latest_pages(odd).itertuples(index=False):
-        for pos, nom, adresse, tel, desc in html.extract_cards(p.html):
+        for pos, nom, adresse, tel, desc in page_cards(p.html):
             expected.add((p.area, p.activity, p.page, pos, nom, adresse, tuple(tel) if tel else None, desc))
     got = {
         (r.area, r.activity, r.page, r.position, r.nom, r.adresse, tuple(r.tel) if r.tel else None, r.description)
@@ -59,7 +65,7 @@ def test_extract_listings_over_latest_pages(spark, odd):
 
 def test_page_plan_and_pending_pages(spark, odd):
     latest = _latest_pages(odd)
-    counts = {(p.area, p.activity): html.page_count(p.html) for p in latest[latest.page == 1].itertuples(index=False)}
+    counts = {(p.area, p.activity): page_count(p.html) for p in latest[latest.page == 1].itertuples(index=False)}
     got_counts = {(r.area, r.activity): r.n_pages for r in acquisition.extract_page_counts(spark, odd).collect()}
     assert got_counts == counts
     scope = read(odd, "crawl_scope")

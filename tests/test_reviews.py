@@ -28,7 +28,7 @@ def test_load_reviews_matches_brute_force(spark, odd):
 
 def test_review_keys_cover_every_pair(spark, odd):
     got = {(r["author"], r["text"]): r["key"] for r in erasure.review_keys(spark, odd).collect()}
-    pairs = {(e["author_name"], e["text"]) for e in review_elements(odd, SECRET)}
+    pairs = {(e["author_name"], e["text"]) for e in review_elements(odd, SECRET, named=False)}
     assert set(got) == pairs
     assert all(got[p] == review_key_text(SECRET, *p) for p in pairs)
 
@@ -131,7 +131,8 @@ def test_review_stats_and_language_mix(spark, odd):
     for place in names:
         rows = per_place.get(place, [])
         assert stats[place]["n_reviews"] == len(rows)
-        assert stats[place]["with_text"] == sum(1 for e in rows if e["text"] is not None and e["text"].strip())
+        with_text = sum(1 for e in rows if e["text"] is not None and e["text"].strip())
+        assert stats[place]["with_text"] == (with_text if rows else None)
     mix = {r["original_languageCode"]: r["n_reviews"] for r in reads.review_language_mix(spark, odd).collect()}
     counts = {}
     for e in stored.values():

@@ -1,6 +1,8 @@
 """Table store, raw JSON zone and streaming sinks: round trips and restarts."""
 
 import datetime as dt
+
+import pytest
 import json
 import os
 import tempfile
@@ -38,7 +40,8 @@ def test_missing_table_reads_empty_but_other_errors_raise(spark):
     assert store.read_or_empty("reviews").schema == schemas.REVIEWS
 
 
-def test_landing_is_idempotent_and_keeps_earlier_rows(spark):
+@pytest.mark.parametrize(("newer_wins", "kept", "rows"), [(False, "B", 3), (True, "B2", 4)])
+def test_landing_is_idempotent(spark, newer_wins, kept, rows):
     root = scratch_path(spark, "test-land")
     t0, t1 = dt.datetime(2025, 3, 1, 9), dt.datetime(2025, 3, 1, 15)
     day = dt.date(2025, 3, 1)
@@ -49,16 +52,16 @@ def test_landing_is_idempotent_and_keeps_earlier_rows(spark):
     second = spark.createDataFrame(
         [("b", day, t1, "B2", "2 rue", None, None), ("c", day, t1, "C", "3 rue", None, None)], schemas.LANDED_LISTING
     )
-    raw_zone.land_json(first, root, ["landed_at", "nom"])
-    raw_zone.land_json(second, root, ["landed_at", "nom"])
-    raw_zone.land_json(second, root, ["landed_at", "nom"])
+    raw_zone.land_json(first, root, ["landed_at", "nom"], newer_wins)
+    raw_zone.land_json(second, root, ["landed_at", "nom"], newer_wins)
+    raw_zone.land_json(second, root, ["landed_at", "nom"], newer_wins)
     back = raw_zone.read_back_landed(spark, root, schemas.LANDED_LISTING, ["landed_at", "nom"])
     assert sorted((r.file_id, r.nom, r.crawl_date) for r in back.collect()) == [
         ("a", "A", day),
-        ("b", "B", day),
+        ("b", kept, day),
         ("c", "C", day),
     ]
-    assert raw_zone.scan_landed_listings(spark, root).count() == 3
+    assert raw_zone.scan_landed_listings(spark, root).count() == rows
 
 
 def test_one_document_per_file_layout(spark):
