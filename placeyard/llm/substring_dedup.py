@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeyard.llm.words import hashed_words, split_words, text_slices, windows
-from placeyard.session import checkpoint_root
 
 WINDOW = 13
 # Every remainder modulo the period is a difference of two cover positions.
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
+_RUN = "hash long, place long"
+# Place of rows without doc_id: after all others.
+_NO_ID = (1 << 63) - 1
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -35,20 +37,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     single spaces. A null text has no words. A null doc_id counts as larger than any other;
     rows with the same doc_id don't take words from each other.
     """
-    checkpoint_root(docs.sparkSession)
-    # Equal texts under one doc_id are judged alike, so their number identifies a row well enough.
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.col("text").cast("string").alias("text"))
-    order = F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("place")
-
-    anchors = rows.select("row", order, "text").mapInArrow(_anchors, "hash long, row long, place long, at int")
-    matched = _shared(anchors).select("row", "at").distinct()
-    marks = matched.groupBy("row").agg(F.collect_set("at").alias("marks")).withColumnRenamed("row", "_row")
-
-    marked = rows.select("row", order, "text").join(marks, F.col("row") == F.col("_row")).select("row", "place", "text", "marks")
-    extended = marked.mapInArrow(_extended, "hash long, row long, place long, at int")
-    repeated = _shared(extended).where("place > first").select("row", "at").distinct()
-    starts = repeated.groupBy("row").agg(F.collect_set("at").alias("starts")).withColumnRenamed("row", "_row")
-    judged = rows.join(starts, F.col("row") == F.col("_row"), "left").select("doc_id", "text", "starts")
+    # Both joins read the same columns, so the texts are shuffled once for the two.
+    place = F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("place")
+    rows = docs.select(place, F.col("text").cast("string").alias("text"))
+
+    anchors = rows.select("place", "text").mapInArrow(_anchors, _RUN)
+    extended = _with_runs(rows, _shared(anchors), "inner").select("place", "text", "runs").mapInArrow(_extended, _RUN)
+    repeated = _shared(extended).where("place > first")
+    judged = _with_runs(rows, repeated, "left").select(F.nullif("place", F.lit(_NO_ID)).alias("doc_id"), "text", "runs")
     return judged.mapInArrow(_kept, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
@@ -58,36 +54,48 @@ def _shared(runs: DataFrame) -> DataFrame:
     return runs.select("*", F.min("place").over(same).alias("first"), F.max("place").over(same).alias("last")).where("first < last")
 
 
-def _batch(parts: list[tuple], row, place) -> pa.RecordBatch:
-    hashes, rows, at = (np.concatenate([part[i] for part in parts]) for i in range(3))
-    columns = [pa.array(hashes.view(np.int64)), row.take(pa.array(rows)), place.take(pa.array(rows)), pa.array(at, pa.int32())]
-    return pa.RecordBatch.from_arrays(columns, ["hash", "row", "place", "at"])
+def _with_runs(rows: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """Each document with the hashes of its own runs."""
+    own = runs.groupBy("place").agg(F.collect_set("hash").alias("runs")).withColumnRenamed("place", "_place")
+    return rows.join(own, F.col("place") == F.col("_place"), how)
+
+
+def _batch(parts: list[np.ndarray], rows: list[int], places: pa.Array) -> pa.RecordBatch:
+    """A row for each distinct run of each document."""
+    parts = [np.unique(part) for part in parts]
+    owner = np.repeat(rows, [len(part) for part in parts])
+    hashes = np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(hashes), places.take(pa.array(owner, pa.int64()))], ["hash", "place"])
+
+
+def _at_cover(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the anchors of a text."""
+    runs = windows(words, ANCHOR) if len(words) >= WINDOW else np.empty(0, np.uint64)
+    at = np.flatnonzero(np.isin(np.arange(len(runs)) % PERIOD, COVER))
+    return at, runs[at]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = []
-        for i, words in hashed_words(batch["text"]):
-            if len(words) >= WINDOW:
-                runs = windows(words, ANCHOR)
-                at = np.flatnonzero(np.isin(np.arange(len(runs)) % PERIOD, COVER))
-                parts.append((runs[at], np.full(len(at), i), at))
-        if parts:
-            yield _batch(parts, batch["row"], batch["place"])
+        found = [(i, _at_cover(words)[1]) for i, words in hashed_words(batch["text"])]
+        yield _batch([runs for _, runs in found], [i for i, _ in found], batch["place"])
 
 
 def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The full windows that contain a matched anchor less than a period after their start."""
     for batch in batches:
-        parts = []
+        parts, rows = [], []
         for i, words in hashed_words(batch["text"]):
-            full = windows(words, WINDOW)
-            marks = batch["marks"][i].values.to_numpy()
-            at = np.unique(marks[:, None] - np.arange(PERIOD))
-            at = at[(at >= 0) & (at < len(full))]
-            parts.append((full[at], np.full(len(at), i), at))
-        if parts:
-            yield _batch(parts, batch["row"], batch["place"])
+            full, (at, runs) = windows(words, WINDOW), _at_cover(words)
+            starts = at[_among(runs, batch["runs"][i])][:, None] - np.arange(PERIOD)
+            starts = np.unique(starts[(starts >= 0) & (starts < len(full))])
+            parts.append(full[starts])
+            rows.append(i)
+        yield _batch(parts, rows, batch["place"])
+
+
+def _among(runs: np.ndarray, known: pa.Scalar) -> np.ndarray:
+    return np.isin(runs, known.values.to_numpy().view(np.uint64)) if known.is_valid else np.zeros(len(runs), bool)
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,21 +103,19 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, part in text_slices(batch["text"]):
             flat, offsets = split_words(part)
             covered = np.zeros(len(flat) + 1, np.int64)
-            for i, starts in enumerate(batch["starts"].slice(first, len(part))):
-                if starts.is_valid:
-                    at = offsets[i] + starts.values.to_numpy()
+            for i, words in hashed_words(part):
+                if batch["runs"][first + i].is_valid:
+                    at = offsets[i] + np.flatnonzero(_among(windows(words, WINDOW), batch["runs"][first + i]))
                     covered[at] += 1
                     covered[at + WINDOW] -= 1
             stays = np.cumsum(covered)[:-1] == 0
             before = np.concatenate([[0], np.cumsum(stays)])[offsets]
             left = pa.ListArray.from_arrays(pa.array(before, pa.int32()), flat.filter(pa.array(stays)))
             total = np.diff(offsets)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"].slice(first, len(part)).cast(pa.int64()),
-                    pa.array(total, pa.int64()),
-                    pa.array(total - np.diff(before), pa.int64()),
-                    pc.binary_join(left, " "),
-                ],
-                ["doc_id", "n_words", "n_removed", "kept_text"],
-            )
+            columns = [
+                batch["doc_id"].slice(first, len(part)),
+                pa.array(total, pa.int64()),
+                pa.array(total - np.diff(before), pa.int64()),
+                pc.binary_join(left, " "),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_text"])
