@@ -22,7 +22,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The document with the least doc_id of each group of near duplicates; documents without doc_id stay."""
     groups = jaccard_join.similar_components(docs, words=5, percent=80)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Copies grow with the corpus, so they are merged with it rather than sent to every executor.
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def likeness_to_good_text(spark: SparkSession, root: str) -> DataFrame:
     """Cross-entropy difference of every document between text labelled good and all text."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    # Labels grow with the corpus, so they are merged with it rather than sent to every executor.
+    good = docs.join(labels.where("quality = 1").select("doc_id").hint("merge"), "doc_id", "left_semi")
     return lm_scoring.score(docs, good, docs)
 
 
@@ -63,11 +64,10 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
     docs = _table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
     labels = _table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null")
-    learned = docs.where("not held_out")
-    confirmed = learned.join(labels.where("toxic = 1"), "doc_id", "left_semi")
-    unlabelled = learned.join(labels, "doc_id", "left_anti")
+    confirmed = labels.where(~held_out & (F.col("toxic") == 1))
+    unlabelled = docs.where("not held_out").select("doc_id").join(labels, "doc_id", "left_anti")
     prior = labels.where(~held_out).agg(F.avg("toxic")).first()[0] or 0.0
-    scored = toxicity.toxicity(docs, toxicity.train(confirmed, unlabelled, prior))
+    scored = toxicity.toxicity(docs, toxicity.train(docs, confirmed, unlabelled, prior))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

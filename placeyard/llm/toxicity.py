@@ -36,19 +36,21 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(pd.util.hash_array(words, categorize=False) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def train(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
-    """Weights of the word buckets, the last one the intercept, learned from two tables with a column ``text``.
+def train(docs: DataFrame, confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
+    """Weights of the word buckets, the last one the intercept.
 
-    A table with more rows than the learner takes gives a sample by hash of the text, the same
-    for every run. ``prior`` is the share of toxic texts among the unlabelled.
+    ``confirmed`` and ``unlabelled`` name rows of ``docs`` by doc_id. A table that names more
+    than the learner takes gives a sample by hash of the doc_id, the same for every run.
+    ``prior`` is the share of toxic texts among the unlabelled.
     """
-    return fit([_sample(confirmed, CONFIRMED_ROWS), _sample(unlabelled, UNLABELLED_ROWS)], prior)
+    return fit([_sample(docs, confirmed, CONFIRMED_ROWS), _sample(docs, unlabelled, UNLABELLED_ROWS)], prior)
 
 
-def _sample(table: DataFrame, most: int) -> list[np.ndarray]:
-    share = int(min(1, most / max(1, table.count())) * SHARES)
-    rows = table.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SHARES)) < share)
-    return [np.array(row[0], np.int64) for row in rows.select(_features("text")).toLocalIterator()]
+def _sample(docs: DataFrame, named: DataFrame, most: int) -> list[np.ndarray]:
+    share = int(min(1, most / max(1, named.count())) * SHARES)
+    chosen = named.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)) < share)
+    texts = docs.join(F.broadcast(chosen), "doc_id", "left_semi")  # about ``most`` ids
+    return [np.array(row[0], np.int64) for row in texts.select(_features("text")).toLocalIterator()]
 
 
 @pandas_udf(T.ArrayType(T.IntegerType()))
