@@ -13,9 +13,8 @@ Order of work, parents first so that a re-run completes a partial load:
 
 Steps 3 to 5 need only the stored place ids, so they run as concurrent Spark jobs.
 
-Every delta is checkpointed before it is counted and appended: a Parquet append refreshes the
-stored table the anti join reads, so without the checkpoint the delta would be recomputed
-against the grown table and come back empty. Each stage reads only the document columns it
+Every delta is checkpointed before it is counted and appended, so that both see the same rows
+with the same ids. Each stage reads only the document columns it
 needs, so the raw scan is pruned per stage instead of cached whole.
 """
 
@@ -258,11 +257,16 @@ def load_places(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select(*[f.name for f in schemas.ETAB.fields])
 
 
+def place_ids(docs: DataFrame) -> DataFrame:
+    """(google_place_id, id_etab) as a first load numbers them; only the external ids are read."""
+    names = with_name(docs).select(F.col("name").alias("google_place_id")).distinct()
+    return assign_ids(names, "id_etab", 0, ["google_place_id"])[0]
+
+
 def load_options(spark: SparkSession, root: str) -> DataFrame:
     """The options table a first load writes, with each place's id and external id."""
     docs = inputs.read_documents(spark, root)
-    ids = load_places(spark, root).select("google_place_id", "id_etab")
-    options = resolve_place_id(build_options(docs), ids)
+    options = resolve_place_id(build_options(docs), place_ids(docs))
     return options.select("id_etab", "google_place_id", *schemas.FLAG_COLUMNS)
 
 

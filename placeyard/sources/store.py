@@ -1,12 +1,10 @@
 """The curated table store: five Parquet tables under one root folder.
 
-Loads are insert-only and append to a table's current folder; a table that was never
-replaced lives in ``<root>/<table>/base``, so loading needs no bookkeeping beyond Spark's own
-file commit. Updates (clean-up, erasure, deletes) never rewrite a folder in place: the next
-state of each changed table is written to a new folder, and one commit record then switches
-every changed table at once. A reader therefore sees either all of an update or none of it.
-The commit log is a small JSON dataset with one row per (commit, table, folder); only its
-per-table latest entry is ever collected.
+No folder is ever changed once written. Every write, be it rows to append or the next state
+of a table, goes to a new folder, and one commit record then makes it visible, for several
+tables at once where an update touches several. A reader therefore sees all of a write or
+none of it, also when a job stops halfway. The commit log is a small JSON dataset with one
+short row per table written.
 
 Old folders stay on storage after an update. Erased reviews therefore remain in earlier
 versions until an operator removes those folders (see the README).
@@ -14,11 +12,11 @@ versions until an operator removes those folders (see the README).
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placeyard import schemas
@@ -28,6 +26,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("commit", T.LongType()),
         T.StructField("table_name", T.StringType()),
         T.StructField("folder", T.StringType()),
+        T.StructField("replaces", T.BooleanType()),
     ]
 )
 
@@ -45,8 +44,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(table_schemas or schemas.STORED_TABLES)
-        self._current: dict[str, str] | None = None
+        self._current: dict[str, list[str]] | None = None
         self._last_commit = -1
+        self._lock = threading.RLock()  # loads write several tables side by side
 
     # -- commit log ------------------------------------------------------------------------
     @property
@@ -55,61 +55,50 @@ class TableStore:
 
     def _load_log(self) -> None:
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+            entries = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).orderBy("commit").collect()
         except AnalysisException as exc:
             if not _is_missing_path(exc):
                 raise
-            self._current, self._last_commit = {}, -1
-            return
-        latest = log.groupBy("table_name").agg(
-            F.max_by("folder", "commit").alias("folder"), F.max("commit").alias("commit")
-        )
-        rows = latest.collect()
-        self._current = {r["table_name"]: r["folder"] for r in rows}
-        self._last_commit = max([r["commit"] for r in rows], default=-1)
-
-    def current(self) -> dict[str, str]:
-        """Table name -> folder of its current version, for tables switched by a commit."""
-        if self._current is None:
-            self._load_log()
-        return dict(self._current or {})
-
-    def base_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/base"
-
-    def folder(self, name: str) -> str:
-        """Folder of a table's current version (its base folder until first replaced)."""
-        return self.current().get(name) or self.base_folder(name)
-
-    def _commit(self, folders: dict[str, str]) -> None:
-        self.current()
-        commit = self._last_commit + 1
-        rows = [(commit, name, folder) for name, folder in folders.items()]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-        assert self._current is not None
-        self._current.update(folders)
+            entries = []
+        self._current = {}
+        for entry in entries:
+            self._apply(entry["commit"], {entry["table_name"]: entry["folder"]}, entry["replaces"])
+
+    def _apply(self, commit: int, folders: dict[str, str], replaces: bool) -> None:
+        for name, folder in folders.items():
+            self._current[name] = [folder] if replaces else [*self._current.get(name, []), folder]
         self._last_commit = commit
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+    def current(self) -> dict[str, list[str]]:
+        """Table name -> the folders that make up its current version."""
+        with self._lock:
+            if self._current is None:
+                self._load_log()
+            return dict(self._current)
+
+    def _commit(self, folders: dict[str, str], replaces: bool) -> None:
+        with self._lock:
+            self.current()
+            commit = self._last_commit + 1
+            rows = [(commit, name, folder, replaces) for name, folder in folders.items()]
+            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+            self._apply(commit, folders, replaces)
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        """Write rows to a new folder, which no reader sees before it is committed."""
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
+        rows.select(*self.schemas[name].names).write.mode("errorifexists").parquet(folder)
+        return folder
 
     # -- reads -----------------------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        if name in self.current():
-            return True
-        try:
-            self.spark.read.schema(self.schemas[name]).parquet(self.base_folder(name))
-        except AnalysisException as exc:
-            if _is_missing_path(exc):
-                return False
-            raise
-        return True
+        return name in self.current()
 
     def read(self, name: str) -> DataFrame:
         """The whole stored table; raises if it was never created."""
         if not self.exists(name):
             raise KeyError(f"table {name!r} does not exist in store {self.root}")
-        return self.spark.read.schema(self.schemas[name]).parquet(self.folder(name))
+        return self.spark.read.schema(self.schemas[name]).parquet(*self.current()[name])
 
     def read_keys(self, name: str, keys: list[str]) -> DataFrame:
         """Only the key columns of a stored table; the scan reads no other column."""
@@ -127,28 +116,18 @@ class TableStore:
     # -- writes ----------------------------------------------------------------------------
     def ensure_tables(self, names: list[str] | None = None) -> list[str]:
         """Create every missing table empty with its declared schema; return the created ones."""
-        created = []
-        for name in names or list(self.schemas):
-            if self.exists(name):
-                continue
-            self.spark.createDataFrame([], self.schemas[name]).write.mode("append").parquet(self.base_folder(name))
-            created.append(name)
+        created = [name for name in names or self.schemas if not self.exists(name)]
+        if created:
+            self.replace({name: self.spark.createDataFrame([], self.schemas[name]) for name in created})
         return created
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table's current folder (a new table starts in its base folder)."""
-        columns = [f.name for f in self.schemas[name].fields]
-        rows.select(*columns).write.mode("append").parquet(self.folder(name))
+        """Add rows to a table, all or none; a missing table starts with them."""
+        self._commit({name: self._write(name, rows)}, replaces=False)
 
     def replace(self, next_states: dict[str, DataFrame]) -> None:
         """Write the next state of several tables, then switch all of them in one commit."""
-        folders = {}
-        for name, rows in next_states.items():
-            columns = [f.name for f in self.schemas[name].fields]
-            folder = self._new_folder(name)
-            rows.select(*columns).write.mode("errorifexists").parquet(folder)
-            folders[name] = folder
-        self._commit(folders)
+        self._commit({name: self._write(name, rows) for name, rows in next_states.items()}, replaces=True)
 
     def describe(self) -> DataFrame:
         """One row per column of every stored table: table_name, ordinal, column_name, data_type."""

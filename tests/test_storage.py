@@ -34,6 +34,22 @@ def test_store_replace_switches_tables_together(spark):
     assert reopened.read("etab").count() == 0
 
 
+def test_append_that_stops_before_its_commit_leaves_nothing(spark, monkeypatch):
+    store = TableStore(spark, scratch_path(spark, "test-append"))
+    rows = [spark.createDataFrame([(key, dt.datetime(2025, 1, 1))], schemas.TOMBSTONE) for key in "abc"]
+    store.append("tombstone", rows[0])
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, "_commit", stop)
+        store.append("tombstone", rows[1])
+    store.append("tombstone", rows[2])
+    for reader in (store, TableStore(spark, store.root)):
+        assert sorted(r.key for r in reader.read("tombstone").collect()) == ["a", "c"]
+
+
 def test_missing_table_reads_empty_but_other_errors_raise(spark):
     store = TableStore(spark, scratch_path(spark, "test-missing"))
     assert store.read_or_empty("reviews").count() == 0
