@@ -56,8 +56,11 @@ def _orphans(child: DataFrame, etab: DataFrame) -> DataFrame:
     return missing.agg(F.count(F.lit(1)).cast("long").alias("violations"))
 
 
-def _too_long(df: DataFrame, column: str, limit: int) -> DataFrame:
-    return df.agg(F.count(F.when(F.length(column) > limit, 1)).cast("long").alias("violations"))
+def _too_long(table: str, df: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """The length rules of one table, counted in one pass."""
+    counts = df.agg(*(F.count(F.when(F.length(column) > limit, 1)).alias(column) for column, limit in limits.items()))
+    rules = [F.struct(F.lit(table).alias("table_name"), F.lit(f"len_{c}").alias("rule"), F.col(c).alias("violations")) for c in limits]
+    return counts.select(F.inline(F.array(*rules)))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -77,9 +80,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     ]
     for child in ["options", "reviews", "opening_period"]:
         parts.append(_count_rule(child, "fk", _orphans(tables[child], etab)))
-    for table, limits in LENGTH_LIMITS.items():
-        for column, limit in limits.items():
-            parts.append(_count_rule(table, f"len_{column}", _too_long(tables[table], column, limit)))
+    parts += [_too_long(table, tables[table], limits) for table, limits in LENGTH_LIMITS.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

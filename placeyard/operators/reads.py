@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeyard.schemas import PERIOD_TIME_COLUMNS
+from placeyard.schemas import FLAG_COLUMNS, PERIOD_TIME_COLUMNS
 
 MINUTES_PER_DAY = 1440
 MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
@@ -104,14 +104,13 @@ def review_stats(places: DataFrame, reviews: DataFrame, key: str = "google_place
 
 
 
+def detail(etab: DataFrame, options: DataFrame, periods: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """All place columns with an ``options`` struct of the flags and the sorted ``opening_periods``.
 
-def detail(etab: DataFrame, options: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """All place columns with the flags packed into one ``options`` struct (null without a row).
-
-    The struct is built before the join, so a place without flags gets a null struct rather
-    than a struct of nulls.
+    A place without an options row has a null struct, one without periods an empty array. The
+    periods of a place are distinct times of a week, so the array stays small.
     """
-    from placeyard.schemas import FLAG_COLUMNS
-
     packed = options.select("id_etab", F.struct(*FLAG_COLUMNS).alias("options"))
-    return requested(etab, ids).join(packed, "id_etab", "left")
+    week = periods.groupBy("id_etab").agg(F.sort_array(F.collect_set(F.struct(*PERIOD_TIME_COLUMNS))).alias("_week"))
+    found = requested(etab, ids).join(packed, "id_etab", "left").join(week, "id_etab", "left")
+    return found.withColumn("opening_periods", F.coalesce("_week", F.array().cast(week.schema["_week"].dataType))).drop("_week")

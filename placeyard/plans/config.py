@@ -8,14 +8,11 @@ from pyspark.sql import SparkSession
 
 SECRET_CONF = "spark.placeyard.reviewKeySecret"
 SECRET_ENV = "PLACEYARD_REVIEW_KEY_SECRET"
-# Key secret of the invented development data set (not a real credential); production runs
-# set SECRET_CONF or SECRET_ENV instead.
-DEVELOPMENT_SECRET = "local-test-secret"
 
 
 def review_key_secret(spark: SparkSession, secret: str | None = None) -> str:
     """The HMAC secret for review keys: argument, then session setting, then environment."""
-    value = secret or spark.conf.get(SECRET_CONF, None) or os.environ.get(SECRET_ENV) or DEVELOPMENT_SECRET
+    value = secret or spark.conf.get(SECRET_CONF, None) or os.environ.get(SECRET_ENV)
     if not value:
-        raise ValueError("review keys need a non-empty secret")
+        raise ValueError(f"review keys need a secret: set {SECRET_CONF} or {SECRET_ENV}")
     return value

@@ -18,22 +18,17 @@ def list_places(spark: SparkSession, root: str, skip: int = 0, limit: int = 100)
     return reads.page(loading.load_places(spark, root), skip, limit)
 
 
-def _place_ids(spark: SparkSession, root: str) -> DataFrame:
-    return loading.load_places(spark, root).select("google_place_id", "id_etab")
-
-
 def stored_periods(spark: SparkSession, root: str) -> DataFrame:
     """Stored periods with both the place's id and external id."""
-    periods = loading.build_periods(inputs.read_documents(spark, root))
-    return resolve_place_id(periods, _place_ids(spark, root))
+    docs = inputs.read_documents(spark, root)
+    return resolve_place_id(loading.build_periods(docs), loading.place_ids(docs))
 
 
 def stored_reviews(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Stored reviews with both the place's id and external id."""
-    reviews = loading.build_reviews(
-        inputs.read_documents(spark, root), review_key_secret(spark, secret), inputs.read_tombstones(spark, root)
-    )
-    return resolve_place_id(reviews, _place_ids(spark, root))
+    docs = inputs.read_documents(spark, root)
+    reviews = loading.build_reviews(docs, review_key_secret(spark, secret), inputs.read_tombstones(spark, root))
+    return resolve_place_id(reviews, loading.place_ids(docs))
 
 
 def place_hours(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
@@ -58,9 +53,9 @@ def place_reviews(spark: SparkSession, root: str, ids: DataFrame | None = None)
 
 def places_open_at(spark: SparkSession, root: str, day: int = 3, time: str = "20:00") -> DataFrame:
     """Places open at a weekday (0 = Sunday) and time ``hh:mm``."""
-    periods = stored_periods(spark, root)
-    open_ids = reads.open_at(periods, day, time, key="google_place_id")
-    return open_ids.join(_place_ids(spark, root), "google_place_id").select("id_etab", "google_place_id")
+    docs = inputs.read_documents(spark, root)
+    open_ids = reads.open_at(loading.build_periods(docs), day, time, key="google_place_id")
+    return resolve_place_id(open_ids, loading.place_ids(docs)).select("id_etab", "google_place_id")
 
 
 def weekly_open_minutes(spark: SparkSession, root: str) -> DataFrame:
@@ -88,10 +83,11 @@ def review_language_mix(spark: SparkSession, root: str, secret: str | None = Non
 
 
 def place_detail(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
-    """All stored columns of the requested places with their options struct."""
-    places = loading.load_places(spark, root)
-    options = resolve_place_id(loading.build_options(inputs.read_documents(spark, root)), places.select("google_place_id", "id_etab"))
-    return reads.detail(places, options.drop("google_place_id"), ids)
+    """All stored columns of the requested places with their options struct and opening periods."""
+    docs, places = inputs.read_documents(spark, root), loading.load_places(spark, root)
+    known = places.select("google_place_id", "id_etab")
+    options, periods = (resolve_place_id(build(docs), known) for build in (loading.build_options, loading.build_periods))
+    return reads.detail(places, options, periods, ids)
 
 
 # -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------

@@ -17,21 +17,6 @@ from placeyard.sources import inputs
 from placeyard.streaming.common import file_stream, read_batches, run_available, write_batch
 
 STREAM_PLACE_COLUMNS = ["google_place_id", "nom", "adresse", "description", "rating", "start_price", "end_price"]
-_PLACE_ROW = T.StructType(
-    [
-        T.StructField("google_place_id", T.StringType()),
-        T.StructField("file_id", T.StringType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("nom", T.StringType()),
-        T.StructField("adresse", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("start_price", T.DoubleType()),
-        T.StructField("end_price", T.DoubleType()),
-    ]
-)
-
-
 def _micros(c):
     """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session zone."""
     ts = F.col(c)
@@ -44,36 +29,41 @@ def _micros(c):
     return days * 86_400_000_000 + of_day + F.date_format(ts, "SSSSSS").cast("long")
 
 
-def first_landed(docs: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per external id, its first-landed document (least landing, then greatest file key), with
-    the description of the latest listing of the same file key landed at or before it."""
-    flat = place_columns(with_name(docs))
-    first = latest_per_key(flat, ["google_place_id"], [F.negate(_micros("landed_at")), "file_id"])
+def first_landed(places: DataFrame) -> DataFrame:
+    """Per external id, the row with the least landing time, then the greatest file key."""
+    return latest_per_key(places, ["google_place_id"], [F.negate(_micros("landed_at")), "file_id"])
+
+
+def described(places: DataFrame, listings: DataFrame) -> DataFrame:
+    """Places with the description of the latest listing of the same file key landed at or before them."""
     earlier = listings.select(
         "file_id", F.col("landed_at").alias("listing_landed_at"), F.col("description").alias("listing_description")
     )
-    candidates = first.select("google_place_id", "file_id", "landed_at").join(earlier, "file_id").where(
+    candidates = places.select("google_place_id", "file_id", "landed_at").join(earlier, "file_id").where(
         F.col("listing_landed_at") <= F.col("landed_at")
     )
-    described = latest_per_key(
+    latest = latest_per_key(
         candidates, ["google_place_id"], ["listing_landed_at", "listing_description"], ["listing_description"]
     )
-    return first.join(described, "google_place_id", "left").withColumn("description", F.col("listing_description"))
+    return places.join(latest.withColumnRenamed("listing_description", "description"), "google_place_id", "left")
 
 
 def stream_load_places(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
-    """Load place documents as they land into an insert-only place table; return the table."""
+    """Load place documents as they land; each place keeps the document that landed first.
+
+    Files may arrive in any order, so a batch stores its first-landed document of every place,
+    and the first of all batches is the place's row.
+    """
     base = sink or scratch_path(spark, "stream-places")
     table, checkpoint = f"{base}/places", f"{base}/_checkpoint"
-    listings = inputs.read_listings(spark, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        stored = read_batches(spark, table, _PLACE_ROW, before=batch_id).select("google_place_id")
-        fresh = first_landed(batch, listings).join(stored, "google_place_id", "left_anti")
-        write_batch(fresh.select(*[f.name for f in _PLACE_ROW.fields]), table, batch_id)
+        write_batch(first_landed(place_columns(with_name(batch))), table, batch_id)
 
     run_available(file_stream(spark, inputs.table_path(root, "place_docs"), schemas.LANDED_DOCUMENT), process, checkpoint)
-    return read_batches(spark, table, _PLACE_ROW).select(*STREAM_PLACE_COLUMNS)
+    stored = place_columns(spark.createDataFrame([], schemas.LANDED_DOCUMENT)).schema
+    places = first_landed(read_batches(spark, table, stored).drop("batch_id"))
+    return described(places, inputs.read_listings(spark, root)).select(*STREAM_PLACE_COLUMNS)
 
 
 _REQUEST = T.StructType(
@@ -200,6 +190,7 @@ _LANDING = T.StructType(
     [
         T.StructField("crawl_date", T.DateType()),
         T.StructField("name", T.StringType()),
+        T.StructField("n", T.LongType()),
     ]
 )
 
@@ -214,20 +205,20 @@ def stream_daily_landing_counts(spark: SparkSession, root: str, sink: str | None
     on_time = docs.where(in_time).select("crawl_date", "name")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, counted, batch_id)
+        write_batch(batch.groupBy("crawl_date", "name").agg(F.count(F.lit(1)).alias("n")), counted, batch_id)
 
     run_available(on_time, process, checkpoint)
     return read_batches(spark, counted, _LANDING).groupBy("crawl_date").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.count_distinct("name").alias("n_places")
+        F.sum("n").alias("n_docs"), F.count_distinct("name").alias("n_places")
     )
 
 
 _HOURLY = T.StructType(
     [
-        T.StructField("request_id", T.LongType()),
         T.StructField("budget_key", T.StringType()),
         T.StructField("hour", T.TimestampNTZType()),
         T.StructField("kind", T.StringType()),
+        T.StructField("n", T.LongType()),
     ]
 )
 
@@ -235,15 +226,15 @@ _HOURLY = T.StructType(
 def stream_request_counts(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
     """Requests per budget key, hour and kind from the log read as a stream, repeats removed."""
     base = sink or scratch_path(spark, "stream-hourly")
-    log, checkpoint = f"{base}/log", f"{base}/_checkpoint"
+    counted, checkpoint = f"{base}/counted", f"{base}/_checkpoint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        hourly = batch.select("request_id", "budget_key", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"), "kind")
-        write_batch(hourly, log, batch_id)
+        hour = F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")
+        write_batch(batch.groupBy("budget_key", hour, "kind").agg(F.count(F.lit(1)).alias("n")), counted, batch_id)
 
     requests = file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST).dropDuplicates(["request_id"])
     run_available(requests, process, checkpoint)
-    return read_batches(spark, log, _HOURLY).groupBy("budget_key", "hour", "kind").agg(F.count(F.lit(1)).alias("n"))
+    return read_batches(spark, counted, _HOURLY).groupBy("budget_key", "hour", "kind").agg(F.sum("n").alias("n"))
 
 
 # -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------

@@ -3,8 +3,10 @@ import sys
 from pathlib import Path
 
 import pytest
+from helpers import SECRET
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+os.environ["PLACEYARD_REVIEW_KEY_SECRET"] = SECRET
 
 
 def build_session(*args, **kwargs):

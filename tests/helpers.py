@@ -7,6 +7,8 @@ import os
 
 import duckdb
 
+# Made-up key secret of the test data.
+SECRET = "local-test-secret"
 TABLES = [
     "place_docs",
     "dir_listings",

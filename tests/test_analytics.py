@@ -1,11 +1,10 @@
 """Sketch accuracy, identity clusters, change history and audits."""
 
 from brute import read, review_elements
-from helpers import duck
+from helpers import SECRET, duck
 
 from placeyard.operators.graph import components
 from placeyard.plans import analytics, cleanup
-from placeyard.plans.config import DEVELOPMENT_SECRET
 
 
 def test_distinct_place_estimates_within_five_percent(spark, sf001):
@@ -17,7 +16,7 @@ def test_distinct_place_estimates_within_five_percent(spark, sf001):
 
 def test_distinct_review_estimates_within_five_percent(spark, odd):
     exact = {}
-    for e in review_elements(odd, DEVELOPMENT_SECRET):
+    for e in review_elements(odd, SECRET):
         exact.setdefault(e["google_place_id"], set()).add((e["author"], e["publishTime"]))
     got = {r.name: r.est for r in analytics.approx_distinct_reviews_per_place(spark, odd).collect()}
     assert set(got) == set(exact)
@@ -42,7 +41,7 @@ def test_rating_quartiles_rank_error(spark, sf001):
     docs = docs[docs.name.notna()].sort_values(["crawl_date", "file_id", "landed_at"])
     area_of = {r.name: _area(r.formattedAddress) for r in docs.groupby("name").tail(1).itertuples(index=False)}
     ratings = {}
-    for (place, _, _), e in stored_reviews(sf001, DEVELOPMENT_SECRET).items():
+    for (place, _, _), e in stored_reviews(sf001, SECRET).items():
         if e["rating"] is not None:
             ratings.setdefault(area_of[place], []).append(e["rating"])
     got = {r.area: r for r in analytics.approx_rating_quantiles_by_area(spark, sf001).collect()}

@@ -1,13 +1,11 @@
 """Brute-force checks of the remaining queries without reference SQL."""
 
 from brute import page_cards, page_count, read, review_elements, stored_reviews
+from helpers import SECRET
 
 from placeyard.functions.text import canon_text, review_key_text
 from placeyard.plans import acquisition, erasure, loading, reads
-from placeyard.plans.config import DEVELOPMENT_SECRET
-from placeyard.schemas import FLAG_COLUMNS
-
-SECRET = DEVELOPMENT_SECRET
+from placeyard.schemas import FLAG_COLUMNS, PERIOD_TIME_COLUMNS
 
 
 def test_crawl_coverage(spark, odd):
@@ -32,10 +30,16 @@ def test_crawl_coverage(spark, odd):
 def test_place_detail_and_reviews_by_id(spark, odd):
     places = {r.google_place_id: r for r in loading.load_places(spark, odd).collect()}
     options = {r.google_place_id: r for r in loading.load_options(spark, odd).collect()}
+    periods = {}
+    for r in loading.load_periods(spark, odd).collect():
+        periods.setdefault(r.google_place_id, set()).add(tuple(r[c] for c in PERIOD_TIME_COLUMNS))
     detail = {r.google_place_id: r for r in reads.place_detail(spark, odd).collect()}
+    assert 0 < len(periods) < len(places)
     assert set(detail) == set(places)
     for gid, row in detail.items():
         assert row.id_etab == places[gid].id_etab
+        nulls_first = sorted(periods.get(gid, ()), key=lambda period: [(v is not None, v or 0) for v in period])
+        assert [tuple(p) for p in row.opening_periods] == nulls_first
         if gid in options:
             assert [row.options[f] for f in FLAG_COLUMNS] == [options[gid][f] for f in FLAG_COLUMNS]
         else:

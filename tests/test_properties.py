@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from helpers import rows_of
 
 from placeyard.plans import budget, loading
@@ -23,7 +24,7 @@ def test_load_results_do_not_depend_on_partitioning(spark, odd):
     assert results[0] == results[1]
 
 
-def _split_copy(src_root: str, table: str, order: str, parts: int) -> str:
+def _split_copy(src_root: str, table: str, order: str, parts: int, direction: str = "ascending") -> str:
     """A copy of ``src_root`` where ``table`` is a folder of ``parts`` files in ``order``."""
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
@@ -33,7 +34,7 @@ def _split_copy(src_root: str, table: str, order: str, parts: int) -> str:
         data = pq.read_table(os.path.join(src_root, f"{name}.parquet"))
         if name == table:
             os.makedirs(os.path.join(root, f"{name}.parquet"))
-            data = data.take(pc.sort_indices(data, sort_keys=[(order, "ascending")]))
+            data = data.take(pc.sort_indices(data, sort_keys=[(order, direction)]))
             size = -(-data.num_rows // parts)
             for i in range(parts):
                 path = os.path.join(root, f"{name}.parquet", f"part-{i:03d}.parquet")
@@ -44,8 +45,9 @@ def _split_copy(src_root: str, table: str, order: str, parts: int) -> str:
     return root
 
 
-def test_stream_load_is_independent_of_batches(spark, odd):
-    split = _split_copy(odd, "place_docs", "landed_at", 4)
+@pytest.mark.parametrize(("order", "direction"), [("landed_at", "ascending"), ("landed_at", "descending"), ("file_id", "ascending")])
+def test_stream_load_is_independent_of_batches(spark, odd, order, direction):
+    split = _split_copy(odd, "place_docs", order, 4, direction)
     assert rows_of(streaming.stream_load_places(spark, split)) == rows_of(streaming.stream_load_places(spark, odd))
 
 

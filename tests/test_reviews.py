@@ -2,14 +2,19 @@
 
 import datetime as dt
 
+import pytest
 from brute import read, review_elements, stored_reviews
+from helpers import SECRET
 
 from placeyard.operators import privacy
 from placeyard.plans import erasure, loading, reads
-from placeyard.plans.config import DEVELOPMENT_SECRET
 from placeyard.functions.text import review_key_text
 
-SECRET = DEVELOPMENT_SECRET
+
+def test_keys_need_a_secret(spark, odd, monkeypatch):
+    monkeypatch.delenv("PLACEYARD_REVIEW_KEY_SECRET")
+    with pytest.raises(ValueError, match="secret"):
+        erasure.review_keys(spark, odd)
 
 
 def test_load_reviews_matches_brute_force(spark, odd):
