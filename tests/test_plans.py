@@ -61,9 +61,12 @@ def test_no_python_evaluation(spark, sf0001, query):
         assert node not in text
 
 
-def test_budget_keeps_first_requests_with_a_partial_limit(spark, sf0001):
-    text = plan_of(budget.admit_requests(spark, sf0001))
-    assert "WindowGroupLimit" in text
+def test_budget_ranks_requests_within_single_hours(spark, sf0001):
+    windows = [line for line in plan_of(budget.admit_requests(spark, sf0001)).splitlines() if "Window [" in line]
+    # Rows are ranked by the hour; a whole period is only ever a window over hourly counts.
+    assert any("row_number()" in line for line in windows)
+    assert all("_hour" in line for line in windows if "row_number()" in line)
+    assert all("sum(_n" in line or "lead(" in line for line in windows if "row_number()" not in line)
 
 
 def test_latest_per_key_reduces_a_hot_key_before_the_shuffle(spark):
