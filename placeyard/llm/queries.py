@@ -37,9 +37,7 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def likeness_to_good_text(spark: SparkSession, root: str) -> DataFrame:
     """Cross-entropy difference of every document between text labelled good and all text."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    # Labels grow with the corpus, so they are merged with it rather than sent to every executor.
-    good = docs.join(labels.where("quality = 1").select("doc_id").hint("merge"), "doc_id", "left_semi")
-    return lm_scoring.score(docs, good, docs)
+    return lm_scoring.score_by_examples(docs, labels.where("quality = 1"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -189,6 +189,23 @@ def test_scores_are_lower_for_text_like_the_target(spark, nothing):
     assert lm_scoring.score(docs, nothing, nothing).count() == 3
 
 
+def test_scores_tell_words_apart_in_any_script_and_any_number_of_blocks(spark, monkeypatch):
+    # Georgian words after Latin text that has more than a hundred other characters.
+    common = "".join(map(chr, range(0x100, 0x180))) * 9
+    texts = ["მთა ზღვა", "ხე ქვა", "მთა ზღვა", "ხე ქვა", common, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    examples = docs.where("doc_id in (0, 2)").select("doc_id")
+    whole = {r.doc_id: r for r in lm_scoring.score_by_examples(docs, examples).collect()}
+    assert whole[0].score == whole[2].score < 0 < whole[1].score and whole[5].score is None
+    # Six words and edges in the target; "მთა" is 2 of them and follows the edge twice in 2.
+    alone = (2 + 5 / 6) / (6 + 5)
+    after = [(2 + 5 * alone) / (2 + 5)] * 2
+    assert whole[0].target_loss == pytest.approx(-np.log2(after).mean())
+    monkeypatch.setattr(lm_scoring, "BLOCK_CHARS", 200)
+    split = {r.doc_id: r for r in lm_scoring.score(docs, docs.join(examples, "doc_id"), docs).collect()}
+    assert {i: r.score for i, r in split.items()} == pytest.approx({i: r.score for i, r in whole.items()})
+
+
 def test_toxicity_on_held_out_texts():
     rng = np.random.default_rng(2)
     plain, marks = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)], ["vile", "awful", "nasty"]
