@@ -15,9 +15,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A candidate: 12 characters or more with a digit among them.
+# A candidate: 12 characters or more with a digit among them, or any 4 that a secret's name stands directly before.
 _RUN = r"[A-Za-z0-9+/_-]{12,}={0,2}"
-CANDIDATE = rf"(?=[A-Za-z+/_-]{{0,200}}[0-9]){_RUN}"
+_LONG = rf"(?=[A-Za-z+/_-]{{0,200}}[0-9]){_RUN}"
+_NAME = r"(?:passw(?:or)?d|passwd|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key|access[_-]?key)"
+# Stands for a name in the words before.
+_NAMED = "\x01"
+_VALUE = r"[^\s\x01\"'`,;&<>(){}\[\]]{3,}[^\s\x01\"'`,;&<>(){}\[\].:!?]"
+CANDIDATE = rf"(?<=(?i:{_NAME})[\"']{{0,2}}[:=][\"']{{0,2}}|\x01[\"']{{0,2}}){_VALUE}|{_LONG}"
+_NAME_BEFORE = rf"(?i){_NAME}[\"']{{0,2}} ?[:=]$"
+_WORTH_READING = rf"{_LONG}|(?i:{_NAME})[\"']{{0,2}}\s*[:=]"
 # Words of everyday text in English, French, German and Spanish whose letters make a candidate less random.
 DICTIONARY = (
     "the and for that with this from have are was not you all can has been page file name index image "
@@ -33,18 +40,28 @@ TREES, DEPTH, SEED = 40, 8, 7
 def candidates(texts: DataFrame) -> DataFrame:
     """A row per candidate: the columns of ``texts`` but text, ``at_word`` (from 0), ``value`` and what surrounds it.
 
-    A word, that is a run without spaces, gives at most one candidate, its first. Null and
-    empty texts give none.
+    A word, that is a run without spaces, gives all its candidates, each with what stands
+    between it and the one before. Null and empty texts give none.
     """
-    words = texts.where(F.col("text").rlike(CANDIDATE)).withColumn("_words", F.split("text", r"[\x20\x09-\x0D]+")).drop("text")
+    words = texts.where(F.col("text").rlike(_WORTH_READING)).withColumn("_words", F.split("text", r"[\x20\x09-\x0D]+")).drop("text")
     # explode_outer, as explode makes Spark split the text once more to filter on the number of words.
-    found = words.select("*", F.posexplode_outer("_words").alias("at_word", "word")).where(F.col("word").rlike(CANDIDATE))
+    found = words.select("*", F.posexplode_outer("_words").alias("at_word", "word"))
     around = [F.get("_words", F.col("at_word") + step) for step in (-2, -1, 1)]
-    value = F.regexp_extract("word", CANDIDATE, 0)
-    before = F.get(F.split("word", CANDIDATE, 2), F.lit(0))
-    return found.select(
-        *(c for c in texts.columns if c != "text"), "at_word", "word", value.alias("value"), F.concat_ws(" ", *around[:2], before).alias("before"),
-        F.coalesce(around[2], F.lit("")).alias("after"),
+    named = F.coalesce(around[1].rlike("[:=]$") & F.concat_ws(" ", *around[:2]).rlike(_NAME_BEFORE), F.lit(False))
+    found = found.withColumn("_read", F.when(named, F.concat(F.lit(_NAMED), "word")).otherwise(F.col("word")))
+    found = found.where(F.col("_read").rlike(CANDIDATE)).select(
+        "*", F.concat_ws(" ", *around[:2]).alias("_before"), F.coalesce(around[2], F.lit("")).alias("_after"),
+        F.regexp_extract_all("_read", F.lit(CANDIDATE), F.lit(0)).alias("_values"), F.split("_read", CANDIDATE).alias("_between"),
+    )
+    each = found.select("*", F.posexplode_outer("_values").alias("_at", "value"))
+    between = F.get("_between", F.col("_at"))
+    # A run may end in the name of the value after it.
+    own = F.when(between.rlike("[A-Za-z]"), between).otherwise(F.concat(F.get("_values", F.col("_at") - 1), between))
+    first, last = F.col("_at") == 0, F.col("_at") == F.size("_values") - 1
+    return each.select(
+        *(c for c in texts.columns if c != "text"), "at_word", "word", "value",
+        F.when(first, F.concat_ws(" ", "_before", F.translate(between, _NAMED, ""))).otherwise(own).alias("before"),
+        F.when(last, F.col("_after")).otherwise("").alias("after"),
     )
 
 

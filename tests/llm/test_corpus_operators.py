@@ -244,3 +244,12 @@ def test_secret_scan_tells_secrets_from_lookalikes(spark, nothing):
     found = secret_scan.secrets(spark.createDataFrame(texts, "doc_id long, text string"), forest).collect()
     assert [(r.doc_id, r.at_word, r.fingerprint) for r in found] == [(1, 1, hashlib.sha256(digest(999)[:20].encode()).hexdigest())]
     assert secret_scan.secrets(nothing, forest).collect() == []
+
+
+def test_every_candidate_of_a_word_is_judged(spark):
+    # Made-up secrets.
+    key = hashlib.sha256(b"made up").hexdigest()[:40]
+    texts = [(1, f'{{"id":"order-20240101","api_key":"{key}"}}'), (2, "with password=hunter2 in"), (3, "the token: swordfish. Then"), (4, "no such words")]
+    found = secret_scan.candidates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.at_word, r.value) for r in found) == [(1, 0, key), (1, 0, "order-20240101"), (2, 1, "hunter2"), (3, 2, "swordfish")]
+    assert [("api_key" in r.before, "order" in r.before) for r in found if r.value == key] == [(True, False)]
