@@ -46,11 +46,17 @@ _SPELLED_DIGIT = re.compile(r"(?i)plus|" + _ANY_DIGIT_WORD)
 _LOOKALIKE = re.compile("[" + "".join(LOOKALIKES) + "！-～]")
 _DOT = r"(?: ?[\[({] ?(?:dot|\.) ?[\])}] ?| dot )"
 _LABEL = r"[A-Za-z0-9-]{1,63}"
-# name at host dot tld: "at" in brackets, or a spelled "dot" after a bare "at".
+_NAME = rf"{_MAILBOX}{{1,64}}"
+# name at host dot tld: "at" in brackets, or a disguised dot after a bare "at", or one in the name before a plain address.
 _DISGUISED = re.compile(
-    rf"(?i)(?<!{_MAILBOX}){_MAILBOX}{{1,64}}(?:"
+    rf"(?i)(?<!{_MAILBOX})(?:{_NAME}(?:{_DOT}{_NAME})*(?:"
     rf" ?[\[({{] ?(?:at|@) ?[\])}}] ?{_LABEL}(?:(?:{_DOT}|\.){_LABEL})+"
-    rf"|(?: at |@){_LABEL}(?:{_DOT}{_LABEL})+)"
+    rf"|(?: at |@){_LABEL}(?:\.{_LABEL})*(?:{_DOT}{_LABEL}(?:\.{_LABEL})*)+)"
+    rf"|{_NAME}(?:{_DOT}{_NAME})+@{_LABEL}(?:\.{_LABEL})+)"
+)
+# Four groups of digits with a disguised dot among those between them.
+_DISGUISED_IP = re.compile(
+    rf"(?i)(?<![0-9])(?=[0-9.]+(?: ?[\[({{]| dot ))[0-9]{{1,3}}(?:(?:{_DOT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])"
 )
 _DISGUISE = re.compile(rf"(?i) ?[\[({{] ?(?:at|@) ?[\])}}] ?| at |{_DOT}")
 
@@ -96,7 +102,7 @@ def normalised(text: str) -> tuple[str, list[int], list[int]] | None:
     None when nothing is disguised. Each step rewrites the text by one pattern.
     """
     result, starts, ends = text, None, None
-    for pattern, rewrite in ((_LOOKALIKE, _latin), (_SPELLED, _digits), (_DISGUISED, _undisguised)):
+    for pattern, rewrite in ((_LOOKALIKE, _latin), (_SPELLED, _digits), (_DISGUISED, _undisguised), (_DISGUISED_IP, _undisguised)):
         pieces, at, begin, finish = [], 0, [], []
         for match in pattern.finditer(result):
             if starts is None:
@@ -139,21 +145,28 @@ def _undisguised(match: re.Match) -> Iterator[tuple[str, int, int]]:
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """(plain spans, all spans): those found only without disguises join the plain ones they don't overlap."""
+    """(plain spans, all spans): those found only without disguises join the plain ones.
+
+    One that overlaps plain spans is left out, unless it is the whole of which a plain span of its kind is a part.
+    """
     plain = plain_spans(text)
     clear = normalised(text)
     if clear is None:
         return plain, plain
     result, starts, ends = clear
-    taken = sorted((start, end) for start, end, _ in plain)
-    added, at = [], 0
+    taken = sorted(plain)
+    added, parts, at = [], set(), 0
     for start, end, kind in plain_spans(result):
         start, end = starts[start], ends[end - 1]
         while at < len(taken) and taken[at][1] <= start:
             at += 1
         if at == len(taken) or taken[at][0] >= end:
             added.append((start, end, kind))
-    return plain, sorted(plain + added, key=_place)
+        elif taken[at][2] == kind and start <= taken[at][0] and taken[at][1] <= end and (start, end) != taken[at][:2]:
+            if at + 1 == len(taken) or taken[at + 1][0] >= end:
+                added.append((start, end, kind))
+                parts.add(taken[at])
+    return plain, sorted([span for span in plain if span not in parts] + added, key=_place)
 
 
 def written(spans: list[Span]) -> str:

@@ -159,6 +159,8 @@ def test_personal_data_plain_and_disguised():
     ]
     for hidden, kind in [
         ("jo.doe (at) example dot com", "email"), ("jo at example dot com", "email"), ("jое@example.com", "email"),
+        ("jo dot doe at example dot com", "email"), ("jo [dot] doe@example.com", "email"),
+        ("192[.]168[.]1[.]20", "ip"), ("192 dot 168 dot 1 dot 20", "ip"), ("192.168.1[.]20", "ip"),
         ("plus one five five five zero one zero nine nine nine nine", "phone"), ("four one one one " + "one " * 11 + "one", "card"),
     ]:
         plain, spans = personal_data.all_spans(f"Write to: {hidden}! Thanks")
