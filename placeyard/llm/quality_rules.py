@@ -1,7 +1,7 @@
 """Line-first cleaning: bad lines go, and documents that lose too much with them.
 
 Each line is judged on its own: navigation (menus whose items are set apart by bars or
-arrows), boilerplate (licence, copyright and cookie notices) and punctuation (symbols and
+arrows), boilerplate (lines that are mostly licence, copyright or cookie notices) and punctuation (symbols and
 shouting instead of prose). A document is rejected when the lines that stay hold too few of
 its words, or when it is too short or repeats itself too much.
 """
@@ -30,6 +30,9 @@ BOILERPLATE = (
 # A line fails above these shares of its words.
 MOST_SEPARATORS = 0.25
 MOST_SYMBOL_WORDS = 0.3
+MOST_NOTICE = 0.5
+# Words of a notice around and with its telling phrase.
+NOTICE_WORDS = 8
 # A document is rejected when it loses more than this share of its words with failed lines.
 MOST_LOST = 0.5
 LEAST_WORDS = 20
@@ -38,11 +41,12 @@ REPEAT_WINDOW = 8
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is neither a menu, nor a notice, nor mostly symbols or shouting. Wordless lines pass."""
+    """Whether a line is neither a menu, nor mostly notices, nor mostly symbols or shouting. Wordless lines pass."""
     words = F.regexp_count(line, F.lit(WORD))
     menu = F.regexp_count(line, F.lit(SEPARATORS)) > words * MOST_SEPARATORS
     noisy = F.regexp_count(line, F.lit(r"[#*$%&|<>]{2,}|!{2,}")) > words * MOST_SYMBOL_WORDS
-    return ~(menu | noisy | line.rlike(BOILERPLATE))
+    notice = F.regexp_count(line, F.lit(BOILERPLATE)) * NOTICE_WORDS > words * MOST_NOTICE
+    return ~(menu | noisy | notice)
 
 
 def judged(docs: DataFrame) -> DataFrame:

@@ -135,6 +135,12 @@ def test_quality_rules_remove_lines_and_documents(spark):
     assert [tuple(r) for r in quality_rules.clean(docs).collect()] == [(1, f"{prose}\n{prose[::-1]}")]
 
 
+def test_a_notice_fails_short_lines_only(spark):
+    article = " ".join(f"word{i}" for i in range(60)) + " explains the privacy policy. All rights reserved."
+    docs = spark.createDataFrame([(1, article), (2, f"{article}\nAll rights reserved.")], "doc_id long, text string")
+    assert sorted(map(tuple, quality_rules.clean(docs).collect())) == [(1, article), (2, article)]
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, docs, nothing):
     item = " ".join(f"q{i}" for i in range(30))
     near = item.replace("q29", "other")
