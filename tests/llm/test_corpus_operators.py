@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from placeyard.llm import decontamination, jaccard_join, lm_scoring, mixing, personal_data, quality_rules, secret_scan, substring_dedup, toxicity, warc
 from placeyard.session import scratch_path
 
@@ -141,6 +142,14 @@ def test_a_notice_fails_short_lines_only(spark):
     assert sorted(map(tuple, quality_rules.clean(docs).collect())) == [(1, article), (2, article)]
 
 
+def test_one_row_stays_of_each_group_of_near_duplicates(spark):
+    one, other, third = (" ".join(f"{mark}{i}" for i in range(60)) for mark in "abc")
+    rows = [(1, one), (1, one), (2, one + " end"), (2, other), (None, third), (None, third), (5, None), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, one), (2, other), (None, third), (5, None)], key=repr)
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, docs, nothing):
     item = " ".join(f"q{i}" for i in range(30))
     near = item.replace("q29", "other")
