@@ -4,8 +4,8 @@ An item leaks into a document when the document holds at least 80% of the item's
 five words. Jaccard sketches miss a short item in a long document, so the search is for
 containment: an item of n shingles may lack at most a fifth of them, hence one of its
 ``n // 5 + 1`` least shingle hashes must be in every document it leaks into. The number of
-hashes kept follows from the item's size. Documents that hold one are verified on the exact
-shingle sets. Everything runs on built-in functions.
+hashes kept follows from the item's size. Only these hashes are sent to every executor. Documents
+that hold one are verified on the exact shingle sets, once for each document and item. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-# Shingles of the test items sent to every executor at once: 8 bytes each, two copies. More items make more passes.
-BLOCK_SHINGLES = 2_000_000
+# Hashes sent to every executor at once, each with the number of its item. More items make more passes.
+BLOCK_HASHES = 2_000_000
 
 
 def with_shingles(texts: DataFrame) -> DataFrame:
@@ -47,24 +47,30 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     sets = with_shingles(items.select("item_id", "text")).select("item_id", F.array_distinct("shingles").alias("item"))
     sets = sets.where(F.size("item") > 0)
-    total = sets.agg(F.sum(F.size("item"))).first()[0] or 0
-    blocks = -(-total // BLOCK_SHINGLES) or 1
-    block = F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks))
+    missing = F.floor(F.size("item") * (100 - LEAST_PERCENT) / 100).cast("int")
+    sketches = sets.select(_item_key(), F.slice(F.array_sort("item"), F.lit(1), missing + 1).alias("sketch"))
+    total = sketches.agg(F.sum(F.size("sketch"))).first()[0] or 0
+    blocks = -(-total // BLOCK_HASHES) or 1
+    # explode_outer, as explode makes Spark compute the shingles once more, word by word, to filter on their number.
+    probes = sketches.select("item_key", F.explode_outer("sketch").alias("shingle")).distinct()
+    block = F.pmod("shingle", F.lit(blocks))
     searched = with_shingles(docs.select("doc_id", "text"))
-    found = reduce(DataFrame.union, (_search(searched, sets.where(block == i)) for i in range(blocks)))
+    met = reduce(DataFrame.union, (_search(searched, probes.where(block == i)) for i in range(blocks)))
+    pairs = met.groupBy("doc_id", "doc_key", "item_key").agg(F.first("shingles").alias("shingles"))
+    containment = F.size(F.array_intersect("item", "shingles")) / F.size("item")
+    # Items of any length and number are merged with the pairs rather than sent to every executor.
+    exact = pairs.join(sets.withColumn("item_key", _item_key()).dropDuplicates(["item_key"]).hint("merge"), "item_key")
+    found = exact.select("doc_id", "item_id", containment.alias("containment")).where(F.col("containment") * 100 >= LEAST_PERCENT)
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
-def _search(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    missing = F.floor(F.size("item") * (100 - LEAST_PERCENT) / 100).cast("int")
-    sketch = F.slice(F.array_sort("item"), F.lit(1), missing + 1)
-    probes = F.broadcast(sets.select("item_id", "item", F.explode_outer(sketch).alias("shingle")))
-    # Unlike explode, explode_outer doesn't make Spark compute the shingles once more, word by word, to filter on their number.
-    met = docs.withColumn("shingle", F.explode_outer("shingles")).join(probes, "shingle")
-    containment = F.size(F.array_intersect("item", "shingles")) / F.size("item")
-    return met.select("doc_id", "item_id", containment.alias("containment")).where(
-        F.col("containment") * 100 >= LEAST_PERCENT
-    )
+def _item_key() -> Column:
+    return F.xxhash64("item_id", "item").alias("item_key")
+
+
+def _search(docs: DataFrame, probes: DataFrame) -> DataFrame:
+    met = docs.withColumn("shingle", F.explode_outer("shingles")).join(F.broadcast(probes), "shingle")
+    return met.select("doc_id", F.xxhash64("shingles").alias("doc_key"), "item_key", "shingles")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

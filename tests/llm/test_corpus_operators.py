@@ -150,6 +150,16 @@ def test_one_row_stays_of_each_group_of_near_duplicates(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted([(1, one), (2, other), (None, third), (5, None)], key=repr)
 
 
+def test_long_benchmark_items_are_sent_as_hashes_only(spark, monkeypatch):
+    item = " ".join(f"q{i}" for i in range(3000))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"so {item} on"), (2, item[:9000])], "doc_id long, text string")
+    sent = []
+    monkeypatch.setattr(decontamination.F, "broadcast", lambda table: sent.append(table) or table)
+    assert [tuple(r) for r in decontamination.leaks(docs, items).collect()] == [(1, 1, 1.0)]
+    assert [kind for table in sent for _, kind in table.dtypes] == ["bigint", "bigint"]
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, docs, nothing):
     item = " ".join(f"q{i}" for i in range(30))
     near = item.replace("q29", "other")
