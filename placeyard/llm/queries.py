@@ -63,7 +63,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
     labels = _table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null")
     confirmed = labels.where(~held_out & (F.col("toxic") == 1))
-    unlabelled = docs.where("not held_out").select("doc_id").join(labels, "doc_id", "left_anti")
+    # All training documents, labelled or not: among them toxic ones have the share that they have among the labels.
+    unlabelled = docs.where("not held_out").select("doc_id")
     prior = labels.where(~held_out).agg(F.avg("toxic")).first()[0] or 0.0
     scored = toxicity.toxicity(docs, toxicity.train(docs, confirmed, unlabelled, prior))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

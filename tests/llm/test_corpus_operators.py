@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from placeyard.llm import decontamination, jaccard_join, lm_scoring, mixing, personal_data, quality_rules, secret_scan, substring_dedup, toxicity, warc
+from placeyard.llm import decontamination, jaccard_join, lm_scoring, mixing, personal_data, quality_rules, queries, secret_scan, substring_dedup, toxicity, warc
 from placeyard.session import scratch_path
 
 SCHEMA = "doc_id long, text string, source string, n long, place long, row long, label long, quality int"
@@ -245,6 +245,15 @@ def test_toxicity_on_held_out_texts():
     assert toxicity.fit([[], []], 0.1)[-1] < 0 and len(toxicity.features(None)) == 0
 
 
+def test_toxicity_is_learned_where_every_document_is_labelled(spark):
+    texts = [(i, " ".join(f"w{chr(97 + (i * k) % 26)}" for k in range(1, 9)) + (" vile awful" if i % 5 == 0 else "")) for i in range(300)]
+    folder = scratch_path(spark, "toxic-test")
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    labels = [(i, int(i % 5 == 0)) for i, _ in texts]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    assert {r.doc_id: r.predicted for r in queries.toxic_documents(spark, folder).collect()} == dict(labels)
+
+
 def test_warc_round_trip(spark, nothing):
     long = "<p>ünï\r\n\r\nWARC/1.1\r\n</p>" * 60
     pages = [(1, "http://a.example.com/x?y=1", long), (2, "http://b.example.com/", long), (3, None, None), (4, "http://[bad", "short"), (5, "http://a.example.com/x?y=1", "short"), (None, "u", "")]
