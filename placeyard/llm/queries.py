@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeyard.llm import decontamination, jaccard_join, lm_scoring, mixing, personal_data, quality_rules, substring_dedup, toxicity, warc
+from placeyard.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    lm_scoring,
+    mixing,
+    personal_data,
+    quality_rules,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from placeyard.session import scratch_path
 
 # One document in this many is held out from training.
@@ -73,3 +84,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality_rules.judged(_table(spark, root, "documents")).select("doc_id", "quality.*")
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding, by a cosine of at least 0.95."""
+    return embedding_dedup.near_duplicates(_table(spark, root, "embeddings"), cosine=0.95)
