@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from placeyard.functions.text import review_key
+from placeyard.functions.times import utc_instant
 
 
 def request_keys(requests: DataFrame, secret: str) -> DataFrame:
@@ -22,6 +24,8 @@ def erase_reviews(reviews: DataFrame, keys: DataFrame) -> DataFrame:
 def upsert_tombstones(tombstones: DataFrame, keyed_requests: DataFrame) -> DataFrame:
     """Merge requested keys into the tombstones; a stored key keeps its first time."""
     requested = keyed_requests.groupBy("key").agg(F.min("requested_at").alias("created_at"))
+    if tombstones.schema["created_at"].dataType == T.TimestampType():
+        requested = requested.withColumn("created_at", utc_instant(F.col("created_at")))
     new = requested.join(tombstones.select("key"), "key", "left_anti")
     return tombstones.select("key", "created_at").unionByName(new.select("key", "created_at"))
 

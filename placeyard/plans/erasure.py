@@ -16,7 +16,6 @@ from placeyard.operators.flatten import all_review_elements
 from placeyard.plans import loading
 from placeyard.plans.cleanup import loaded_store
 from placeyard.plans.config import review_key_secret
-from placeyard.session import scratch_path
 from placeyard.sources import inputs
 from placeyard.sources.store import TableStore
 
@@ -63,7 +62,7 @@ def erase_reviews(spark: SparkSession, root: str, secret: str | None = None) ->
 
 def upsert_tombstones(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Merge the keys of the erasure requests into a stored tombstone table; return the table."""
-    store = TableStore(spark, scratch_path(spark, "tombstones"))
+    store = loading.new_store(spark, "tombstones")
     merged = privacy.upsert_tombstones(inputs.read_tombstones(spark, root), _keyed_requests(spark, root, secret))
     store.replace({"tombstone": merged})
     return store.read("tombstone")

@@ -216,8 +216,9 @@ def report_frame(spark: SparkSession, report: dict[str, int]) -> DataFrame:
 
 
 def new_store(spark: SparkSession, label: str = "store") -> TableStore:
-    """An empty store in a fresh folder under the shared checkpoint folder."""
-    return TableStore(spark, scratch_path(spark, label))
+    """An empty store in a database of its own, in a fresh folder under the shared checkpoint folder."""
+    folder = scratch_path(spark, label)
+    return TableStore(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder)
 
 
 # -- named jobs over a folder of landed inputs ------------------------------------------------------

@@ -145,7 +145,9 @@ OPENING_PERIOD = T.StructType(
     + [T.StructField(c, T.IntegerType()) for c in PERIOD_TIME_COLUMNS]
 )
 
-TOMBSTONE = T.StructType([T.StructField("key", T.StringType()), T.StructField("created_at", T.TimestampNTZType())])
+TOMBSTONE = T.StructType([T.StructField("key", T.StringType()), T.StructField("created_at", T.TimestampType())])
+# The same keys as landed, with UTC times that name no zone.
+LANDED_TOMBSTONE = T.StructType([T.StructField("key", T.StringType()), T.StructField("created_at", T.TimestampNTZType())])
 
 # The five stored tables, in creation order (parents before children).
 STORED_TABLES = {

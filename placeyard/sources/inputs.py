@@ -47,7 +47,7 @@ def read_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_tombstones(spark: SparkSession, root: str) -> DataFrame:
-    return read_input(spark, root, "tombstones", schemas.TOMBSTONE)
+    return read_input(spark, root, "tombstones", schemas.LANDED_TOMBSTONE)
 
 
 def read_erase_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -1,104 +1,58 @@
-"""The curated table store: five Parquet tables under one root folder.
+"""The curated tables, kept as tables of one database in Spark's catalog.
 
-No folder is ever changed once written. Every write, be it rows to append or the next state
-of a table, goes to a new folder, and one commit record then makes it visible, for several
-tables at once where an update touches several. A reader therefore sees all of a write or
-none of it, also when a job stops halfway. The commit log is a small JSON dataset with one
-short row per table written.
+Rows are added with ``insertInto``. A load that stops between tables, or while adding, needs no
+clean-up: the next one adds what is missing. An update writes the next state of a table to a
+folder of its own and then moves the table there, so readers see the old state or the new one.
 
-Old folders stay on storage after an update. Erased reviews therefore remain in earlier
-versions until an operator removes those folders (see the README).
+Several tables can move together. Their new folders are first written down as the table
+``pending_moves``, whose appearance in the catalog decides: before it none has moved, after it
+every store that opens the database completes the moves. One writer at a time may update a
+database; an update fails if rows were added since the store last read the table.
+
+Folders left by an update stay on storage. They hold erased reviews until an operator removes
+them (see the README).
 """
 
 from __future__ import annotations
 
-import threading
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placeyard import schemas
+from placeyard.functions.times import utc_instant
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("commit", T.LongType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("replaces", T.BooleanType()),
-    ]
-)
-
-
-def _is_missing_path(exc: AnalysisException) -> bool:
-    condition = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
-    name = condition() if condition else None
-    return name == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc)
+PENDING = "pending_moves"
 
 
 class TableStore:
-    """Curated tables stored as Parquet under ``root``, switched by a commit log."""
+    """The tables of ``database``, which is created if missing, under ``folder`` if given."""
 
-    def __init__(self, spark: SparkSession, root: str, table_schemas: dict[str, T.StructType] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(
+        self, spark: SparkSession, database: str, folder: str | None = None, table_schemas: dict[str, T.StructType] | None = None
+    ):
+        self.spark, self.database = spark, database
         self.schemas = dict(table_schemas or schemas.STORED_TABLES)
-        self._current: dict[str, list[str]] | None = None
-        self._last_commit = -1
-        self._lock = threading.RLock()  # loads write several tables side by side
-
-    # -- commit log ------------------------------------------------------------------------
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_log"
-
-    def _load_log(self) -> None:
-        try:
-            entries = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).orderBy("commit").collect()
-        except AnalysisException as exc:
-            if not _is_missing_path(exc):
-                raise
-            entries = []
-        self._current = {}
-        for entry in entries:
-            self._apply(entry["commit"], {entry["table_name"]: entry["folder"]}, entry["replaces"])
-
-    def _apply(self, commit: int, folders: dict[str, str], replaces: bool) -> None:
-        for name, folder in folders.items():
-            self._current[name] = [folder] if replaces else [*self._current.get(name, []), folder]
-        self._last_commit = commit
-
-    def current(self) -> dict[str, list[str]]:
-        """Table name -> the folders that make up its current version."""
-        with self._lock:
-            if self._current is None:
-                self._load_log()
-            return dict(self._current)
-
-    def _commit(self, folders: dict[str, str], replaces: bool) -> None:
-        with self._lock:
-            self.current()
-            commit = self._last_commit + 1
-            rows = [(commit, name, folder, replaces) for name, folder in folders.items()]
-            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-            self._apply(commit, folders, replaces)
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        """Write rows to a new folder, which no reader sees before it is committed."""
-        folder = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
-        rows.select(*self.schemas[name].names).write.mode("errorifexists").parquet(folder)
-        return folder
+        self._files: dict[str, set[str]] = {}
+        place = f" LOCATION '{folder}'" if folder else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
+        self.folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        self._complete_moves()
+
+    def _named(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
 
     # -- reads -----------------------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return name in self.current()
+        return self.spark.catalog.tableExists(self._named(name))
 
     def read(self, name: str) -> DataFrame:
-        """The whole stored table; raises if it was never created."""
-        if not self.exists(name):
-            raise KeyError(f"table {name!r} does not exist in store {self.root}")
-        return self.spark.read.schema(self.schemas[name]).parquet(*self.current()[name])
+        """The whole stored table as it is now; raises if it was never created."""
+        table = self.spark.table(self._named(name))
+        self._files[name] = set(table.inputFiles())
+        return table
 
     def read_keys(self, name: str, keys: list[str]) -> DataFrame:
         """Only the key columns of a stored table; the scan reads no other column."""
@@ -117,25 +71,52 @@ class TableStore:
     def ensure_tables(self, names: list[str] | None = None) -> list[str]:
         """Create every missing table empty with its declared schema; return the created ones."""
         created = [name for name in names or self.schemas if not self.exists(name)]
-        if created:
-            self.replace({name: self.spark.createDataFrame([], self.schemas[name]) for name in created})
+        for name in created:
+            self.spark.catalog.createTable(self._named(name), schema=self.schemas[name], source="parquet")
         return created
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, all or none; a missing table starts with them."""
-        self._commit({name: self._write(name, rows)}, replaces=False)
+        """Add rows to a table; a missing table starts with them."""
+        self.ensure_tables([name])
+        self._fitted(name, rows).write.insertInto(self._named(name))
+        self._files.pop(name, None)
 
     def replace(self, next_states: dict[str, DataFrame]) -> None:
-        """Write the next state of several tables, then switch all of them in one commit."""
-        self._commit({name: self._write(name, rows) for name, rows in next_states.items()}, replaces=True)
+        """Write the next state of several tables, then move all of them there."""
+        self.ensure_tables(list(next_states))
+        folders = {name: f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}" for name in next_states}
+        for name, rows in next_states.items():
+            self._fitted(name, rows).write.parquet(folders[name])
+        for name in next_states:
+            self.spark.catalog.refreshTable(self._named(name))
+            if name in self._files and set(self.spark.table(self._named(name)).inputFiles()) != self._files[name]:
+                raise RuntimeError(f"{name} was changed by another writer while its next state was written")
+        moves = self.spark.createDataFrame(list(folders.items()), "table_name string, folder string")
+        moves.coalesce(1).write.option("path", f"{self.folder}/moves-{uuid.uuid4().hex[:12]}").saveAsTable(self._named(PENDING))
+        self._complete_moves()
+
+    def _complete_moves(self) -> None:
+        if not self.exists(PENDING):
+            return
+        for move in self.spark.table(self._named(PENDING)).collect():
+            self.spark.sql(f"ALTER TABLE {self._named(move.table_name)} SET LOCATION '{move.folder}'")
+            self.spark.catalog.refreshTable(self._named(move.table_name))
+            self._files.pop(move.table_name, None)
+        self.spark.sql(f"DROP TABLE {self._named(PENDING)}")  # its files stay, as the table has a path of its own
+
+    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
+        """Columns in the table's order; times without zone are UTC."""
+        columns = []
+        for field in self.schemas[name].fields:
+            zoneless = rows.schema[field.name].dataType == T.TimestampNTZType() and field.dataType == T.TimestampType()
+            columns.append(utc_instant(F.col(field.name)).alias(field.name) if zoneless else F.col(field.name))
+        return rows.select(*columns)
 
     def describe(self) -> DataFrame:
         """One row per column of every stored table: table_name, ordinal, column_name, data_type."""
-        rows = []
-        for name in self.schemas:
-            if not self.exists(name):
-                continue
-            for i, field in enumerate(self.read(name).schema.fields, start=1):
-                rows.append((name, i, field.name, field.dataType.simpleString()))
-        schema = "table_name string, ordinal int, column_name string, data_type string"
-        return self.spark.createDataFrame(rows, schema)
+        rows = [
+            (name, i, field.name, field.dataType.simpleString())
+            for name in self.schemas if self.exists(name)
+            for i, field in enumerate(self.read(name).schema.fields, start=1)
+        ]
+        return self.spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")

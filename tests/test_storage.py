@@ -8,8 +8,10 @@ import os
 import tempfile
 
 from helpers import rows_of
+from pyspark.sql import functions as F
 
 from placeyard import schemas
+from placeyard.plans.loading import new_store
 from placeyard.session import scratch_path
 from placeyard.sources import raw_zone
 from placeyard.sources.store import TableStore
@@ -17,7 +19,7 @@ from placeyard.streaming import jobs as streaming
 
 
 def test_store_replace_switches_tables_together(spark):
-    store = TableStore(spark, scratch_path(spark, "test-store"))
+    store = new_store(spark, "test-store")
     assert store.ensure_tables() == list(schemas.STORED_TABLES)
     assert store.ensure_tables() == []
     t = dt.datetime(2025, 1, 1)
@@ -28,30 +30,68 @@ def test_store_replace_switches_tables_together(spark):
             "options": spark.createDataFrame([(1,) + (None,) * 13], schemas.OPTIONS),
         }
     )
-    reopened = TableStore(spark, store.root)
+    reopened = TableStore(spark, store.database)
     assert sorted(r.key for r in reopened.read("tombstone").collect()) == ["a", "b"]
     assert reopened.read("options").count() == 1
     assert reopened.read("etab").count() == 0
 
 
-def test_append_that_stops_before_its_commit_leaves_nothing(spark, monkeypatch):
-    store = TableStore(spark, scratch_path(spark, "test-append"))
-    rows = [spark.createDataFrame([(key, dt.datetime(2025, 1, 1))], schemas.TOMBSTONE) for key in "abc"]
-    store.append("tombstone", rows[0])
+def test_stopped_append_leaves_nothing_and_can_be_repeated(spark):
+    store = new_store(spark, "test-append")
+    first, second = (spark.createDataFrame([(key, dt.datetime(2025, 1, 1))], schemas.TOMBSTONE) for key in "ab")
+    store.append("tombstone", first)
+    with pytest.raises(Exception, match="stopped"):
+        stop = F.raise_error(F.lit("stopped")).cast("string")
+        store.append("tombstone", second.unionByName(second.withColumn("key", stop)))
+    assert [r.key for r in store.read("tombstone").collect()] == ["a"]
+    store.append("tombstone", second)
+    for reader in (store, TableStore(spark, store.database)):
+        assert sorted(r.key for r in reader.read("tombstone").collect()) == ["a", "b"]
+
+
+def test_update_stopped_halfway_moves_all_tables_or_none(spark, monkeypatch):
+    store = new_store(spark, "test-moves")
+    store.ensure_tables()
+    one, two = spark.createDataFrame([("a", None)], schemas.TOMBSTONE), spark.createDataFrame([(1,) + (None,) * 13], schemas.OPTIONS)
 
     def stop(*args, **kwargs):
         raise KeyboardInterrupt
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(store, "_commit", stop)
-        store.append("tombstone", rows[1])
-    store.append("tombstone", rows[2])
-    for reader in (store, TableStore(spark, store.root)):
-        assert sorted(r.key for r in reader.read("tombstone").collect()) == ["a", "c"]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):  # before the moves are written down
+        patch.setattr(spark, "createDataFrame", stop)
+        store.replace({"tombstone": one, "options": two})
+    assert [TableStore(spark, store.database).read(t).count() for t in ("tombstone", "options")] == [0, 0]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):  # after that, before a table has moved
+        patch.setattr(store, "_complete_moves", stop)
+        store.replace({"tombstone": one, "options": two})
+    assert [TableStore(spark, store.database).read(t).count() for t in ("tombstone", "options")] == [1, 1]
+
+
+def test_update_never_loses_rows_of_another_writer(spark):
+    store = new_store(spark, "test-writers")
+    rows = [spark.createDataFrame([(key, None)], schemas.TOMBSTONE) for key in "ab"]
+    store.append("tombstone", rows[0])
+    other = TableStore(spark, store.database)
+    kept = other.read("tombstone")
+    store.append("tombstone", rows[1])
+    with pytest.raises(RuntimeError, match="another writer"):
+        other.replace({"tombstone": kept})
+    assert store.read("tombstone").count() == 2
+
+
+def test_times_without_zone_are_stored_as_utc(spark):
+    store = new_store(spark, "test-times")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        store.append("tombstone", spark.createDataFrame([("a", dt.datetime(2025, 3, 9, 2, 30, 0, 123456))], schemas.LANDED_TOMBSTONE))
+        assert store.read("tombstone").select(F.unix_micros("created_at")).first()[0] == 1741487400123456
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_missing_table_reads_empty_but_other_errors_raise(spark):
-    store = TableStore(spark, scratch_path(spark, "test-missing"))
+    store = new_store(spark, "test-missing")
     assert store.read_or_empty("reviews").count() == 0
     assert store.read_or_empty("reviews").schema == schemas.REVIEWS
 
@@ -136,6 +176,7 @@ def test_ensure_tables_describes_five_tables(spark, sf0001):
         "opening_period": 8,
         "tombstone": 2,
     }
+    assert {r.column_name: r.data_type for r in rows if r.table_name == "tombstone"} == {"key": "string", "created_at": "timestamp"}
     assert sorted(by_table["etab"])[0] == (1, "id_etab")
 
 
