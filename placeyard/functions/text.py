@@ -100,6 +100,18 @@ def slugify(c: Column) -> Column:
     return _slug_udf(c)
 
 
+def review_keys_of(reviews: Column, secret: str) -> Column:
+    """The keys of a document's reviews in their order, null for a null list."""
+    authors = F.transform(reviews, lambda r: r["authorAttribution"]["displayName"])
+    texts = F.transform(reviews, lambda r: r["originalText"]["text"])
+
+    @pandas_udf(T.ArrayType(T.StringType()))
+    def keys(authors: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([None if a is None else [review_key_text(secret, *pair) for pair in zip(a, t)] for a, t in zip(authors, texts)], dtype=object)
+
+    return keys(authors, texts)
+
+
 def review_key(author: Column, text: Column, secret: str) -> Column:
     """Pseudonymous review key column: HMAC-SHA256 of the canonical author and text."""
     if not secret:

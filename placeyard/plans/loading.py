@@ -82,18 +82,26 @@ def build_options(docs: DataFrame) -> DataFrame:
 
 def keyed_reviews(docs: DataFrame, secret: str) -> DataFrame:
     """Every review element with its pseudonymous key in ``author``; the clear name is dropped."""
-    elements = review_elements(docs)
+    return _with_keys(review_elements(docs), secret)
+
+
+def _with_keys(elements: DataFrame, secret: str) -> DataFrame:
     return elements.withColumn("author", review_key(F.col("author_name"), F.col("original_text"), secret)).drop(
         "author_name"
     )
 
 
-def build_reviews(docs: DataFrame, secret: str, tombstone_keys: DataFrame) -> DataFrame:
+def build_reviews(docs: DataFrame, secret: str, tombstone_keys: DataFrame, former_secrets: tuple[str, ...] = ()) -> DataFrame:
     """One review row per (place, key, publish time), erased keys left out.
 
-    The copy from the latest crawl wins, then the lowest position in its array.
+    The copy from the latest crawl wins, then the lowest position in its array. Keys erased
+    under a former secret stay erased.
     """
-    kept = suppress_tombstoned(keyed_reviews(docs, secret), tombstone_keys)
+    elements = review_elements(docs)
+    for former in former_secrets:
+        elements = elements.withColumn("_former", review_key(F.col("author_name"), F.col("original_text"), former))
+        elements = suppress_tombstoned(elements, tombstone_keys, "_former").drop("_former")
+    kept = suppress_tombstoned(_with_keys(elements, secret), tombstone_keys)
     return latest_per_key(
         kept,
         ["google_place_id", "author", "publishTime"],
@@ -130,12 +138,14 @@ def run_load(
     tombstones: DataFrame | None = None,
     stop_after: str | None = None,
     children: tuple[str, ...] = ("options", "reviews", "opening_period"),
+    former_secrets: tuple[str, ...] = (),
 ) -> dict[str, int]:
     """Load one batch of landed documents and listings into ``store``; return the counts.
 
     ``tombstones`` defaults to the store's tombstone table. ``stop_after`` ('places' or
     'options') ends the run early, as a crash between table writes would. ``children`` names
-    the child tables to load after the places (all three by default).
+    the child tables to load after the places (all three by default). ``former_secrets`` are key
+    secrets given up, under which some erased reviews may still be known alone.
     """
     if tombstones is None:
         tombstones = store.read_or_empty("tombstone")
@@ -162,7 +172,7 @@ def run_load(
             return report
         stages = {
             "options": lambda: _load_options(store, docs, id_map, report),
-            "reviews": lambda: _load_reviews(store, docs, secret, tombstones, id_map, report),
+            "reviews": lambda: _load_reviews(store, docs, (secret, former_secrets), tombstones, id_map, report),
             "opening_period": lambda: _load_periods(store, docs, id_map, report),
         }
         wanted = [stages[name] for name in ("options", "reviews", "opening_period") if name in children]
@@ -187,9 +197,9 @@ def _load_options(store: TableStore, docs: DataFrame, id_map: DataFrame, report:
         store.append("options", new_options)
 
 
-def _load_reviews(store: TableStore, docs: DataFrame, secret: str, tombstones: DataFrame, id_map: DataFrame, report: dict) -> None:
+def _load_reviews(store: TableStore, docs: DataFrame, secrets: tuple, tombstones: DataFrame, id_map: DataFrame, report: dict) -> None:
     """Append the reviews not stored yet, with fresh ids; count them in ``report``."""
-    reviews = resolve_place_id(build_reviews(docs, secret, tombstones), id_map)
+    reviews = resolve_place_id(build_reviews(docs, secrets[0], tombstones, secrets[1]), id_map)
     stored_reviews = store.read_or_empty("reviews").select("id_review", *schemas.REVIEW_KEY_COLUMNS)
     new_reviews = rows_not_stored(reviews, stored_reviews, schemas.REVIEW_KEY_COLUMNS)
     numbered, report["reviews_inserted"] = assign_ids(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeyard import schemas
@@ -101,6 +101,39 @@ def land_listings_json(spark: SparkSession, root: str, raw_root: str | None = No
     return landed.select("file_id", "crawl_date", "nom", "adresse", "tel", "description")
 
 
+def document_summary(docs: DataFrame) -> DataFrame:
+    """Main fields of landed documents, with the number of their reviews."""
+    return docs.select("file_id", "crawl_date", *_summary_fields())
+
+
+def _summary_fields() -> list[Column]:
+    plain = ["name", "nationalPhoneNumber", "rating", "userRatingCount", "businessStatus"]
+    return [
+        *[F.col(c) for c in plain],
+        F.col("priceRange.startPrice.currencyCode").alias("price_currency"),
+        F.col("displayName.languageCode").alias("display_language"),
+        F.when(F.col("reviews").isNotNull(), F.size("reviews")).alias("n_reviews"),
+        F.col("types"),
+    ]
+
+
+def land_documents(docs: DataFrame, source_root: str) -> DataFrame:
+    """Land documents with all their fields, declared or not; return what the folder then holds.
+
+    One record per file key and crawl day: the latest landing, then the greatest by the main
+    fields, then by all others. A record stays whole.
+    """
+    order = ["landed_at", *_summary_fields()]
+    raw_zone.land_json(docs, source_root, order, newer_wins=True)
+    return raw_zone.read_back_landed(docs.sparkSession, source_root, docs.schema, order)
+
+
+def land_place_documents(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
+    """Land every place document as JSON by crawl day, as the API returned it; read back."""
+    target = f"{raw_root or scratch_path(spark, 'raw-zone')}/{schemas.SOURCE_DOCUMENTS}"
+    return document_summary(land_documents(inputs.read_input(spark, root, "place_docs"), target))
+
+
 def skip_landed_today(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 6, 15)) -> DataFrame:
     """Listings arriving after noon on ``day`` whose file key was not landed that morning."""
     # Landing times are wall-clock values; the cutoff is built the same way, with no zone.
@@ -178,3 +211,14 @@ SELECT file_id, crawl_date, nom, adresse, tel, description FROM (
   SELECT *, row_number() OVER (PARTITION BY file_id, crawl_date ORDER BY landed_at DESC, nom DESC, adresse DESC NULLS LAST, tel DESC NULLS LAST, description DESC NULLS LAST) AS rn
   FROM dir_listings) WHERE rn = 1
 """
+
+# The record that wins each (file key, crawl day) of a landing.
+LANDED_DOCUMENTS_SQL = """
+SELECT file_id, crawl_date, name, nationalPhoneNumber, rating, userRatingCount, businessStatus,
+       priceRange.startPrice.currencyCode AS price_currency, displayName.languageCode AS display_language,
+       CAST(len(reviews) AS INT) AS n_reviews, types
+FROM place_docs
+QUALIFY row_number() OVER (PARTITION BY file_id, crawl_date ORDER BY landed_at DESC, name DESC NULLS LAST,
+  nationalPhoneNumber DESC NULLS LAST, rating DESC NULLS LAST, userRatingCount DESC NULLS LAST, businessStatus DESC NULLS LAST,
+  price_currency DESC NULLS LAST, display_language DESC NULLS LAST, n_reviews DESC NULLS LAST, types DESC NULLS LAST) = 1
+"""

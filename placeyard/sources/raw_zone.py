@@ -10,7 +10,7 @@ from the file path.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,12 @@ from placeyard.operators.dedup import latest_per_key
 
 # Path of a landed file in the one-file-per-record layout: raw/<source>/<day>/<base name>.
 _LEGACY_PATH = r"raw/([^/]+)/(\d{4}-\d{2}-\d{2})/([^/]+)$"
+# Landing times decide which record wins, so all their digits are written.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Reviews removed from a record since it landed; a field of the zone, not of the document.
+ERASED_COUNT = "reviews_erased"
+# Where the records of days that are being replaced wait; readers skip folders with an underscore.
+_COPY = "_replacing"
 
 
 def scan_landed_json(spark: SparkSession, source_root: str, schema: T.StructType) -> DataFrame:
@@ -105,7 +111,16 @@ def landed_keys(spark: SparkSession, source_root: str) -> DataFrame:
     return landed.select("crawl_date", "file_id").distinct()
 
 
-def land_json(rows: DataFrame, source_root: str, order: list[str], newer_wins: bool = False) -> DataFrame:
+def write_by_day(rows: DataFrame, source_root: str, mode: str) -> None:
+    """Write UTF-8 JSON lines, one folder per crawl day; ``overwrite`` replaces only the days among the rows.
+
+    No shuffle by day: a busy day would land in one task. Each task writes one file per day it holds instead.
+    """
+    writer = rows.sortWithinPartitions("crawl_date").write.mode(mode).partitionBy("crawl_date")
+    writer.option("encoding", "UTF-8").option("timestampNTZFormat", _MICROSECONDS).option("partitionOverwriteMode", "dynamic").json(source_root)
+
+
+def land_json(rows: DataFrame, source_root: str, order: list[str | Column], newer_wins: bool = False) -> DataFrame:
     """Append rows as UTF-8 JSON lines, one folder per crawl day, one record per key and day.
 
     Within the batch the greatest ``order`` wins per (file_id, crawl_date). A key already landed
@@ -118,24 +133,45 @@ def land_json(rows: DataFrame, source_root: str, order: list[str], newer_wins: b
     batch = latest_per_key(rows, key, order)
     # Only the day folders this batch lands into are read (crawl_date is a partition column).
     days = batch.select("crawl_date").distinct()
-    landed = scan_landed_json(spark, source_root, T.StructType([rows.schema[c] for c in dict.fromkeys([*key, *order])]))
+    landed = scan_landed_json(spark, source_root, rows.schema)
     rank = F.struct(*order)
     best = landed.join(days, "crawl_date", "left_semi").groupBy(*key).agg(F.max(rank).alias("_landed"))
     fresh = F.col("_landed").isNull() | (F.lit(newer_wins) & (rank > F.col("_landed")))
     pending = batch.join(best, key, "left").where(fresh).select(*rows.columns)
     pending = pending.checkpoint(eager=True)
-    # No shuffle by day: a busy day would land in one task. Each task writes one file per day
-    # it holds instead.
-    (
-        pending.sortWithinPartitions("crawl_date")
-        .write.mode("append")
-        .partitionBy("crawl_date")
-        .option("encoding", "UTF-8")
-        .json(source_root)
-    )
+    write_by_day(pending, source_root, "append")
     return pending
 
 
-def read_back_landed(spark: SparkSession, source_root: str, schema: T.StructType, order: list[str]) -> DataFrame:
+def read_back_landed(spark: SparkSession, source_root: str, schema: T.StructType, order: list[str | Column]) -> DataFrame:
     """What a landed folder holds, one record per (file_id, crawl_date), the greatest order winning."""
     return latest_per_key(scan_landed_json(spark, source_root, schema), ["file_id", "crawl_date"], order)
+
+
+def replace_days(rows: DataFrame, source_root: str) -> None:
+    """Replace the records of every crawl day among ``rows`` by them; a stop midway loses none.
+
+    The new records are first written whole beside the days, in a folder that readers of the
+    zone skip. If the job stops while days are replaced, the next call finds days that hold fewer
+    records than this copy and restores them first. At the end the copy is emptied.
+    """
+    spark, copy = rows.sparkSession, f"{source_root}/{_COPY}"
+    restore_days(spark, source_root, rows.schema)
+    rows.write.mode("overwrite").parquet(copy)
+    write_by_day(spark.read.schema(rows.schema).parquet(copy), source_root, "overwrite")
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(copy)
+
+
+def restore_days(spark: SparkSession, source_root: str, schema: T.StructType) -> None:
+    """Finish a replacement of days that was stopped: bring back those that lack records."""
+    try:
+        copy = spark.read.schema(schema).parquet(f"{source_root}/{_COPY}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return
+    landed = scan_landed_json(spark, source_root, schema).groupBy("crawl_date").agg(F.count("file_id").alias("landed"))
+    copied = copy.groupBy("crawl_date").agg(F.count("file_id").alias("copied")).join(landed, "crawl_date", "left")
+    short = copied.where("copied > coalesce(landed, 0)").select("crawl_date").checkpoint(eager=True)
+    if not short.isEmpty():
+        write_by_day(copy.join(short, "crawl_date", "left_semi").select(*copy.columns), source_root, "overwrite")
