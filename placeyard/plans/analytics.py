@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placeyard.operators import geography
 from placeyard.operators.dedup import latest_per_key
 from placeyard.operators.flatten import place_columns, with_name
 from placeyard.operators.graph import components
@@ -36,11 +37,13 @@ def approx_distinct_reviews_per_place(spark: SparkSession, root: str, secret: st
 
 
 def postal_area(address):
-    """First two digits of the five-digit postal code, three for overseas codes (97x, 98x)."""
-    code = F.regexp_extract(address, r"(?<![0-9])([0-9]{5})(?![0-9])", 1)
-    return F.when(code == "", None).when(code.startswith("97") | code.startswith("98"), F.substring(code, 1, 3)).otherwise(
-        F.substring(code, 1, 2)
-    )
+    """First two digits of the postal code, three for overseas codes (from 97000); null if there is none.
+
+    The postal code is the last number of exactly five digits: a house number may have five too.
+    """
+    codes = F.regexp_extract_all(address, F.lit(r"(?<![0-9])([0-9]{5})(?![0-9])"), 1)
+    code = F.try_element_at(codes, F.lit(-1))
+    return F.when(code >= "97000", F.substring(code, 1, 3)).otherwise(F.substring(code, 1, 2))
 
 
 def approx_rating_quantiles_by_area(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
@@ -55,6 +58,37 @@ def approx_rating_quantiles_by_area(spark: SparkSession, root: str, secret: str
     )
 
 
+def nearest_places(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other places of each place, and how far away they are."""
+    places = loading.latest_places(inputs.read_documents(spark, root))
+    return geography.nearest(places.select("google_place_id", "latitude", "longitude"), k=k)
+
+
+def place_activities(docs: DataFrame) -> DataFrame:
+    """Each place once per distinct activity that it was crawled for, its first one marked.
+
+    The activity ends the file key; it is null where the key has none.
+    """
+    parts = F.split(F.col("file_id"), "-_-")
+    activity = F.when(F.size(parts) > 1, F.element_at(parts, -1))
+    pairs = with_name(docs).select(F.col("name").alias("google_place_id"), activity.alias("activity")).distinct()
+    rank = F.row_number().over(Window.partitionBy("google_place_id").orderBy("activity"))
+    return pairs.withColumn("first", rank == 1)
+
+
+def market_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Places, mean rating and mean starting price per area and activity, per area, per activity and overall.
+
+    A place with several activities counts in each of them, but once in its area and overall:
+    there only the row of its first activity counts.
+    """
+    docs = inputs.read_documents(spark, root)
+    places = loading.latest_places(docs).select(
+        "google_place_id", postal_area(F.col("adresse")).alias("area"), F.when(~F.isnan("rating"), F.col("rating")).alias("rating"), "start_price"
+    )
+    return spark.sql(MARKET_SQL, places=places.join(place_activities(docs), "google_place_id"))
+
+
 def place_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Crawls where a place's rating, phone, address or name differs from its previous crawl."""
     docs = with_name(inputs.read_documents(spark, root)).select(
@@ -108,6 +142,17 @@ def place_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Totals count a place by the row of its first activity alone.
+MARKET_SQL = """
+SELECT CASE grouping_id(area, activity) WHEN 0 THEN 'area_activity' WHEN 1 THEN 'area' WHEN 2 THEN 'activity' ELSE 'all' END AS level,
+       area, activity,
+       CASE grouping(activity) WHEN 0 THEN count(*) ELSE count_if(first) END AS n_places,
+       CASE grouping(activity) WHEN 0 THEN avg(rating) ELSE avg(rating) FILTER (WHERE first) END AS mean_rating,
+       CASE grouping(activity) WHEN 0 THEN avg(start_price) ELSE avg(start_price) FILTER (WHERE first) END AS mean_start_price
+FROM {places} GROUP BY GROUPING SETS ((area, activity), (area), (activity), ())
+HAVING n_places > 0
+"""
+
 DAILY_COLUMNS = ["id_etab", "google_place_id", "nom", "adresse", "description", "rating", "start_price", "end_price"]
 
 
@@ -200,3 +245,20 @@ SELECT row_number() OVER (ORDER BY f.crawl_date, f.name) AS id_etab, f.name AS g
        {_PRICE.format('f.priceRange.endPrice.units')} AS end_price
 FROM f LEFT JOIN l USING (file_id, crawl_date)
 """
+
+# Each level counts every place once per group.
+MARKET_OVERVIEW_SQL = f"""
+WITH p AS (SELECT google_place_id AS id, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating, start_price,
+                  regexp_extract_all(adresse, '(^|[^0-9])([0-9]+)', 2) AS numbers
+           FROM ({loading.LATEST_PLACES_SQL})),
+areas AS (SELECT id, rating, start_price, list_filter(numbers, lambda n: len(n) = 5)[-1] AS code FROM p),
+a AS (SELECT DISTINCT name AS id, CASE WHEN contains(file_id, '-_-') THEN string_split(file_id, '-_-')[-1] END AS activity
+      FROM place_docs WHERE name IS NOT NULL),
+rows AS (SELECT id, rating, start_price, activity, CASE WHEN code >= '97000' THEN code[:3] ELSE code[:2] END AS area FROM areas JOIN a USING (id)),
+once AS (SELECT DISTINCT id, rating, start_price, area FROM rows)
+SELECT 'area_activity' AS level, area, activity, count(*) AS n_places, avg(rating) AS mean_rating, avg(start_price) AS mean_start_price
+FROM rows GROUP BY area, activity
+UNION ALL SELECT 'activity', NULL, activity, count(*), avg(rating), avg(start_price) FROM rows GROUP BY activity
+UNION ALL SELECT 'area', area, NULL, count(*), avg(rating), avg(start_price) FROM once GROUP BY area
+UNION ALL SELECT 'all', NULL, NULL, count(*), avg(rating), avg(start_price) FROM once HAVING count(*) > 0
+"""
