@@ -4,8 +4,8 @@ Three normalisers exist and follow different rules on purpose:
 
 * ``normalize_names`` -- for matching a listing to a document: lower case, keep only Unicode
   letters, digits, ``_`` and white space, strip the ends. Runs in the JVM.
-* ``slugify`` -- for file keys: NFD, drop non-ASCII, replace each remaining character outside
-  ``A-Za-z0-9_-`` by ``_``. Needs Unicode decomposition, so it is an Arrow-batched UDF.
+* ``slugify`` -- for file keys: letters without accents, digits, ``_`` and ``-``. Python only
+  decomposes accented letters, the rest runs in the JVM.
 * ``canon`` -- for review keys: NFKD, drop combining marks, lower case, collapse white space.
   Also an Arrow-batched UDF, fused with the HMAC in ``review_key``.
 
@@ -72,22 +72,14 @@ def review_key_text(secret: str, author: str | None, text: str | None) -> str:
     return hmac.new(secret.encode("utf-8"), message, hashlib.sha256).hexdigest()
 
 
-def slug_text(value: str | None) -> str | None:
-    """File-name slug: NFD, non-ASCII removed, characters outside [A-Za-z0-9_-] become '_'."""
-    if value is None:
-        return None
-    ascii_only = unicodedata.normalize("NFD", value).encode("ascii", "ignore").decode("ascii")
-    return re.sub(r"[^a-zA-Z0-9_-]", "_", ascii_only)
-
-
 @pandas_udf(T.StringType())
 def _canon_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: canon_text(None if v is None or v is pd.NA else v))
 
 
 @pandas_udf(T.StringType())
-def _slug_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: slug_text(None if v is None or v is pd.NA else v))
+def _decomposed(values: pd.Series) -> pd.Series:
+    return values.str.normalize("NFD")
 
 
 def canon(c: Column) -> Column:
@@ -96,8 +88,9 @@ def canon(c: Column) -> Column:
 
 
 def slugify(c: Column) -> Column:
-    """File-name slug column (null stays null)."""
-    return _slug_udf(c)
+    """Name for a file: letters lose their accents, other signs of ASCII become ``_``, the rest goes. Null stays null."""
+    ascii_only = F.regexp_replace(_decomposed(c), r"\P{ASCII}", "")
+    return F.regexp_replace(ascii_only, r"[^\w-]", "_")
 
 
 def review_keys_of(reviews: Column, secret: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import unicodedata
 
 import pandas as pd
 
@@ -16,6 +17,12 @@ def read(root: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(os.path.join(root, f"{table}.parquet"))
 
 
+def slug(value: str) -> str:
+    """ASCII signs of the decomposed text, with ``_`` for all but letters, digits, ``_`` and ``-``."""
+    signs = [sign for sign in unicodedata.normalize("NFD", value) if sign.isascii()]
+    return "".join(sign if sign.isalnum() or sign in "_-" else "_" for sign in signs)
+
+
 def page_cards(page: str) -> list[tuple]:
     """(position, nom, adresse, tel, description) of each complete card, cleaned by Python's own string methods."""
     found = []

@@ -13,7 +13,6 @@ from placeyard.functions.text import (
     normalize_names,
     review_key,
     review_key_text,
-    slug_text,
     slugify,
 )
 
@@ -24,7 +23,6 @@ def _one(spark, expr, value, schema="v string"):
 
 def test_slugs(spark):
     for raw, slug in [("Café de l'Été", "Cafe_de_l_Ete"), ("L’Œuf", "Luf"), ("(Chez) Léa", "_Chez__Lea")]:
-        assert slug_text(raw) == slug
         assert _one(spark, slugify, raw) == slug
 
 
