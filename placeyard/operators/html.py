@@ -9,8 +9,10 @@ field is the text of all descendants of the first element that stands for it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,59 +26,76 @@ _CARD = "position int, nom string, adresse string, tel array<string>, descriptio
 PAGE_TEXTS = f"area int, activity string, page int, fetched_at timestamp_ntz, cards array<struct<{_CARD}>>, counter string"
 
 
+class _Open(NamedTuple):
+    """An open element: whether it lies among the results, and the cards around it, each with
+    whether the card's phones are around it too. ``collected`` counts the texts open before it."""
+
+    tag: str
+    results: bool
+    cards: tuple[tuple[dict, bool], ...]
+    collected: int
+
+
 class _PageTexts(HTMLParser):
-    """Collects texts while reading: each open element may hold a card or a list of text pieces to add to."""
+    """Collects the texts of cards' fields and of the counter while reading; other texts are passed over."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, set, object]] = []
+        self.open = [_Open("", False, (), 0)]
+        self.tags = Counter()
+        self.texts: list[list[str]] = []
         self.cards: list[dict] = []
         self.counter: list[str] | None = None
         self.listed = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        named = dict(attrs)
-        marks, holds = {tag, *(f".{name}" for name in (named.get("class") or "").split())}, None
+        named, (_, results, cards, _) = dict(attrs), self.open[-1]
+        classes, collected, pieces = set((named.get("class") or "").split()), len(self.texts), None
         if tag == "section" and named.get("id") == "listResults" and not self.listed:
-            self.listed, marks = True, marks | {"results"}
+            self.listed = results = True
         elif tag == "span" and named.get("id") == "SEL-compteur" and self.counter is None:
-            holds = self.counter = []
-        elif {"li", ".bi"} <= marks and any("results" in outer for _, outer, _ in self.open):
-            holds = {"tel": []}
-            self.cards.append(holds)
+            pieces = self.counter = []
+        elif tag == "li" and "bi" in classes and results:
+            self.cards.append({"tel": []})
+            cards += ((self.cards[-1], False),)
         else:
-            holds = self._field(marks)
-        if tag not in _VOID:
-            self.open.append((tag, marks, holds))
-
-    def _field(self, marks: set) -> list[str] | None:
-        """The text pieces of a card's field that begins here, shared by all cards it is the first such field of."""
-        pieces: list[str] = []
-        in_phones = False
-        for _, outer, card in reversed(self.open):
-            in_phones |= ".number-contact" in outer
-            if isinstance(card, dict):
-                if "span" in marks and in_phones:
-                    card["tel"].append(pieces)
-                for field, mark in (("nom", "h3"), ("adresse", ".bi-address"), ("description", ".bi-description")):
-                    if mark in marks:
-                        card.setdefault(field, pieces)
-        return pieces
+            pieces = self._field(tag, classes, cards)
+        if tag in _VOID:
+            return
+        if "number-contact" in classes:
+            cards = tuple((card, True) for card, _ in cards)
+        self.open.append(_Open(tag, results, cards, collected))
+        self.tags[tag] += 1
+        if pieces is not None:
+            self.texts.append(pieces)
+
+    def _field(self, tag: str, classes: set, cards: tuple) -> list[str] | None:
+        """The text pieces of a field that begins here, shared by all cards it is the first such field of."""
+        pieces, used = [], False
+        for card, in_phones in cards:
+            if tag == "span" and in_phones:
+                card["tel"].append(pieces)
+                used = True
+            for field, marked in (("nom", tag == "h3"), ("adresse", "bi-address" in classes), ("description", "bi-description" in classes)):
+                if marked and field not in card:
+                    card[field], used = pieces, True
+        return pieces if used else None
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in _VOID:
-            self.open.pop()
+        self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        depth = next((i for i in reversed(range(len(self.open))) if self.open[i][0] == tag), None)
-        if depth is not None:
-            del self.open[depth:]
+        while self.tags[tag]:
+            closed = self.open.pop()
+            del self.texts[closed.collected :]
+            self.tags[closed.tag] -= 1
+            if closed.tag == tag:
+                return
 
     def handle_data(self, data: str) -> None:
-        for _, _, pieces in self.open:
-            if isinstance(pieces, list):
-                pieces.append(data)
+        for pieces in self.texts:
+            pieces.append(data)
 
 
 def page_texts(html: str | None) -> tuple[list[dict], str | None]:

@@ -2,11 +2,11 @@
 
 import datetime as dt
 import re
+import time
 
-from brute import page_cards, page_count, read
+from brute import page_cards, page_count, read, slug
 from pyspark.sql import functions as F
 
-from placeyard.functions.text import slug_text
 from placeyard.plans import acquisition
 
 # A made-up result page with the markup cases of a real one.
@@ -46,6 +46,14 @@ def test_sample_page_cards_and_count(spark):
     ]
 
 
+def test_unclosed_tags_take_time_in_proportion():
+    # A made-up page whose paragraphs and bold texts are never closed.
+    page = f"<section id='listResults'><li class='bi'><h3>Bar</h3>{'<p>text</i>' * 60_000}<a class='bi-address'>1 rue</a>"
+    started = time.process_time()
+    assert page_cards(page) == [(1, "Bar", "1 rue", None, None)]
+    assert time.process_time() - started < 5
+
+
 def _latest_pages(root):
     pages = read(root, "result_pages").sort_values("fetched_at")
     return pages.groupby(["area", "activity", "page"]).tail(1)
@@ -89,7 +97,7 @@ def test_file_ids_and_duplicates(spark, odd):
     by_key = {}
     for r in rows:
         c = cards[(r.area, r.activity, r.page, r.position)]
-        assert r.file_id == f"{slug_text(c.nom)}_-_{slug_text(c.adresse)}-_-{c.activity}"
+        assert r.file_id == f"{slug(c.nom)}_-_{slug(c.adresse)}-_-{c.activity}"
         assert re.fullmatch(r"raw/page_jaune/\d{4}-\d{2}-\d{2}/.+\.json", r.path)
         by_key.setdefault(r.file_id, []).append((r.area, r.page, r.position))
     dupes = {k: (len(v), max(v)) for k, v in by_key.items() if len(v) > 1}
