@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placeyard.operators.ids import assign_ids
 from placeyard.schemas import FLAG_COLUMNS, PERIOD_TIME_COLUMNS
 
 MINUTES_PER_DAY = 1440
@@ -103,7 +104,6 @@ def review_stats(places: DataFrame, reviews: DataFrame, key: str = "google_place
     )
 
 
-
 def detail(etab: DataFrame, options: DataFrame, periods: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """All place columns with an ``options`` struct of the flags and the sorted ``opening_periods``.
 
@@ -114,3 +114,21 @@ def detail(etab: DataFrame, options: DataFrame, periods: DataFrame, ids: DataFra
     week = periods.groupBy("id_etab").agg(F.sort_array(F.collect_set(F.struct(*PERIOD_TIME_COLUMNS))).alias("_week"))
     found = requested(etab, ids).join(packed, "id_etab", "left").join(week, "id_etab", "left")
     return found.withColumn("opening_periods", F.coalesce("_week", F.array().cast(week.schema["_week"].dataType))).drop("_week")
+
+
+def nested_pages(details: DataFrame, reviews: DataFrame, size: int) -> DataFrame:
+    """Places with their reviews nested, at most ``size`` to a row: ``page`` 1 holds the newest.
+
+    Every review of a given place stands on exactly one page. A place without reviews has one
+    page with an empty list. Reviews are numbered by a distributed sort, so a place may have any number.
+    """
+    found = reviews.join(details.select("id_etab"), "id_etab", "left_semi")
+    order = ["id_etab", F.desc_nulls_last("publishTime"), "author"]
+    numbered, _ = assign_ids(found, "_number", 0, order)
+    firsts = numbered.groupBy("id_etab").agg(F.min("_number").alias("_first"), F.count(F.lit(1)).alias("n_reviews"))
+    page = F.expr(f"cast((_number - _first) div {size} + 1 as int)").alias("page")
+    listed = F.array_sort(F.collect_list(F.struct("_number", F.struct(*[c for c in found.columns if c != "id_etab"]).alias("review"))))
+    pages = numbered.join(firsts, "id_etab").groupBy("id_etab", "n_reviews", page).agg(F.transform(listed, lambda r: r["review"]).alias("_reviews"))
+    joined = details.join(pages, "id_etab", "left")
+    filled = {"page": F.lit(1), "n_reviews": F.lit(0).cast("long"), "_reviews": F.array().cast(pages.schema["_reviews"].dataType)}
+    return joined.withColumns({c: F.coalesce(c, empty) for c, empty in filled.items()}).withColumnRenamed("_reviews", "reviews")

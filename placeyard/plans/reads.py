@@ -90,6 +90,11 @@ def place_detail(spark: SparkSession, root: str, ids: DataFrame | None = None) -
     return reads.detail(places, options, periods, ids)
 
 
+def nest_places(spark: SparkSession, root: str, ids: DataFrame | None = None, size: int = 50, secret: str | None = None) -> DataFrame:
+    """Requested places with options, opening periods and reviews nested, ``size`` reviews to a page."""
+    return reads.nested_pages(place_detail(spark, root, ids), stored_reviews(spark, root, secret).drop("google_place_id"), size)
+
+
 # -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------
 
 _PLACE_IDS_SQL = """

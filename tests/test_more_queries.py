@@ -51,6 +51,25 @@ def test_place_detail_and_reviews_by_id(spark, odd):
     assert {(r.id_etab, r.author, r.publishTime) for r in got} == expected
 
 
+def test_nested_places_show_every_review_once(spark, odd):
+    expected = {}
+    for place, author, published in stored_reviews(odd, SECRET):
+        expected.setdefault(place, []).append((author, published))
+    places, pages = {r.google_place_id for r in loading.load_places(spark, odd).collect()}, {}
+    for row in reads.nest_places(spark, odd, size=4).collect():
+        assert row.page not in pages.setdefault(row.google_place_id, {})
+        pages[row.google_place_id][row.page] = [(r.author, r.publishTime) for r in row.reviews]
+        assert row.n_reviews == len(expected.get(row.google_place_id, []))
+    assert set(pages) == places and max(map(len, pages.values())) > 1
+    for place, found in pages.items():
+        reviews = expected.get(place, [])
+        assert sorted(found) == list(range(1, max(1, -(-len(reviews) // 4)) + 1))
+        assert [len(found[page]) for page in sorted(found)][:-1] == [4] * (len(found) - 1)
+        listed = [review for page in sorted(found) for review in found[page]]
+        assert sorted(listed, key=repr) == sorted(reviews, key=repr)
+        assert [p for _, p in listed] == sorted((p for _, p in listed), key=lambda p: p or "", reverse=True)
+
+
 def test_raw_erasure_exposure(spark, odd):
     erased = set(read(odd, "tombstones")["key"])
     expected = {}
