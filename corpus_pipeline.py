@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeyard.llm import decontamination, jaccard_join, mixing, personal_data, quality_rules
-from placeyard.llm.words import WORD
+from placeyard.llm.words import WORD, free_names
 from placeyard.session import scratch_path
 
 
@@ -25,15 +25,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts are told apart by their own hash, so a doc_id may be missing, repeated or stand for several texts.
     """
     worded = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
-    keyed = docs.where(worded).withColumn("_key", F.xxhash64("text"))
-    groups = jaccard_join.similar_components(keyed.select(F.col("_key").alias("doc_id"), "text"), words=5, percent=80)
-    groups = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("least"), "_key"))
-    firsts = keyed.groupBy("_key").agg(F.min("doc_id").alias("doc_id")).join(groups, "_key")
-    kept = firsts.groupBy("component_id").agg(first.alias("first")).select("first._key", "first.least")
+    key, least = free_names(docs, "key", "least")
+    keyed = docs.where(worded).withColumn(key, F.xxhash64("text"))
+    groups = jaccard_join.similar_components(keyed.select(F.col(key).alias("doc_id"), "text"), words=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias(key), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias(least), key))
+    firsts = keyed.groupBy(key).agg(F.min("doc_id").alias("doc_id")).join(groups, key)
+    kept = firsts.groupBy("component_id").agg(first.alias("first")).select(f"first.{key}", f"first.{least}")
     # Groups grow with the corpus, so they are merged with it rather than sent to every executor.
-    rows = keyed.join(kept.hint("merge"), "_key").where(F.col("doc_id").eqNullSafe(F.col("least")))
-    return rows.dropDuplicates(["_key"]).select(docs.columns).unionByName(docs.where(~worded))
+    rows = keyed.join(kept.hint("merge"), key).where(F.col("doc_id").eqNullSafe(F.col(least)))
+    return rows.dropDuplicates([key]).select(docs.columns).unionByName(docs.where(~worded))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

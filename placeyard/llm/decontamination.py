@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeyard.llm.words import free_names
+
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 # Hashes sent to every executor at once, each with the number of its item. More items make more passes.
@@ -77,4 +79,5 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a test item. Equal texts share their fate, with or without doc_id."""
     key = F.xxhash64("text")
     found = leaks(docs.select(key.alias("doc_id"), "text"), items).select("doc_id").distinct()
-    return docs.join(found.withColumnRenamed("doc_id", "_leak"), key == F.col("_leak"), "left_anti")
+    (leak,) = free_names(docs, "leak")
+    return docs.join(found.withColumnRenamed("doc_id", leak), key == F.col(leak), "left_anti")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeyard.llm.words import word_count
+from placeyard.llm.words import free_names, word_count
 from placeyard.operators.ids import assign_ids
 
 # Expected copies are counted in units of 2**-26, so that sums over billions of documents are exact.
@@ -86,10 +86,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int
     rows = _sized(docs)
     targets = source_targets(_source_sizes(rows), weights, most_copies)
     plan = planned_copies(rows.distinct(), targets, most_copies).where("copies > 0")
-    plan = plan.select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size", "copies")))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("doc_id", "source")]
-    taken = docs.join(plan, [*same, word_count(F.col("text")) == F.col("_size")])
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
+    doc_id, source, size, copies, copy = free_names(docs, "of_doc", "of_source", "size", "copies", "copy")
+    plan = plan.select("doc_id", "source", "size", "copies").toDF(doc_id, source, size, copies)
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.col("source").eqNullSafe(F.col(source))
+    taken = docs.join(plan, same & (word_count(F.col("text")) == F.col(size)))
+    return taken.withColumn(copy, F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int")))).select(docs.columns)
 
 
 def _sized(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from placeyard.llm.words import WORD, hashed_words, word_count
+from placeyard.llm.words import WORD, free_names, hashed_words, word_count
 
 SYMBOLS = r"[#*$%&|<>]"
 # Marks between the items of a menu.
@@ -60,31 +60,33 @@ def judged(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    repeated, words, left, filled = free_names(docs, "repeated", "words", "left", "lines")
     measured = (
         docs.withColumn("clean_text", F.array_join(F.filter(F.split(text, "\n"), line_passes), "\n"))
-        .withColumn("_repeated", _repeated_words("text"))
-        .withColumn("_words", word_count(F.col("text")))
-        .withColumn("_left", word_count(F.col("clean_text")))
-        .withColumn("_lines", lines)
+        .withColumn(repeated, _repeated_words("text"))
+        .withColumn(words, word_count(F.col("text")))
+        .withColumn(left, word_count(F.col("clean_text")))
+        .withColumn(filled, lines)
     )
-    lost = F.coalesce(F.try_divide(F.col("_words") - F.col("_left"), F.col("_words")), F.lit(0.0))
-    failed = (F.col("_words") < LEAST_WORDS) | (100 * F.col("_repeated") > MOST_REPEATED_PERCENT * F.col("_words"))
+    lost = F.coalesce(F.try_divide(F.col(words) - F.col(left), F.col(words)), F.lit(0.0))
+    failed = (F.col(words) < LEAST_WORDS) | (100 * F.col(repeated) > MOST_REPEATED_PERCENT * F.col(words))
     quality = F.struct(
-        F.col("_words").alias("n_words"),
+        F.col(words).alias("n_words"),
         F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.col("_repeated").alias("n_repeat_words"),
+        (F.size(filled) - F.size(F.array_distinct(filled))).cast("long").alias("n_dup_lines"),
+        F.col(repeated).alias("n_repeat_words"),
         lost.alias("lost_share"),
         failed.alias("base_failed"),
         (~failed & (lost <= MOST_LOST)).alias("kept"),
     )
-    return measured.withColumn("quality", quality).drop("_repeated", "_words", "_left", "_lines")
+    return measured.withColumn("quality", quality).drop(repeated, words, left, filled)
 
 
 def clean(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their failed lines; ``n_chars`` follows where there is one."""
-    kept = judged(docs).where("quality.kept").withColumn("text", F.col("clean_text"))
+    kept = judged(docs.select("text", F.struct(*docs.columns).alias("row"))).where("quality.kept")
+    kept = kept.select(*[F.col("row")[c].alias(c) if c != "text" else F.col("clean_text").alias(c) for c in docs.columns])
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)

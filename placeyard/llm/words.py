@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +27,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def free_names(docs: DataFrame, *wishes: str) -> list[str]:
+    """Names for columns to add, none of which ``docs`` has; a taken one gets underscores."""
+    taken, names = {name.lower() for name in docs.columns}, []
+    for name in wishes:
+        while name.lower() in taken:
+            name += "_"
+        names.append(name)
+    return names
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """(first row, texts) of consecutive slices of bounded length; a longer text is a slice of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
