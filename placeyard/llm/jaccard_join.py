@@ -36,7 +36,7 @@ from placeyard.session import checkpoint_root
 # Sizes of one class differ by at most this factor, so its documents can share one number of cells.
 CLASS_RATIO = 1.5
 # Cells beyond the greatest possible difference, as a share of it: the room for leaving out common cells.
-SPARE_CELLS = 0.1
+SPARE_CELLS = 0.25
 # Shingles of a region; two regions meet in one task.
 REGION_SHINGLES = 2_000_000
 
