@@ -147,7 +147,8 @@ def _undisguised(match: re.Match) -> Iterator[tuple[str, int, int]]:
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """(plain spans, all spans): those found only without disguises join the plain ones.
 
-    One that overlaps plain spans is left out, unless it is the whole of which a plain span of its kind is a part.
+    One that overlaps plain spans is left out, unless it is the whole of which a plain span of its kind is a part;
+    then both are given.
     """
     plain = plain_spans(text)
     clear = normalised(text)
@@ -155,7 +156,7 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
         return plain, plain
     result, starts, ends = clear
     taken = sorted(plain)
-    added, parts, at = [], set(), 0
+    added, at = [], 0
     for start, end, kind in plain_spans(result):
         start, end = starts[start], ends[end - 1]
         while at < len(taken) and taken[at][1] <= start:
@@ -165,8 +166,7 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
         elif taken[at][2] == kind and start <= taken[at][0] and taken[at][1] <= end and (start, end) != taken[at][:2]:
             if at + 1 == len(taken) or taken[at + 1][0] >= end:
                 added.append((start, end, kind))
-                parts.add(taken[at])
-    return plain, sorted([span for span in plain if span not in parts] + added, key=_place)
+    return plain, sorted(plain + added, key=_place)
 
 
 def written(spans: list[Span]) -> str:

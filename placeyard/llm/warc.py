@@ -20,6 +20,7 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from functools import reduce
 from urllib.parse import quote, urlsplit
 
@@ -42,6 +43,9 @@ _CAPTURE = "url_key string, page_id long, archive string, start long, length lon
 _RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+
+
 def url_key(url: str | None) -> str:
     """Reversed host, then path and query: ``com,example,www)/a?b``. An address that can't be parsed is its own key."""
     try:
@@ -71,7 +75,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     refers = F.when(F.col("first") != F.coalesce("page_id", F.lit(-1)), F.col("first"))
     records = hashed.join(shared, F.col("digest") == F.col("_digest"), "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
     # Checkpointed at once: the archives must be those that the captures name.
-    captures = records.mapInPandas(_archive(folder), _CAPTURE).checkpoint()
+    captures = records.mapInPandas(_archive(folder, datetime.now(UTC)), _CAPTURE).checkpoint()
     blocks = captures.orderBy("url_key", "page_id").mapInPandas(_pack, "first_key string, last_key string, block string, captures binary")
     blocks.write.parquet(f"{folder}/index")
     spark.read.parquet(f"{folder}/index").select("first_key", "last_key", "block").write.parquet(f"{folder}/directory")
@@ -102,7 +106,7 @@ def read_records(captures: DataFrame) -> DataFrame:
     return captures.repartition("archive", F.floor(F.col("start") / 4_000_000)).mapInPandas(_read, _RECORD)
 
 
-def _archive(folder: str):
+def _archive(folder: str, written: datetime):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, base = fs.FileSystem.from_uri(folder)
         files.create_dir(f"{base}/archive", recursive=True)
@@ -117,7 +121,7 @@ def _archive(folder: str):
                         name, held = f"{uuid.uuid4().hex}.warc.gz", 0
                         out = files.open_output_stream(f"{base}/archive/{name}", compression=None)
                     payload = page.html.encode()
-                    record = gzip.compress(_record(page, payload), 6, mtime=0)
+                    record = gzip.compress(_record(page, payload, written), 6, mtime=0)
                     found.append((url_key(page.url), page.page_id, f"{folder}/archive/{name}", out.tell(), len(record)))
                     out.write(record)
                     held += len(payload)
@@ -129,11 +133,13 @@ def _archive(folder: str):
     return write
 
 
-def _record(page, payload: bytes) -> bytes:
+def _record(page, payload: bytes, written: datetime) -> bytes:
+    """A record whose block is an HTTP response; that of a revisit ends after the head."""
     revisit = not pd.isna(page.refers_to)
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<urn:page:{'' if pd.isna(page.page_id) else int(page.page_id)}>",
+        "WARC-Date": written.strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": quote(page.url or "", safe=":/?#[]@!$&'()*+,;=%-._~"),
         "WARC-Payload-Digest": f"sha1:{page.digest}",
         "WARC-Payload-Length": str(len(payload)),
@@ -142,9 +148,10 @@ def _record(page, payload: bytes) -> bytes:
         headers["WARC-Refers-To"] = f"<urn:page:{int(page.refers_to)}>"
         headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         payload = b""
-    headers["Content-Length"] = str(len(payload))
+    block = _HTTP_HEAD + payload
+    headers |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     head = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
-    return f"WARC/1.1\r\n{head}\r\n".encode() + payload + b"\r\n\r\n"
+    return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,7 +200,7 @@ def parsed(record: bytes) -> tuple:
     """The columns of one record; the size and digest of a response are taken from its payload."""
     head, _, rest = record.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = rest[: int(headers["Content-Length"])]
+    payload = rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
     page, refers = (headers.get(name, "").removeprefix("<urn:page:").rstrip(">") for name in ("WARC-Record-ID", "WARC-Refers-To"))
     if refers:
         size, digest = int(headers["WARC-Payload-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha1:")

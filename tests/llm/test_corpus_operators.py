@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on made-up texts with nulls, empty texts, repeated rows and clashing columns."""
 
+import gzip
 import hashlib
 import re
 from collections import Counter
@@ -189,7 +190,8 @@ def test_personal_data_plain_and_disguised():
         ("plus one five five five zero one zero nine nine nine nine", "phone"), ("four one one one " + "one " * 11 + "one", "card"),
     ]:
         plain, spans = personal_data.all_spans(f"Write to: {hidden}! Thanks")
-        assert [(k, f"Write to: {hidden}! Thanks"[a:b]) for a, b, k in spans] == [(kind, hidden)]
+        assert set(plain) <= set(spans)
+        assert [(k, f"Write to: {hidden}! Thanks"[a:b]) for a, b, k in spans if (a, b, k) not in plain] == [(kind, hidden)]
     prose = "We met at noon. The dot on the map was at one corner, and two or three people came."
     assert personal_data.all_spans(prose) == ([], [])
     assert personal_data.redacted("to a@b.co now", [(3, 9, "email")]) == "to <EMAIL> now"
@@ -254,6 +256,31 @@ def test_toxicity_is_learned_where_every_document_is_labelled(spark):
     assert {r.doc_id: r.predicted for r in queries.toxic_documents(spark, folder).collect()} == dict(labels)
 
 
+def test_plain_span_stays_beside_the_whole_it_is_part_of():
+    text = "ask jo dot doe@example.com now"  # made up for the test
+    plain, spans = personal_data.all_spans(text)
+    assert plain == [(11, 26, "email")] and spans == [(4, 26, "email"), (11, 26, "email")]
+    assert personal_data.redacted(text, spans) == "ask <EMAIL> now"
+
+
+def test_archives_hold_valid_records(spark):
+    html = "<p>made up for the test</p>" * 50
+    folder = scratch_path(spark, "warc-valid")
+    captures = warc.write_archives(spark.createDataFrame([(1, "http://a.example.com/", html), (2, "http://b.example.com/", html)], "page_id long, url string, html string"), folder)
+    for capture in captures.collect():
+        with open(capture.archive.removeprefix("file:"), "rb") as archive:
+            archive.seek(capture.start)
+            version, _, rest = gzip.decompress(archive.read(capture.length)).partition(b"\r\n")
+        head, _, block = rest.partition(b"\r\n\r\n")
+        headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
+        assert version == b"WARC/1.1" and {"WARC-Type", "WARC-Record-ID", "Content-Length"} <= set(headers)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", headers["WARC-Date"])
+        assert headers["Content-Type"] == "application/http; msgtype=response"
+        assert len(block) == int(headers["Content-Length"]) + 4 and block.endswith(b"\r\n\r\n")
+        status, _, payload = block[:-4].partition(b"\r\n\r\n")
+        assert status.startswith(b"HTTP/1.1 200 OK") and payload.decode() == (html if capture.page_id == 2 else "")
+
+
 def test_warc_round_trip(spark, nothing):
     long = "<p>ünï\r\n\r\nWARC/1.1\r\n</p>" * 60
     pages = [(1, "http://a.example.com/x?y=1", long), (2, "http://b.example.com/", long), (3, None, None), (4, "http://[bad", "short"), (5, "http://a.example.com/x?y=1", "short"), (None, "u", "")]
