@@ -5,6 +5,9 @@ on one shared vocabulary. A word's chance follows from the word before it, backe
 word alone. A document's score is the mean, over its words, of the loss under the target model
 less the loss under the background model: the lower, the more like the target.
 
+A text that a model has counted is scored as if it had not been: its own words and pairs are
+first taken from the counts. Otherwise the score would tell which texts were examples.
+
 The models grow with the corpus, so no machine holds one. Texts are dealt into blocks. A block
 asks for each of its distinct words and word pairs once, with its own counts, and each question
 goes to the one range of hashes that adds up all blocks' counts; the sums come back to the
@@ -38,8 +41,8 @@ def score(docs: DataFrame, target: DataFrame, background: DataFrame) -> DataFram
     """(doc_id, n_tokens, target_loss, background_loss, score) of every row of ``docs``.
 
     Losses are mean bits per word; ``score`` is their difference. Each table has a column
-    ``text``. An empty or null text has no words and null losses. An empty target or
-    background gives an even model.
+    ``text``; its texts count as others than those of ``docs``. An empty or null text has no
+    words and null losses. An empty target or background gives an even model.
     """
     nameless = F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id")
     texts = [docs.select("doc_id", "text", F.lit(SCORED).alias("role"))]
@@ -48,7 +51,10 @@ def score(docs: DataFrame, target: DataFrame, background: DataFrame) -> DataFram
 
 
 def score_by_examples(docs: DataFrame, examples: DataFrame) -> DataFrame:
-    """``score`` of ``docs`` with all of them as background and those whose doc_id is in ``examples`` as target."""
+    """``score`` of ``docs`` with all of them as background and those whose doc_id is in ``examples`` as target.
+
+    No text is judged by its own counts, so an example and a text just like it score alike.
+    """
     named = examples.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(NAMES_TARGET).alias("role"))
     return _scored(docs.select("doc_id", "text", F.lit(SCORED | BACKGROUND).alias("role")).unionByName(named.where("doc_id is not null")))
 
@@ -127,6 +133,13 @@ def _answers(asked: pa.Table) -> pa.Table:
     return pa.table([asked["part"], asked["block"], *answers, *repeated], ["part", "block", "target", "background", "n_words", "n_target", "n_background"])
 
 
+def _own_counts(owner: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How often each gram stands in its own text."""
+    width = int(places.max(initial=0)) + 1
+    _, first, counts = np.unique(owner * width + places, return_inverse=True, return_counts=True)
+    return counts[first]
+
+
 def _losses(texts: pa.Table, sums: pa.Table) -> pa.Table:
     texts, role = _with_text(texts)
     sizes, _, places = _grams(texts)
@@ -136,11 +149,15 @@ def _losses(texts: pa.Table, sums: pa.Table) -> pa.Table:
     owner = np.repeat(np.arange(len(sizes)), sizes + 1)
     inner = np.ones(len(word), bool)
     inner[np.cumsum(sizes + 1) - 1] = False
+    own_word, own_pair = _own_counts(owner, word), _own_counts(owner, pair)
+    own_before = np.roll(own_word, 1)  # each text has one edge, like the text before it
     means = []
-    for name in ("target", "background"):
+    for name, counted in (("target", TARGET), ("background", BACKGROUND)):
         counts, total = _joined(sums[name], np.int64), pc.sum(sums[f"n_{name}"]).as_py()
-        chance = (counts[word] + BACKOFF / max(1, pc.sum(sums["n_words"]).as_py())) / (total + BACKOFF)
-        chance = (counts[pair] + BACKOFF * chance) / (counts[before] + BACKOFF)
+        own = (role & counted > 0)[owner]
+        total = total - own * (sizes + 1)[owner]
+        chance = (counts[word] - own * own_word + BACKOFF / max(1, pc.sum(sums["n_words"]).as_py())) / (total + BACKOFF)
+        chance = (counts[pair] - own * own_pair + BACKOFF * chance) / (counts[before] - own * own_before + BACKOFF)
         lost = np.bincount(owner[inner], -np.log2(chance[inner]), len(sizes))
         means.append(lost / np.maximum(sizes, 1))
     columns = [pa.array(values, mask=sizes == 0) for values in (*means, means[0] - means[1])]

@@ -226,15 +226,44 @@ def test_scores_tell_words_apart_in_any_script_and_any_number_of_blocks(spark, m
     examples = docs.where("doc_id in (0, 2)").select("doc_id")
     whole = {r.doc_id: r for r in lm_scoring.score_by_examples(docs, examples).collect()}
     assert whole[0].score == whole[2].score < 0 < whole[1].score and whole[5].score is None
-    # Six words and edges in the target; "მთა" is 2 of them and follows the edge twice in 2.
-    alone = (2 + 5 / 6) / (6 + 5)
-    after = [(2 + 5 * alone) / (2 + 5)] * 2
-    assert whole[0].target_loss == pytest.approx(-np.log2(after).mean())
+    # Without the text itself three words and edges are left in the target; "მთა" is one of them and follows the edge once in 1.
+    alone = (1 + 5 / 6) / (3 + 5)
+    after = [(1 + 5 * alone) / (1 + 5)] * 2
+    n_words = len({"მთა", "ზღვა", "ხე", "ქვა", common, "edge"})
+    assert n_words == 6 and whole[0].target_loss == pytest.approx(-np.log2(after).mean())
     monkeypatch.setattr(lm_scoring, "BLOCK_CHARS", 200)
-    split = {r.doc_id: r for r in lm_scoring.score(docs, docs.join(examples, "doc_id"), docs).collect()}
+    split = {r.doc_id: r for r in lm_scoring.score_by_examples(docs, examples).collect()}
     assert {i: r.score for i, r in split.items()} == pytest.approx({i: r.score for i, r in whole.items()})
 
 
+def brute_losses(texts, counted, text_id):
+    """Mean bits per word of one text under a model of the counted texts other than itself."""
+    edged = {i: ["", *words_of((text or "").lower()), ""] for i, text in texts.items()}
+    others = [words for i, words in edged.items() if i in counted and i != text_id]
+    words = Counter(word for text in others for word in text[1:])
+    pairs = Counter(pair for text in others for pair in zip(text, text[1:]))
+    vocabulary, losses = {word for text in edged.values() for word in text}, []
+    for before, word in list(zip(edged[text_id], edged[text_id][1:]))[:-1]:
+        alone = (words[word] + 5 / len(vocabulary)) / (sum(words.values()) + 5)
+        losses.append(-np.log2((pairs[before, word] + 5 * alone) / (words[before] + 5)))
+    return np.mean(losses) if losses else None
+
+
+@pytest.mark.parametrize("block_chars", [16_000_000, 900])
+def test_scores_equal_models_of_all_other_texts(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(lm_scoring, "BLOCK_CHARS", block_chars)
+    rng = np.random.default_rng(8)
+    texts = {i: " ".join(rng.choice(["a", "b", "C", "dd", "e", "f"], rng.integers(1, 30))) for i in range(60)}
+    texts |= {60: None, 61: " \n", 62: texts[0], 63: "a a a a"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    named = {i for i in texts if i % 3 == 0}
+    found = lm_scoring.score_by_examples(docs, docs.where("doc_id % 3 = 0")).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        target, background = brute_losses(texts, named, row.doc_id), brute_losses(texts, set(texts), row.doc_id)
+        assert (row.target_loss, row.background_loss) == ((None, None) if target is None else pytest.approx((target, background)))
+
+
 def test_toxicity_on_held_out_texts():
     rng = np.random.default_rng(2)
     plain, marks = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)], ["vile", "awful", "nasty"]
