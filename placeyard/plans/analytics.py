@@ -89,9 +89,13 @@ def market_overview(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(MARKET_SQL, places=places.join(place_activities(docs), "google_place_id"))
 
 
-def place_change_history(spark: SparkSession, root: str) -> DataFrame:
-    """Crawls where a place's rating, phone, address or name differs from its previous crawl."""
-    docs = with_name(inputs.read_documents(spark, root)).select(
+def successive_crawls(docs: DataFrame) -> DataFrame:
+    """One row per place and crawl day, with the previous crawl and what has ``changed`` since.
+
+    ``changed`` lists address, name, phone and rating, comma-joined. A place's first crawl has
+    a null ``prev_crawl_date``.
+    """
+    docs = with_name(docs).select(
         "name",
         "crawl_date",
         "file_id",
@@ -106,7 +110,7 @@ def place_change_history(spark: SparkSession, root: str) -> DataFrame:
     compared = ["rating", "internationalPhoneNumber", "formattedAddress", "display_name"]
     lagged = daily.select(
         "name", "crawl_date", *compared, *[F.lag(c).over(by_place).alias(f"prev_{c}") for c in ["crawl_date", *compared]]
-    ).where(F.col("prev_crawl_date").isNotNull())
+    )
 
     def differs(c: str):
         return ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
@@ -118,14 +122,13 @@ def place_change_history(spark: SparkSession, root: str) -> DataFrame:
         F.when(differs("internationalPhoneNumber"), F.lit("phone")),
         F.when(differs("rating"), F.lit("rating")),
     )
-    return lagged.select(
-        "name",
-        "crawl_date",
-        "prev_crawl_date",
-        changed.alias("changed"),
-        F.col("prev_rating"),
-        "rating",
-    ).where(F.col("changed") != "")
+    return lagged.select("name", "crawl_date", "prev_crawl_date", changed.alias("changed"), "prev_rating", "rating")
+
+
+def place_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Crawls where a place's rating, phone, address or name differs from its previous crawl."""
+    crawls = successive_crawls(inputs.read_documents(spark, root))
+    return crawls.where("prev_crawl_date is not null and changed != ''")
 
 
 def place_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
