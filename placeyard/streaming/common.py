@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 
 FILES_PER_BATCH_CONF = "spark.placeyard.stream.filesPerBatch"
+# A batch costs seconds of its own, so it takes many small files.
+BYTES_PER_BATCH = 1 << 30
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -24,11 +26,12 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
     ``path`` may name a single Parquet file or a dataset folder; written as a pattern that only
     it matches, the file source accepts both, and new files landing in the folder are picked up by later batches.
-    Batch size is ``files_per_batch``, else the session setting, else one file.
+    Batch size is ``files_per_batch``, else the session setting, else as many files as ``BYTES_PER_BATCH`` hold.
     """
     name = path.rstrip("/")
-    per_batch = files_per_batch or int(spark.conf.get(FILES_PER_BATCH_CONF, "1"))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(f"{name[:-1]}[{name[-1]}]")
+    per_batch = files_per_batch or spark.conf.get(FILES_PER_BATCH_CONF, None)
+    limit = ("maxFilesPerTrigger", int(per_batch)) if per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{name[:-1]}[{name[-1]}]")
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -213,28 +213,32 @@ def stream_daily_landing_counts(spark: SparkSession, root: str, sink: str | None
     )
 
 
-_HOURLY = T.StructType(
+_SENT = T.StructType(
     [
+        T.StructField("request_id", T.LongType()),
         T.StructField("budget_key", T.StringType()),
         T.StructField("hour", T.TimestampNTZType()),
         T.StructField("kind", T.StringType()),
-        T.StructField("n", T.LongType()),
     ]
 )
 
 
 def stream_request_counts(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
-    """Requests per budget key, hour and kind from the log read as a stream, repeats removed."""
+    """Requests per budget key, hour and kind from the log read as a stream, repeats removed.
+
+    A line may be repeated in any later batch. So batches store each request's hour, and
+    repeats are removed over all of them: no batch has to hold the ids of all earlier ones.
+    """
     base = sink or scratch_path(spark, "stream-hourly")
-    counted, checkpoint = f"{base}/counted", f"{base}/_checkpoint"
+    sent, checkpoint = f"{base}/sent", f"{base}/_sent_checkpoint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         hour = F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")
-        write_batch(batch.groupBy("budget_key", hour, "kind").agg(F.count(F.lit(1)).alias("n")), counted, batch_id)
+        write_batch(batch.select("request_id", "budget_key", hour, "kind"), sent, batch_id)
 
-    requests = file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST).dropDuplicates(["request_id"])
-    run_available(requests, process, checkpoint)
-    return read_batches(spark, counted, _HOURLY).groupBy("budget_key", "hour", "kind").agg(F.sum("n").alias("n"))
+    run_available(file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST), process, checkpoint)
+    requests = read_batches(spark, sent, _SENT).drop("batch_id").distinct()
+    return requests.groupBy("budget_key", "hour", "kind").agg(F.count(F.lit(1)).alias("n"))
 
 
 # -- reference SQL (DuckDB, over the landed tables as views) ---------------------------------------

@@ -21,7 +21,8 @@ def data_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", spark_sql_shuffle_partitions="8")
+    # One file a batch, so that small tables make streams of several batches.
+    session = build_session("local[4]", spark_sql_shuffle_partitions="8", spark_placeyard_stream_filesPerBatch="1")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

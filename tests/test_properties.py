@@ -1,13 +1,16 @@
 """Results do not depend on partitioning or on how a stream is cut into batches."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
 from helpers import rows_of
 
 from placeyard.plans import budget, loading
+from placeyard.session import scratch_path
 from placeyard.streaming import jobs as streaming
+from placeyard.streaming.common import FILES_PER_BATCH_CONF
 
 
 def test_load_results_do_not_depend_on_partitioning(spark, odd):
@@ -56,3 +59,21 @@ def test_stream_budget_equals_batch_with_late_lines(spark, odd):
     split = _split_copy(odd, "api_requests", "request_id", 5)
     streamed = rows_of(streaming.stream_admit_requests(spark, split))
     assert streamed == rows_of(budget.admit_requests(spark, odd))
+
+
+def test_stream_counts_repeats_once_however_files_are_batched(spark, odd):
+    # Every request is logged again in another file, made up for the test.
+    split = _split_copy(odd, "api_requests", "request_id", 3)
+    log = os.path.join(split, "api_requests.parquet")
+    for name in os.listdir(log):
+        shutil.copy(os.path.join(log, name), os.path.join(log, f"again-{name}"))
+    expected = rows_of(streaming.stream_request_counts(spark, odd))
+    assert rows_of(streaming.stream_request_counts(spark, split)) == expected
+    spark.conf.unset(FILES_PER_BATCH_CONF)
+    try:
+        sink = scratch_path(spark, "test-batches")
+        assert rows_of(streaming.stream_request_counts(spark, split, sink)) == expected
+        # Small files share a batch.
+        assert spark.read.parquet(f"{sink}/sent").select("batch_id").distinct().count() == 1
+    finally:
+        spark.conf.set(FILES_PER_BATCH_CONF, "1")
