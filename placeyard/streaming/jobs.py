@@ -110,13 +110,13 @@ def current_starts(starts: DataFrame, anchors: DataFrame) -> DataFrame:
 def stream_admit_requests(spark: SparkSession, root: str, sink: str | None = None, cap: int = 4000, window_days: int = 30) -> DataFrame:
     """Apply the request budget to the request log read as a stream.
 
-    Each batch adds its new request ids to a log. A period start earlier than a key's earliest
+    Each batch adds its lines to a log, repeated ones too. A period start earlier than a key's earliest
     new request cannot change, so the batch re-decides each touched key only from its anchor,
     the latest start in force before that request (from the key's first request when there
     is none), and records the new starts and the anchor. A request's decision is the one from
     the latest batch that re-decided it; late lines are therefore placed by their time.
     """
-    base = sink or scratch_path(spark, "stream-budget")
+    base = f"{sink or scratch_path(spark, 'stream-budget')}/lines"
     log, decisions = f"{base}/log", f"{base}/decisions"
     starts_path, anchors_path, checkpoint = f"{base}/starts", f"{base}/anchors", f"{base}/_checkpoint"
 
@@ -141,16 +141,14 @@ def stream_admit_requests(spark: SparkSession, root: str, sink: str | None = Non
             .where(F.col("anchor").isNull() | (F.col("ts") >= F.col("anchor")))
             .drop("anchor")
         )
-        decided = budget.admit(history, cap, window_days).select(*[f.name for f in _DECISION.fields]).checkpoint(eager=True)
-        write_batch(decided, decisions, batch_id)
+        write_batch(budget.admit(history, cap, window_days).select(*[f.name for f in _DECISION.fields]), decisions, batch_id)
+        decided = read_batches(spark, decisions, _DECISION).where(F.col("batch_id") == batch_id).drop("batch_id")
         write_batch(decided.select("budget_key", "period_start").distinct(), starts_path, batch_id)
         effective = decided.groupBy("budget_key").agg(F.min("period_start").alias("anchor"))
         write_batch(effective, anchors_path, batch_id)
 
-    # Repeated log lines are dropped by the stream's own de-duplication state, kept in the
-    # checkpoint; no watermark, since a late line must still count.
-    requests = file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST).dropDuplicates(["request_id"])
-    run_available(requests, process, checkpoint)
+    # Repeated lines are dropped as requests are admitted: no batch has to hold the ids of all earlier ones.
+    run_available(file_stream(spark, inputs.table_path(root, "api_requests"), _REQUEST), process, checkpoint)
     decided = read_batches(spark, decisions, _DECISION)
     latest = latest_per_key(decided, ["request_id"], ["batch_id"], [f.name for f in _DECISION.fields if f.name != "request_id"])
     return latest.select(*[f.name for f in _DECISION.fields])

@@ -77,3 +77,14 @@ def test_stream_counts_repeats_once_however_files_are_batched(spark, odd):
         assert spark.read.parquet(f"{sink}/sent").select("batch_id").distinct().count() == 1
     finally:
         spark.conf.set(FILES_PER_BATCH_CONF, "1")
+
+
+def test_stream_budget_takes_repeats_of_other_files_without_keeping_ids(spark, odd):
+    # The log's first file is logged again at its end, made up for the test.
+    split = _split_copy(odd, "api_requests", "request_id", 3)
+    log, sink = os.path.join(split, "api_requests.parquet"), tempfile.mkdtemp(prefix="run-sink-", dir="/tmp")
+    shutil.copy(os.path.join(log, "part-000.parquet"), os.path.join(log, "part-003.parquet"))
+    expected = rows_of(budget.admit_requests(spark, odd))
+    assert rows_of(streaming.stream_admit_requests(spark, split, sink)) == expected
+    assert rows_of(streaming.stream_admit_requests(spark, split, sink)) == expected
+    assert "state" not in [name for _, folders, _ in os.walk(sink) for name in folders]
