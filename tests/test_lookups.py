@@ -11,6 +11,7 @@ import pytest
 from helpers import duck
 
 from placeyard.functions.text import canon_text
+from placeyard.operators import text_similarity
 from placeyard.operators.asof import known_at
 from placeyard.operators.change_rates import rates
 from placeyard.plans import lookups
@@ -122,6 +123,20 @@ def test_typing_errors_accents_copies_and_odd_texts(spark):
     assert {("A", "-", "short")} | {(*listings[i], f"p{i}") for i in range(80)} <= set(expected)
 
 
+def test_texts_in_many_blocks_meet_without_a_table_of_candidates(spark, monkeypatch):
+    """Made-up places whose texts all share rare pieces, so that pairs to look at far outnumber the texts."""
+    for name, value in {"BLOCK_CHARS": 1500, "RUN": 30, "LIKE": 7, "COMMON": 5}.items():
+        monkeypatch.setattr(text_similarity, name, value)
+    rng = np.random.default_rng(8)
+    texts = [(f"Café {rng.choice(['Vert', 'Bleu', 'Doux'])}", f"{i} rue {rng.choice(['Haute', 'Basse', 'Neuve'])}") for i in range(200)]
+    places, listings = [(f"p{i}", *text) for i, text in enumerate(texts)], texts[::2]
+    found = lookups.places_like(spark.createDataFrame(listings, LISTING), spark.createDataFrame(places, PLACE))
+    expected = brute_matches(listings, places)
+    assert {tuple(r)[:3]: r.similarity for r in found.collect()} == pytest.approx(expected) and len(expected) > 200
+    compared = text_similarity.similar_texts(*[spark.createDataFrame([(" abc ",)], "text string")] * 2, 0.4)
+    assert "Join" not in compared._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("listings,places", [([], [("p", "a", "b")]), ([("a", "b")], []), ([("a", "b")], [("p", "a", "b")])])
 def test_few_texts_tell_nothing_apart(spark, listings, places):
     assert lookups.places_like(spark.createDataFrame(listings, LISTING), spark.createDataFrame(places, PLACE)).count() == 0
