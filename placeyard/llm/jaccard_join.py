@@ -167,10 +167,18 @@ def _regions(texts: DataFrame, sets: DataFrame, groups: DataFrame, words: int, p
     one = sets.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     members = one.join(groups, "node").withColumnRenamed("label", "group")
     sizes = members.groupBy("group").agg(F.sum("size").alias("total"))
-    members = members.join(sizes, "group").join(texts.where("doc_id is not null"), "doc_id").select("group", "total", "node", "size", "text")
-    small = members.where(F.col("total") <= REGION_SHINGLES).select("group", F.lit(0).alias("low"), F.lit(0).alias("high"), "node", "text")
+    members = members.join(sizes, "group").select("group", "total", "node", "size", "doc_id").checkpoint()
 
-    large = members.where(F.col("total") > REGION_SHINGLES)
+    def with_text(part: DataFrame) -> DataFrame:
+        return part.join(texts.where("doc_id is not null"), "doc_id").select("group", "node", "size", "text")
+
+    too_large = F.col("total") > REGION_SHINGLES
+    small = with_text(members.where(~too_large)).select("group", F.lit(0).alias("low"), F.lit(0).alias("high"), "node", "text")
+    # Each use of the texts moves them all, so they are moved for large groups only where there are any.
+    if members.where(too_large).isEmpty():
+        return small
+
+    large = with_text(members.where(too_large))
     pivots = large.where(F.col("node") == F.col("group")).groupBy("group").agg(F.min("text").alias("pivot"))
     placed = large.join(pivots, "group").withColumn("far", _distance(words)("text", "pivot")).drop("pivot")
     steps = placed.groupBy("group", "far").agg(F.sum("size").alias("weight"))

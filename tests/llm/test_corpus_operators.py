@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from placeyard.llm import decontamination, jaccard_join, lm_scoring, mixing, personal_data, quality_rules, queries, secret_scan, substring_dedup, toxicity, warc
@@ -143,6 +144,16 @@ def test_a_notice_fails_short_lines_only(spark):
     assert sorted(map(tuple, quality_rules.clean(docs).collect())) == [(1, article), (2, article)]
 
 
+def test_texts_move_once_where_no_group_is_too_large(spark):
+    """Made-up near copies, few enough for one region."""
+    texts = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(60)) + f" end{i}") for i in range(5)], "doc_id long, text string")
+    sets = texts.mapInArrow(jaccard_join._set_keys(5), "doc_id long, n_shingles long, node long")
+    groups = sets.select("node", F.lit(1).cast("long").alias("label"))
+    regions = jaccard_join._regions(texts, sets, groups, 5, 80)
+    assert regions.count() == 5
+    assert regions._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_one_row_stays_of_each_group_of_near_duplicates(spark):
     one, other, third = (" ".join(f"{mark}{i}" for i in range(60)) for mark in "abc")
     rows = [(1, one), (1, one), (2, one + " end"), (2, other), (None, third), (None, third), (5, None), (None, one)]
